@@ -128,7 +128,10 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
             own = F.col(s.row_mask) if (s.flexible and s.row_mask) else None
             df = df.withColumn(target.mask_column, stamp_grain(eff, own))
             extra = [target.mask_column]
-        agg = grain_aggregate(df, target.pattern, eff, target.measures, extra)
+        if s.unique and eff == s.mask and not extra and not s.flexible:
+            agg = df
+        else:
+            agg = grain_aggregate(df, target.pattern, eff, target.measures, extra)
         parts.append(SourcePart(s.name, priority, eff, target.kept(eff) + extra, conform(agg, target.schema)))
         events.append((s.name, "PASS", ""))
     return parts, events
@@ -224,7 +227,7 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
     if parts:
         staged = stage(union_parts(parts), f"{run_dir}/sources")
         rows = combine_parts(target, parts, staged)
-        store.table.replace_range(rows, _day(lo), _day(hi), f"{run_dir}/new")
+        store.table.replace_range(rows, _day(lo), _day(hi), None)
         if log_details:
             idx = chunk_assign(F.col(target.time_column).cast("timestamp_ntz"), lo, target.chunk_size)
             counts = {(r[0], r[1]): r[2] for r in
@@ -287,7 +290,7 @@ def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], st
         if parts:
             staged = stage(union_parts(parts), f"{run_dir}/chunk{done}/sources")
             rows = combine_parts(target, parts, staged)
-            store.table.replace_range(rows, _day(lo), _day(hi), f"{run_dir}/chunk{done}/new")
+            store.table.replace_range(rows, _day(lo), _day(hi), None)
         store.checkpoints.write(target.name, hi - step)
         done += 1
 

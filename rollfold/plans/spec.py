@@ -66,7 +66,9 @@ class SourceSpec:
     ``enabled`` is True (loaded), False (parked, tried by trial runs) or None
     (never loaded).  ``row_mask`` names a column holding each row's own mask
     for a flexible source.  ``check(lo, hi)`` may return an error message that
-    fails the source before anything is written.
+    fails the source before anything is written.  ``unique`` declares that
+    the loaded rows already hold one row per key of the source's grain, so
+    the rollup need not group them again.
     """
 
     name: str
@@ -76,6 +78,7 @@ class SourceSpec:
     row_mask: str | None = None
     enabled: bool | None = True
     check: Callable[[dt.datetime, dt.datetime], str | None] | None = field(default=None, compare=False)
+    unique: bool = False
 
 
 def validate_source_frame(df: DataFrame, target: TargetSpec, kept: Sequence[str]) -> None:

@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,13 +89,19 @@ class SpendInputs:
 
 
 class FeedStage:
-    """Cleaned feed rows of many providers summed per day and account, staged once per range."""
+    """All feed providers cleaned, summed per day and account, mapped to accounts and staged once per range.
+
+    Unreadable metric values are counted per provider by an observation on
+    the same job, so checking a provider costs no extra pass over the feed.
+    """
 
     def __init__(self, inputs: SpendInputs, providers: Sequence[int], run_dir: str):
         self.inputs = inputs
+        self.providers = list(providers)
         self.rules = [feeds.FEED_RULES[p] for p in providers]
         self.run_dir = run_dir
         self._staged: dict[tuple, DataFrame] = {}
+        self._bad: dict[tuple, dict[int, int]] = {}
 
     def get(self, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
         key = (lo, hi)
@@ -110,19 +116,24 @@ class FeedStage:
                    .groupBy("provider_id", "data_date", "account", "row_currency")
                    .agg(*[F.sum(m).alias(m) for m in feeds.MEASURES],
                         F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")))
+            obs = Observation(f"feed_bad_{lo:%Y%m%d}_{hi:%Y%m%d}")
+            pre = pre.observe(obs, F.lit(0).alias("none"), *[
+                F.sum(F.when(F.col("provider_id") == p, F.col("bad_rows"))).alias(f"bad_{p}") for p in self.providers])
+            mapped = feeds.map_feed_accounts(pre.drop("bad_rows"), self.inputs.accounts, self.inputs.networks,
+                                             self.inputs.rates, self.rules, with_provider=True)
             tag = f"{lo:%Y%m%d%H%M}_{hi:%Y%m%d%H%M}"
-            self._staged[key] = stage(pre, f"{self.run_dir}/feed_stage_{tag}")
+            self._staged[key] = stage(mapped, f"{self.run_dir}/feed_stage_{tag}")
+            got = obs.get
+            self._bad[key] = {p: int(got.get(f"bad_{p}") or 0) for p in self.providers}
         return self._staged[key]
 
     def check(self, provider: int, lo: dt.datetime, hi: dt.datetime) -> str | None:
-        bad = self.get(lo, hi).where(F.col("provider_id") == provider).agg(F.sum("bad_rows")).first()[0]
+        self.get(lo, hi)
+        bad = self._bad[(lo, hi)].get(provider)
         return f"{bad} rows with metric values that are not numbers" if bad else None
 
     def load(self, provider: int, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
-        pre = self.get(lo, hi).where(F.col("provider_id") == provider).drop("bad_rows")
-        rule = feeds.FEED_RULES[provider]
-        return feeds.map_feed_accounts(pre, self.inputs.accounts, self.inputs.networks, self.inputs.rates,
-                                       [rule], with_provider=False)
+        return self.get(lo, hi).where(F.col("provider_id") == provider).drop("provider_id")
 
 
 def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFAULT_ORDER,
@@ -136,13 +147,13 @@ def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFA
         enabled = n in order
         if n == MANUAL_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_manual(
-                inputs.manual, inputs.accounts, inputs.rates, lo, hi), enabled=enabled))
+                inputs.manual, inputs.accounts, inputs.rates, lo, hi), enabled=enabled, unique=True))
         elif n == AUCTION_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_auctions(
-                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), enabled=enabled))
+                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), enabled=enabled, unique=True))
         else:
             p = int(n.split("_")[1])
-            out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), enabled=enabled,
+            out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), enabled=enabled, unique=True,
                                   check=lambda lo, hi, p=p: stage_.check(p, lo, hi)))
     return out
 

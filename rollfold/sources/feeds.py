@@ -123,25 +123,18 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
     (decimals) and ``bad_key`` (the first key whose value is unreadable, when
     not ``strict``).  With ``strict`` an unreadable value fails the job; else
     the row's figures are NULL and ``bad_key`` names the key.
+
+    Each provider's raw text is picked with a small ``CASE``; the cleaning
+    itself is one expression per figure, shared by all providers.
     """
     rules = list(rules)
     provider = F.col("provider_id")
     m = F.from_json(F.col("metrics"), _metric_struct(rules))
     df = feed.withColumn("_m", m)
+    null_text = F.lit(None).cast("string")
 
-    def text(key):
-        return F.col("_m")[key] if key else None
-
-    imp = _case(provider, rules, lambda r: clean_count(text(r.impressions), strict) if r.impressions
-                else F.lit(0).cast("decimal(38,0)"))
-    clk = _case(provider, rules, lambda r: clean_count(text(r.clicks), strict) if r.clicks
-                else F.lit(0).cast("decimal(38,0)"))
-
-    def spend_of(r):
-        s = clean_money(text(r.spend), r.spend_divisor, strict) if r.spend else F.lit(0).cast("decimal(38,6)")
-        return F.round(s, 0).cast("decimal(38,6)") if r.round_spend else s
-
-    spd = _case(provider, rules, spend_of)
+    def pick(attr):
+        return _case(provider, rules, lambda r: F.col("_m")[getattr(r, attr)] if getattr(r, attr) else null_text)
 
     def currency_of(r):
         if r.currency_from == "column":
@@ -149,31 +142,32 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
         if r.currency_from == "attributes":
             return F.get_json_object(F.col("attributes"), "$.advertiser_currency")
         if r.currency_from == "metrics":
-            return text("currency")
-        return F.lit(None).cast("string")
+            return F.col("_m")["currency"]
+        return null_text
 
-    cur = _case(provider, rules, currency_of)
+    divisors = sorted({r.spend_divisor for r in rules})
+    divisor = _case(provider, rules, lambda r: F.lit(r.spend_divisor)) if len(divisors) > 1 else None
+    rounded = [r.provider_id for r in rules if r.round_spend]
     grain_ids = [r.provider_id for r in rules if r.account_from_grain]
-    df = df.select(*[c for c in feed.columns], feed_account(provider, grain_ids).alias("account"),
-                   cur.alias("row_currency"), imp.alias("impressions"), clk.alias("clicks"),
-                   spd.alias("spend"),
-                   (F.lit(None).cast("string") if strict else _case(provider, rules, _bad_key)).alias("bad_key"))
-    return df
-
-
-def _bad_key(r: FeedRule) -> Column:
-    m = F.col("_m")
-    checks = []
-    if r.impressions:
-        checks.append((unreadable_count(m[r.impressions]), r.impressions))
-    if r.clicks:
-        checks.append((unreadable_count(m[r.clicks]), r.clicks))
-    if r.spend:
-        checks.append((unreadable_money(m[r.spend]), r.spend))
-    out = None
-    for cond, key in checks:
-        out = F.when(cond, F.lit(key)) if out is None else out.when(cond, F.lit(key))
-    return out if out is not None else F.lit(None).cast("string")
+    texts = df.select(*feed.columns, feed_account(provider, grain_ids).alias("account"),
+                      _case(provider, rules, currency_of).alias("row_currency"),
+                      pick("impressions").alias("_imp"), pick("clicks").alias("_clk"), pick("spend").alias("_spd"),
+                      *([divisor.alias("_div")] if divisor is not None else []))
+    spend = clean_money(F.col("_spd"), divisors[0] if divisor is None else 1, strict)
+    if divisor is not None:
+        spend = (spend / F.col("_div").cast("decimal(38,0)")).cast("decimal(38,6)")
+    if rounded:
+        spend = F.when(provider.isin(*rounded), F.round(spend, 0).cast("decimal(38,6)")).otherwise(spend)
+    if strict:
+        bad = null_text
+    else:
+        bad = (F.when(unreadable_count(F.col("_imp")), F.lit("impressions"))
+               .when(unreadable_count(F.col("_clk")), F.lit("clicks"))
+               .when(unreadable_money(F.col("_spd")), F.lit("spend")))
+    return texts.select(*feed.columns, "account", "row_currency",
+                        clean_count(F.col("_imp"), strict).alias("impressions"),
+                        clean_count(F.col("_clk"), strict).alias("clicks"),
+                        spend.alias("spend"), bad.alias("bad_key"))
 
 
 def in_window(ts: Column, lo: dt.datetime | dt.date, hi: dt.datetime | dt.date) -> Column:
