@@ -161,9 +161,10 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
     if strict:
         bad = null_text
     else:
-        bad = (F.when(unreadable_count(F.col("_imp")), F.lit("impressions"))
-               .when(unreadable_count(F.col("_clk")), F.lit("clicks"))
-               .when(unreadable_money(F.col("_spd")), F.lit("spend")))
+        name = lambda attr: _case(provider, rules, lambda r: F.lit(getattr(r, attr)).cast("string"))
+        bad = (F.when(unreadable_count(F.col("_imp")), name("impressions"))
+               .when(unreadable_count(F.col("_clk")), name("clicks"))
+               .when(unreadable_money(F.col("_spd")), name("spend")))
     return texts.select(*feed.columns, "account", "row_currency",
                         clean_count(F.col("_imp"), strict).alias("impressions"),
                         clean_count(F.col("_clk"), strict).alias("clicks"),
