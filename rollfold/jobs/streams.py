@@ -17,7 +17,8 @@ from rollfold.streaming.quarantine import quarantine_batches
 from rollfold.streaming.restate import restate_batches
 from rollfold.streaming.rollup import run_to_end, stream_rollup
 
-COST = F.sum(F.col("win_cost_micros_usd").cast("decimal(38,0)")).alias("cost_micros")
+def cost_micros():
+    return F.sum(F.col("win_cost_micros_usd").cast("decimal(38,0)")).alias("cost_micros")
 
 
 def stream_path(path: str) -> str:
@@ -46,7 +47,7 @@ def auction_daily_stream(stream: DataFrame, root: str) -> DateTable:
     out = DateTable(stream.sparkSession, f"{root}/auction_daily", AUCTION_DAILY_SCHEMA)
     q = stream_rollup(
         stream, [F.to_date("data_ts").alias("data_date"), F.col("advertiser_id")],
-        [F.count(F.lit(1)).alias("impressions"), F.sum("clicks").alias("clicks"), COST], out,
+        [F.count(F.lit(1)).alias("impressions"), F.sum("clicks").alias("clicks"), cost_micros()], out,
         ["data_date", "advertiser_id"], f"{root}/checkpoint", f"{root}/staging",
         finish=lambda b: b.withColumn("spend", (F.col("cost_micros") / F.lit(MICRO)).cast("double")))
     run_to_end(q)
@@ -76,7 +77,7 @@ def five_minute_stream(stream: DataFrame, root: str) -> DateTable:
     out = DateTable(stream.sparkSession, f"{root}/five_minute", FIVE_MINUTE_SCHEMA, partition="window_date")
     q = stream_rollup(
         stream, [bucket_floor(F.col("data_ts"), 5).alias("window_start")],
-        [F.count(F.lit(1)).alias("auctions"), F.sum("clicks").alias("clicks"), COST], out, ["window_start"],
+        [F.count(F.lit(1)).alias("auctions"), F.sum("clicks").alias("clicks"), cost_micros()], out, ["window_start"],
         f"{root}/checkpoint", f"{root}/staging",
         finish=lambda b: b.select("window_start", F.timestamp_add("MINUTE", F.lit(5), F.col("window_start"))
                                   .alias("window_end"), "auctions", "clicks",
