@@ -25,23 +25,29 @@ class DateTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
+        self._exists: bool | None = None
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        """Whether the table has been written; remembered once known, so the path is listed at most once."""
+        if self._exists is None:
+            try:
+                self.spark.read.parquet(self.path).schema
+                self._exists = True
+            except Exception:
+                self._exists = False
+        return self._exists
 
     def read(self) -> DataFrame:
         """Current rows in the declared column order; empty when nothing was written yet."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+        return self.spark.read.schema(self.schema).parquet(self.path).select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema])
 
     def _write_partitions(self, rows: DataFrame) -> None:
         (rows.repartition(self.partition).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path))
+        self._exists = True
 
     def _clear(self, days: list[dt.date]) -> None:
         empty = self.spark.createDataFrame([], T.StructType([f for f in self.schema if f.name != self.partition]))
@@ -94,11 +100,13 @@ class DateTable:
         """Add rows without touching existing ones."""
         (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
          .write.mode("append").partitionBy(self.partition).parquet(self.path))
+        self._exists = True
 
     def overwrite(self, rows: DataFrame, staging: str) -> None:
         """Replace the whole table; partitions absent from ``rows`` disappear."""
         staged = stage(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]), staging)
         staged.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        self._exists = True
 
 
 def range_delete(df: DataFrame, column: str, lo, hi=None) -> DataFrame:
