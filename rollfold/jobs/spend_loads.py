@@ -176,3 +176,56 @@ def _as_of_sql(loaded_before: str, keep_before: str) -> str:
 SPEND_DAILY_RESTATE_SQL = _as_of_sql("2024-02-15", "2024-02-01")
 # DuckDB text of the target after a backfill from 2023-12-01 over an earlier load.
 SPEND_DAILY_BACKFILL_SQL = _as_of_sql("2023-12-15", "2023-12-01")
+
+
+def _trial_sql() -> str:
+    order = [p for p in ENABLED_FEEDS if p != 52]
+    parts = [f"SELECT 0 AS prio, * FROM ({NORMALIZE_MANUAL_SPEND_SQL})"]
+    parts += [f"SELECT {k + 1} AS prio, * FROM ({feed_sql(p)})" for k, p in enumerate(order)]
+    parts += [f"SELECT {len(order) + 1} AS prio, * FROM ({NORMALIZE_AUCTION_FEED_SQL})"]
+    match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in SPEND_KEY)
+    return f"""
+WITH t AS (SELECT DISTINCT {", ".join(SPEND_KEY)} FROM ({" UNION ALL ".join(parts)})),
+s AS (SELECT * FROM ({feed_sql(52)}) WHERE data_date >= DATE '2024-01-01' AND data_date < DATE '2024-02-01')
+SELECT CASE WHEN EXISTS (SELECT 1 FROM t WHERE {match}) THEN 'update' ELSE 'insert' END AS action, s.*
+FROM s
+"""
+
+
+# DuckDB text of the rows a trial of the spend-only feed would load in January 2024.
+TRIAL_LOAD_SOURCES_SQL = _trial_sql()
+
+
+def _merge_sql() -> str:
+    early = feed_sql(12, "(SELECT * FROM spend_feed WHERE loaded_at < TIMESTAMP '2024-02-01')")
+    late = feed_sql(12, "(SELECT * FROM spend_feed WHERE loaded_at >= TIMESTAMP '2024-02-01')")
+    key = lambda a, b, k: (f"NULLIF({a}.{k}, '') IS NOT DISTINCT FROM NULLIF({b}.{k}, '')" if k == "currency_code"
+                           else f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}")
+    match = " AND ".join(key("t", "d", k) for k in SPEND_KEY)
+    return f"""
+WITH t AS ({early}), d AS ({late})
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM d WHERE {match})
+UNION ALL
+SELECT t.data_date, t.product_line_id, t.bi_account_id, t.network_name_id, t.network_type_id, t.contract_id,
+       t.currency_code, t.conversion_rate, d.impressions, d.clicks, d.spend FROM t JOIN d ON {match}
+UNION ALL
+SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM t WHERE {match})
+"""
+
+
+# DuckDB text of the earlier provider 12 load after the late rows are upserted.
+MERGE_UPSERT_SPEND_SQL = _merge_sql()
+
+# DuckDB text of the readiness of every spend source at 2024-02-15.
+DETECT_SOURCE_READINESS_SQL = """
+WITH seen AS (
+  SELECT 'feed_' || provider_id AS source_name, MAX(CAST(data_ts AS DATE)) AS d FROM spend_feed
+  WHERE loaded_at <= TIMESTAMP '2024-02-15' GROUP BY 1
+  UNION ALL SELECT 'manual', MAX(CAST(data_ts AS DATE)) FROM manual_spend WHERE data_ts < TIMESTAMP '2024-02-15'
+  UNION ALL SELECT 'auction', MAX(CAST(data_ts AS DATE)) FROM auction_events WHERE data_ts < TIMESTAMP '2024-02-15'),
+names AS (SELECT unnest(['manual', 'feed_12', 'feed_13', 'feed_14', 'feed_16', 'feed_21', 'feed_23', 'feed_31',
+                         'feed_34', 'feed_41', 'feed_44', 'feed_47', 'feed_52', 'auction']) AS source_name)
+SELECT n.source_name, COALESCE(CAST(MAX(s.d) - 1 AS TIMESTAMP), TIMESTAMP '2023-09-30') AS ready_time,
+       TIMESTAMP '2024-02-15' AS check_time
+FROM names n LEFT JOIN seen s ON s.source_name = n.source_name GROUP BY n.source_name
+"""

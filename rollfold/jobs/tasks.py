@@ -129,3 +129,26 @@ SELECT name, COUNT(*) AS runs, SUM(CASE WHEN state = 'FAILED' THEN 1 ELSE 0 END)
        CAST(ROUND(MAX((epoch_us(completed_time) - epoch_us(scheduled_time))::DECIMAL(38,6) / 1000000), 2) AS DOUBLE) AS max_seconds
 FROM task_runs GROUP BY ALL
 """
+
+
+TASK_HIERARCHY_SQL = """
+WITH RECURSIVE h(name, level, path) AS (
+  SELECT name, 1, ' / ' || name FROM task_nodes WHERE predecessor IS NULL
+  UNION ALL
+  SELECT c.name, h.level + 1, h.path || ' / ' || c.name FROM task_nodes c JOIN h ON c.predecessor = h.name)
+SELECT name, CAST(level AS BIGINT) AS level, path, repeat('- ', CAST(level - 1 AS INTEGER)) || name AS label FROM h
+"""
+
+TASK_STATUS_REPORT_SQL = f"""
+WITH RECURSIVE h(name, level, path) AS (
+  SELECT name, 1, ' / ' || name FROM task_nodes WHERE predecessor IS NULL
+  UNION ALL
+  SELECT c.name, h.level + 1, h.path || ' / ' || c.name FROM task_nodes c JOIN h ON c.predecessor = h.name),
+last AS ({LATEST_RUN_PER_TASK_SQL})
+SELECT n.name, repeat('- ', CAST(h.level - 1 AS INTEGER)) || n.name AS label, CAST(h.level AS BIGINT) AS level,
+       n.schedule, n.state, last.state AS state_of_last_run,
+       CASE WHEN last.name IS NULL THEN NULL WHEN n.name IN ('BIX.LOADING.BIRCH_LOAD_0001', 'BIX.REPORTS.COBALT_SWAP_0002',
+            'BIX.CTRL.DELTA_PUBLISH_0003') THEN 'YES' ELSE '   ' END AS core_task,
+       last.duration_in_second, last.scheduled_time, last.completed_time, last.next_scheduled_time
+FROM task_nodes n LEFT JOIN h ON h.name = n.name LEFT JOIN last ON last.name = n.name
+"""

@@ -47,7 +47,7 @@ class SnapshotTable:
     def publish(self, rows: DataFrame) -> str:
         """Write ``rows`` as a new snapshot, then switch readers to it."""
         path = f"{self.root}/snapshots/{uuid.uuid4().hex[:12]}"
-        rows.repartition(self.partition).write.partitionBy(self.partition).parquet(path)
+        rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(path)
         now = dt.datetime.now()
         self.spark.createDataFrame([(path, now.replace(microsecond=0), int(now.timestamp() * 1e6))],
                                    POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/pointer")

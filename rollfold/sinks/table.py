@@ -44,8 +44,13 @@ class DateTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(
             *[F.col(f.name).cast(f.dataType) for f in self.schema])
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Rows grouped for writing: one file per day normally, while adaptive execution may split a
+        day that is too large for one task (``REBALANCE`` rather than a plain repartition)."""
+        return rows.hint("rebalance", self.partition)
+
     def _write_partitions(self, rows: DataFrame) -> None:
-        (rows.repartition(self.partition).write.mode("overwrite")
+        (self._by_partition(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path))
         self._exists = True
 
@@ -105,7 +110,7 @@ class DateTable:
     def overwrite(self, rows: DataFrame, staging: str) -> None:
         """Replace the whole table; partitions absent from ``rows`` disappear."""
         staged = stage(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]), staging)
-        staged.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        self._by_partition(staged).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
         self._exists = True
 
 
