@@ -23,6 +23,7 @@ from rollfold.functions.timegrid import from_minutes, minutes_since
 from rollfold.operators.aggregate import grain_aggregate
 from rollfold.operators.filters import conform, source_gate
 from rollfold.operators.mutate import fold_upsert, latest_by_priority
+from rollfold.plans.readiness import next_checkpoint as checkpoint_rule
 from rollfold.plans.spec import SourceSpec, TargetSpec, validate_source_frame
 from rollfold.session import stage
 from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore
@@ -184,12 +185,6 @@ def rollup_window(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.date
 
 # ------------------------------------------------------------- state rules
 
-def next_checkpoint(readiness: DataFrame, enabled: Sequence[str], old: dt.datetime) -> DataFrame:
-    """Minimum over enabled sources of the ready time, an unknown one counting as the old checkpoint."""
-    r = readiness.where(F.col("source_name").isin(*enabled)) if enabled else readiness.limit(0)
-    return r.agg(F.min(F.coalesce(F.col("ready_time"), F.lit(old).cast("timestamp_ntz"))).alias("new_checkpoint"))
-
-
 @dataclass
 class TargetStore:
     """Where a target lives: its table, checkpoints, readiness and load log."""
@@ -215,7 +210,6 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
     as ``FAIL`` and skipped, and the checkpoint is held.  ``hold_checkpoint``
     stores that value instead of the readiness rule (used by restatement).
     """
-    spark = store.table.spark
     processed = store.checkpoints.get(target.name)
     starts = chunk_starts(processed, now, target.chunk_size, target.cadence)
     if not starts:
@@ -226,12 +220,16 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
     log_rows = []
     if parts:
         staged = stage(union_parts(parts), f"{run_dir}/sources")
+        tcol = target.time_column
+        per_day = staged.groupBy("_source", tcol).count().collect()
+        days = {r[1] for r in per_day}
         rows = combine_parts(target, parts, staged)
-        store.table.replace_range(rows, _day(lo), _day(hi), None)
+        store.table.replace_range(rows, _day(lo), _day(hi), None, days=days)
         if log_details:
-            idx = chunk_assign(F.col(target.time_column).cast("timestamp_ntz"), lo, target.chunk_size)
-            counts = {(r[0], r[1]): r[2] for r in
-                      staged.groupBy("_source", idx.alias("i")).count().collect()}
+            counts: dict[tuple[str, int], int] = {}
+            for name, day, n in per_day:
+                i = int((dt.datetime.combine(day, dt.time()) - lo).total_seconds() // 60 // target.chunk_size)
+                counts[(name, i)] = counts.get((name, i), 0) + n
             for name, status, _ in events:
                 if status == "PASS":
                     for i, s in enumerate(starts):
@@ -249,8 +247,8 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
             new = hold_checkpoint
         else:
             enabled = [s.name for s in sources if s.enabled]
-            row = next_checkpoint(store.readiness.read(target.name), enabled, processed).first()
-            new = row[0] if row and row[0] is not None else processed
+            new = checkpoint_rule(store.readiness.read(target.name), enabled, processed, target.name) \
+                .select("new_checkpoint").first()[0]
         store.checkpoints.write(target.name, new)
     return events
 

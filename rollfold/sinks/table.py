@@ -59,19 +59,21 @@ class DateTable:
         for d in days:
             empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={d.isoformat()}")
 
-    def replace_range(self, rows: DataFrame, lo: dt.date, hi: dt.date | None, staging: str | None) -> DataFrame:
+    def replace_range(self, rows: DataFrame, lo: dt.date, hi: dt.date | None, staging: str | None,
+                      days: set[dt.date] | None = None) -> DataFrame:
         """Replace every partition in ``[lo, hi)`` (from ``lo`` on when ``hi`` is None) with ``rows``.
 
         ``rows`` must lie in the range.  Only touched partitions are written;
         a partition of the range left without rows is emptied.  ``rows`` is
         staged first unless ``staging`` is None, which the caller may pass
-        only when ``rows`` does not read this table.
+        only when ``rows`` does not read this table.  ``days``, when the caller
+        already knows which days ``rows`` holds, saves a pass over the rows.
         """
         p = F.col(self.partition)
         in_range = (p >= F.lit(lo)) & (p < F.lit(hi)) if hi is not None else p >= F.lit(lo)
         shaped = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
         staged = stage(shaped, staging) if staging else shaped
-        new_days = {r[0] for r in staged.select(p).distinct().collect()}
+        new_days = set(days) if days is not None else {r[0] for r in staged.select(p).distinct().collect()}
         if any(d is None or d < lo or (hi is not None and d >= hi) for d in new_days):
             raise ValueError("rows outside the replaced range")
         old_days = set()
