@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.functions.timegrid import hours_between, ntz
@@ -26,10 +26,16 @@ def clean_feed_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
     Unreadable rows are written with the failing key to a quarantine table.
     """
-    rows = clean_metric_rows(read_table(spark, folder, "spend_feed")).withColumn("data_date", F.to_date("data_ts"))
-    quarantine = f"{new_run_dir(spark, 'clean_feed_metrics')}/quarantine"
+    root = new_run_dir(spark, "clean_feed_metrics")
+    counted = Observation("clean_feed_metrics")
+    # Counting rows here also keeps the quarantine filter from being pushed below the JSON parse.
+    rows = clean_metric_rows(read_table(spark, folder, "spend_feed")).observe(
+        counted, F.count(F.lit(1)).alias("rows"), F.count("bad_key").alias("bad_rows"))
     rows.where(F.col("bad_key").isNotNull()).select(
-        "data_ts", "provider_id", "account_id", "metrics", "loaded_at", "bad_key").write.parquet(quarantine)
+        "data_ts", "provider_id", "account_id", "metrics", "loaded_at", "bad_key").write.parquet(f"{root}/quarantine")
+    spark.createDataFrame([(counted.get["rows"], counted.get["bad_rows"])], "rows long, bad_rows long") \
+        .write.parquet(f"{root}/screened")
+    rows = clean_metric_rows(read_table(spark, folder, "spend_feed")).withColumn("data_date", F.to_date("data_ts"))
     good = F.col("bad_key").isNull()
     return rows.groupBy("provider_id", "data_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum((~good).cast("long")).alias("bad_rows"),

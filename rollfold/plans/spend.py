@@ -108,14 +108,8 @@ class FeedStage:
         if key not in self._staged:
             rows = feeds.clean_feed_rows(feeds.select_feed(self.inputs.feed, self.rules, lo, hi), self.rules,
                                          strict=False)
-            zero = [r.provider_id for r in self.rules if r.drop_all_zero]
-            if zero:
-                all_zero = (F.col("impressions") == 0) & (F.col("clicks") == 0) & (F.col("spend") == 0)
-                rows = rows.where(~F.coalesce(F.col("provider_id").isin(*zero) & all_zero, F.lit(False)))
-            pre = (rows.withColumn("data_date", F.to_date("data_ts"))
-                   .groupBy("provider_id", "data_date", "account", "row_currency")
-                   .agg(*[F.sum(m).alias(m) for m in feeds.MEASURES],
-                        F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")))
+            pre = feeds.presum(rows, [F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")])
+            pre = feeds.drop_all_zero_groups(pre, self.rules)
             obs = Observation(f"feed_bad_{lo:%Y%m%d}_{hi:%Y%m%d}")
             pre = pre.observe(obs, F.lit(0).alias("none"), *[
                 F.sum(F.when(F.col("provider_id") == p, F.col("bad_rows"))).alias(f"bad_{p}") for p in self.providers])

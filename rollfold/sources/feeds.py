@@ -225,14 +225,30 @@ def normalize_feeds(feed: DataFrame, accounts: DataFrame, networks: DataFrame, r
     """
     rules = list(rules)
     rows = clean_feed_rows(select_feed(feed, rules, lo, hi), rules, strict)
+    pre = drop_all_zero_groups(presum(rows), rules)
+    return map_feed_accounts(pre, accounts, networks, rates, rules, with_provider)
+
+
+def presum(rows: DataFrame, extra: Sequence = ()) -> DataFrame:
+    """Cleaned rows summed per provider, day, feed account and row currency.
+
+    ``nonzero`` records whether any row of the group has a figure other than
+    0, so providers that drop all-zero rows can drop such groups instead: the
+    sums are the same, and the condition is checked on the summed rows rather
+    than pushed below the JSON parse (where it would parse once per use).
+    """
+    nonzero = (F.col("impressions") != 0) | (F.col("clicks") != 0) | (F.col("spend") != 0)
+    return (rows.withColumn("data_date", F.to_date("data_ts"))
+            .groupBy("provider_id", "data_date", "account", "row_currency")
+            .agg(*[F.sum(m).alias(m) for m in MEASURES], F.max(nonzero).alias("nonzero"), *extra))
+
+
+def drop_all_zero_groups(pre: DataFrame, rules: Sequence[FeedRule]) -> DataFrame:
+    """Drop groups made only of all-zero rows, for providers whose rule says so."""
     zero_drop = [r.provider_id for r in rules if r.drop_all_zero]
     if zero_drop:
-        all_zero = (F.col("impressions") == 0) & (F.col("clicks") == 0) & (F.col("spend") == 0)
-        rows = rows.where(~(F.col("provider_id").isin(*zero_drop) & all_zero))
-    pre = (rows.withColumn("data_date", F.to_date("data_ts"))
-           .groupBy("provider_id", "data_date", "account", "row_currency")
-           .agg(*[F.sum(m).alias(m) for m in MEASURES]))
-    return map_feed_accounts(pre, accounts, networks, rates, rules, with_provider)
+        pre = pre.where(~F.col("provider_id").isin(*zero_drop) | F.coalesce(F.col("nonzero"), F.lit(False)))
+    return pre.drop("nonzero")
 
 
 def map_feed_accounts(pre: DataFrame, accounts: DataFrame, networks: DataFrame, rates: DataFrame,
