@@ -60,7 +60,7 @@ def mask_from_names_col(pattern: Column, kept: Column) -> Column:
     width = F.size(pattern)
     return F.aggregate(
         F.transform(pattern, lambda c, i: F.when(F.array_contains(kept, c), F.lit(0))
-                    .otherwise(F.shiftleft(F.lit(1).cast("long"), width - 1 - i))),
+                    .otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), width - 1 - i))),
         F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
@@ -73,7 +73,7 @@ def decode_mask(mask: int, pattern: Sequence[str]) -> list[str]:
 def decode_mask_col(mask: Column, pattern: Column) -> Column:
     """Column form of :func:`decode_mask`."""
     width = F.size(pattern)
-    return F.filter(pattern, lambda c, i: F.shiftright(mask, width - 1 - i).bitwiseAND(F.lit(1)) == 0)
+    return F.filter(pattern, lambda c, i: F.call_function("shiftright", mask, width - 1 - i).bitwiseAND(F.lit(1)) == 0)
 
 
 def resolve_grain(target_mask: int, source_mask: int, target_flexible: bool) -> int | None:

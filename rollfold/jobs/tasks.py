@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.functions.timegrid import ntz, seconds_between, whole_seconds_between
-from rollfold.operators.hierarchy import flatten_hierarchy, latest_per_key
+from rollfold.operators.hierarchy import flatten_hierarchy
+from rollfold.operators.reports import last_completion as completion_of, latest_per_key, recent_rows
 from rollfold.session import read_table
 
 # Steps flagged as core in the status report.
@@ -24,7 +25,7 @@ def task_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 def latest_runs(runs: DataFrame, now: dt.datetime) -> DataFrame:
     """Per step, the latest run scheduled before ``now`` that is not still executing, with its duration."""
     kept = runs.where((F.col("scheduled_time") < ntz(now)) & (F.col("state") != "EXECUTING"))
-    last = latest_per_key(kept, ["name"], [F.col("scheduled_time").desc(), F.col("run_id").desc()])
+    last = latest_per_key(kept, ["name"], ["scheduled_time", "run_id"])
     return last.select("name", "run_id", "state", "error_message", "scheduled_time", "completed_time",
                        "next_scheduled_time",
                        whole_seconds_between(F.col("scheduled_time"), F.col("completed_time"))
@@ -62,10 +63,8 @@ def task_status_report(spark: SparkSession, folder: str) -> DataFrame:
 def last_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Latest completion of one step among its runs scheduled in the past day; unfinished runs last."""
     name, now = "BIX.CTRL.ALPHA_DETECT_0000", dt.datetime(2024, 3, 31, 12, 0)
-    runs = read_table(spark, folder, "task_runs").where(
-        (F.col("name") == name) & (F.col("scheduled_time") >= ntz(now - dt.timedelta(days=1)))
-        & (F.col("scheduled_time") < ntz(now)))
-    return runs.orderBy(F.col("completed_time").desc_nulls_last(), F.col("run_id").desc()).limit(1).select(
+    runs = read_table(spark, folder, "task_runs")
+    return completion_of(runs, name, now - dt.timedelta(days=1), now).select(
         "name", "run_id", "state", "scheduled_time", "completed_time")
 
 
@@ -87,7 +86,7 @@ def recent_load_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most recent failed load steps across the status spellings of old and new loaders."""
     log = read_table(spark, folder, "load_log")
     fails = log.where(normalized_status(F.col("event_status")) == "FAIL")
-    return fails.orderBy(F.col("event_time").desc(), F.col("event_id").desc()).limit(20).select(
+    return recent_rows(fails, [F.col("event_time").desc(), F.col("event_id").desc()], 20).select(
         "event_id", "event_time", "event_target", "event_source", "event_status", "event_state")
 
 

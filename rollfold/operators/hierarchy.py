@@ -37,10 +37,3 @@ def flatten_hierarchy(nodes: DataFrame, name: str = "name", parent: str = "prede
         level += 1
     return found.select("name", "level", "path",
                         F.concat(F.repeat(F.lit(INDENT), (F.col("level") - 1).cast("int")), F.col("name")).alias("label"))
-
-
-def latest_per_key(df, keys, order_cols):
-    """The newest row per key by ``order_cols`` (first wins), via a window row number."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -97,6 +97,16 @@ class SourcePart:
     rows: DataFrame
 
 
+def custom_chunk_end(lo: dt.datetime, hi: dt.datetime, expression: str) -> dt.datetime:
+    """Evaluate a window-end expression of ``:lo`` and ``:minutes`` for one chunk."""
+    spark = SparkSession.getActiveSession()
+    minutes = int((hi - lo).total_seconds() // 60)
+    value = spark.sql(f"SELECT CAST({expression} AS TIMESTAMP_NTZ)", args={"lo": lo, "minutes": minutes}).first()[0]
+    if value is None or value <= lo:
+        raise ValueError(f"window end {value} is not after the chunk start {lo}")
+    return value
+
+
 def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datetime, hi: dt.datetime,
                  trial: bool = False, on_error: str = "raise") -> tuple[list[SourcePart], list[tuple[str, str, str]]]:
     """Per selected source: check, load, coarsen to the grain it can supply, stamp and aggregate.
@@ -116,7 +126,8 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
             msg = s.check(lo, hi) if s.check is not None else None
             if msg:
                 raise SourceError(f"{s.name}: {msg}")
-            df = s.load(lo, hi)
+            s_hi = custom_chunk_end(lo, hi, s.window_end) if s.window_end else hi
+            df = s.load(lo, s_hi)
             kept = target.kept(eff)
             validate_source_frame(df, target, kept)
         except Exception as e:

@@ -68,7 +68,10 @@ class SourceSpec:
     for a flexible source.  ``check(lo, hi)`` may return an error message that
     fails the source before anything is written.  ``unique`` declares that
     the loaded rows already hold one row per key of the source's grain, so
-    the rollup need not group them again.
+    the rollup need not group them again.  ``window_end`` is an optional
+    Spark SQL expression of ``:lo`` (chunk start) and ``:minutes`` (chunk
+    size) giving the end of the window this source is read over, for sources
+    whose data lag or lead the chunk.
     """
 
     name: str
@@ -79,6 +82,7 @@ class SourceSpec:
     enabled: bool | None = True
     check: Callable[[dt.datetime, dt.datetime], str | None] | None = field(default=None, compare=False)
     unique: bool = False
+    window_end: str | None = None
 
 
 def validate_source_frame(df: DataFrame, target: TargetSpec, kept: Sequence[str]) -> None:

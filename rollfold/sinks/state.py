@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollfold.operators.reports import latest_per_key
+
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("target_name", T.StringType()),
     T.StructField("processed", T.TimestampNTZType()),
@@ -53,8 +55,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "seq")
+    return latest_per_key(df, keys, ["seq"]).drop("seq")
 
 
 class CheckpointStore:
