@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rollfold.functions.timegrid import ntz
 from rollfold.operators.filters import conform, quarantine_split, update_where
-from rollfold.operators.mutate import delete_using, guarded_upsert, update_from
+from rollfold.operators.mutate import delete_using, guarded_upsert, rekey_migrate, update_from
 from rollfold.session import new_run_dir, read_table
 from rollfold.sinks.table import DateTable, range_delete
 from rollfold.sources.feeds import AUCTION_PROVIDER, MANUAL_PROVIDER, feed_account
@@ -112,11 +112,10 @@ SELECT a.* FROM ad_accounts a WHERE EXISTS (SELECT 1 FROM used u WHERE u.account
 def rekey_to_bi_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Hand-entered spend copied into a schema keyed by internal account id; unmapped rows drop out."""
     manual = read_table(spark, folder, "manual_spend")
-    accounts = read_table(spark, folder, "ad_accounts").where(F.col("provider_id") == MANUAL_PROVIDER) \
-        .select("account_id", "bi_account_id")
-    return manual.join(accounts, "account_id", "inner").select(
-        "data_ts", "bi_account_id", "network_name_id", "impressions", "clicks",
-        F.col("native_spend").alias("spend"), F.lit("manual").alias("source_name"))
+    accounts = read_table(spark, folder, "ad_accounts").where(F.col("provider_id") == MANUAL_PROVIDER)
+    return rekey_migrate(manual, accounts, ["account_id"], "bi_account_id", renames={"native_spend": "spend"},
+                         defaults={"source_name": "manual"}).select(
+        "data_ts", "bi_account_id", "network_name_id", "impressions", "clicks", "spend", "source_name")
 
 
 REKEY_TO_BI_ACCOUNTS_SQL = """

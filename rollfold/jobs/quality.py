@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollfold.functions.timegrid import hours_between, ntz
+from rollfold.functions.timegrid import hours_between
+from rollfold.operators.aggregate import load_profile
 from rollfold.jobs.common import PERIOD_END, PERIOD_START
 from rollfold.session import new_run_dir, read_table
 from rollfold.sources import feeds
@@ -158,12 +159,11 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.provider_id = p.provider_id AND s.data
 
 def load_profile_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 30 days of the raw feed: rows, distinct accounts and providers, and late rows."""
-    feed = read_table(spark, folder, "spend_feed")
+    feed = read_table(spark, folder, "spend_feed").withColumn("data_date", F.to_date("data_ts"))
     late = F.col("loaded_at") >= F.timestamp_add("DAY", F.lit(2), F.col("data_ts"))
-    return (feed.groupBy(F.to_date("data_ts").alias("data_date"))
-            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("account_id").alias("accounts"),
-                 F.count_distinct("provider_id").alias("providers"), F.sum(late.cast("long")).alias("late_rows"))
-            .orderBy(F.col("data_date").desc()).limit(30))
+    return load_profile(feed, ["data_date"], [
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("account_id").alias("accounts"),
+        F.count_distinct("provider_id").alias("providers"), F.sum(late.cast("long")).alias("late_rows")], newest=30)
 
 
 LOAD_PROFILE_DAILY_SQL = """

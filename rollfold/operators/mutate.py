@@ -137,3 +137,28 @@ def membership_flag(df: DataFrame, column: str, other: DataFrame, other_column:
                 .when(F.col(column).isNull() | F.lit(bool(has_null)), F.lit(None).cast("boolean"))
                 .otherwise(F.lit(False)))
     return j.withColumn(name, flag).drop("_v", "_in")
+
+
+def rekey_migrate(child: DataFrame, parent: DataFrame, natural_key: Sequence[str], parent_id: str,
+                  renames: dict[str, str] | None = None, defaults: dict[str, object] | None = None,
+                  drop: Sequence[str] = ()) -> DataFrame:
+    """Copy rows into a new schema keyed by the parent's id instead of a natural name key.
+
+    Rows join the parent on ``natural_key``; orphans drop out and a parent
+    listed twice yields two rows.  ``renames`` maps old to new column names,
+    ``defaults`` adds constant columns, and ``drop`` removes columns (the
+    natural key columns are replaced by ``parent_id``).
+    """
+    j = child.join(parent.select(*natural_key, parent_id), list(natural_key), "inner")
+    renames, defaults = dict(renames or {}), dict(defaults or {})
+    gone = set(natural_key) | set(drop)
+    cols = []
+    for c in child.columns:
+        if c in natural_key:
+            if c == natural_key[0]:
+                cols.append(F.col(parent_id))
+            continue
+        if c not in gone:
+            cols.append(F.col(c).alias(renames.get(c, c)))
+    cols += [F.lit(v).alias(k) for k, v in defaults.items()]
+    return j.select(*cols)
