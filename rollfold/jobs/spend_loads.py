@@ -27,8 +27,8 @@ def run_refresh(spark: SparkSession, inputs: SpendInputs, root: str, now: dt.dat
     store = spend_store(spark, root)
     if store.checkpoints.get(SPEND_TARGET) is None:
         store.checkpoints.write(SPEND_TARGET, checkpoint)
-    events = refresh(spend_target(), spend_sources(inputs, f"{root}/{tag}", order), store, now,
-                     f"{root}/{tag}", on_error=on_error)
+    sources = spend_sources(inputs, f"{root}/{tag}", order, strict=on_error == "raise")
+    events = refresh(spend_target(), sources, store, now, f"{root}/{tag}", on_error=on_error)
     return store, events
 
 

@@ -88,9 +88,9 @@ def latest_by_priority(frames: DataFrame, keys: Sequence[str], measures: Sequenc
     Equivalent to folding upserts of sources that share one key, in a single
     shuffle: partial ``max_by`` runs before the exchange.
     """
-    packed = F.struct(*[F.col(m).alias(m) for m in measures])
-    agg = frames.groupBy(*keys).agg(F.max_by(packed, F.col(priority)).alias("_m"))
-    return agg.select(*keys, *[F.col("_m")[m].alias(m) for m in measures])
+    # Priorities are unique per key, so one max_by per measure picks them all from the same row,
+    # and each aggregation buffer stays fixed-width.
+    return frames.groupBy(*keys).agg(*[F.max_by(F.col(m), F.col(priority)).alias(m) for m in measures])
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:

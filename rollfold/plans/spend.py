@@ -89,39 +89,51 @@ class SpendInputs:
 
 
 class FeedStage:
-    """All feed providers cleaned, summed per day and account, mapped to accounts and staged once per range.
-
-    Unreadable metric values are counted per provider by an observation on
-    the same job, so checking a provider costs no extra pass over the feed.
+    """All feed providers cleaned, summed per day and account and mapped to accounts, once per range.
+
+    With ``strict`` (the default) the mapped rows stay lazy: an unreadable
+    value fails the job that first reads them, which happens before the
+    target is touched, and the providers' sources share one scan because
+    Spark reuses the common exchange.  Otherwise the rows are staged once and
+    unreadable values are counted per provider by an observation on that job,
+    so each provider can be checked, and skipped, on its own.
     """
 
-    def __init__(self, inputs: SpendInputs, providers: Sequence[int], run_dir: str):
+    def __init__(self, inputs: SpendInputs, providers: Sequence[int], run_dir: str, strict: bool = True):
         self.inputs = inputs
         self.providers = list(providers)
         self.rules = [feeds.FEED_RULES[p] for p in providers]
         self.run_dir = run_dir
-        self._staged: dict[tuple, DataFrame] = {}
+        self.strict = strict
+        self._frames: dict[tuple, DataFrame] = {}
         self._bad: dict[tuple, dict[int, int]] = {}
 
     def get(self, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
         key = (lo, hi)
-        if key not in self._staged:
+        if key not in self._frames:
             rows = feeds.clean_feed_rows(feeds.select_feed(self.inputs.feed, self.rules, lo, hi), self.rules,
-                                         strict=False)
-            pre = feeds.presum(rows, [F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")])
-            pre = feeds.drop_all_zero_groups(pre, self.rules)
+                                         strict=self.strict)
+            extra = [] if self.strict else [F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")]
+            pre = feeds.drop_all_zero_groups(feeds.presum(rows, extra), self.rules)
+            if self.strict:
+                self._frames[key] = feeds.map_feed_accounts(pre, self.inputs.accounts, self.inputs.networks,
+                                                            self.inputs.rates, self.rules, with_provider=True)
+                self._bad[key] = {}
+                return self._frames[key]
             obs = Observation(f"feed_bad_{lo:%Y%m%d}_{hi:%Y%m%d}")
             pre = pre.observe(obs, F.lit(0).alias("none"), *[
                 F.sum(F.when(F.col("provider_id") == p, F.col("bad_rows"))).alias(f"bad_{p}") for p in self.providers])
             mapped = feeds.map_feed_accounts(pre.drop("bad_rows"), self.inputs.accounts, self.inputs.networks,
                                              self.inputs.rates, self.rules, with_provider=True)
             tag = f"{lo:%Y%m%d%H%M}_{hi:%Y%m%d%H%M}"
-            self._staged[key] = stage(mapped, f"{self.run_dir}/feed_stage_{tag}")
+            self._frames[key] = stage(mapped, f"{self.run_dir}/feed_stage_{tag}")
             got = obs.get
             self._bad[key] = {p: int(got.get(f"bad_{p}") or 0) for p in self.providers}
-        return self._staged[key]
+        return self._frames[key]
 
     def check(self, provider: int, lo: dt.datetime, hi: dt.datetime) -> str | None:
+        if self.strict:
+            return None
         self.get(lo, hi)
         bad = self._bad[(lo, hi)].get(provider)
         return f"{bad} rows with metric values that are not numbers" if bad else None
@@ -131,11 +143,16 @@ class FeedStage:
 
 
 def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFAULT_ORDER,
-                  parked: Sequence[str] = tuple(f"feed_{p}" for p in PARKED_FEEDS)) -> list[SourceSpec]:
-    """Sources of the spend target: ``order`` lists enabled ones by priority, ``parked`` those for trials."""
+                  parked: Sequence[str] = tuple(f"feed_{p}" for p in PARKED_FEEDS),
+                  strict: bool = True) -> list[SourceSpec]:
+    """Sources of the spend target: ``order`` lists enabled ones by priority, ``parked`` those for trials.
+
+    ``strict=False`` checks each feed provider on its own so that a refresh
+    that continues on errors can skip just the failing one.
+    """
     names = list(order) + [p for p in parked if p not in order]
     providers = [int(n.split("_")[1]) for n in names if n.startswith("feed_")]
-    stage_ = FeedStage(inputs, providers, run_dir)
+    stage_ = FeedStage(inputs, providers, run_dir, strict)
     out = []
     for n in names:
         enabled = n in order

@@ -28,6 +28,9 @@ from rollfold.functions.timegrid import bucket_floor, ntz
 KEY = ["data_date", "product_line_id", "bi_account_id", "network_name_id", "network_type_id",
        "currency_code", "conversion_rate"]
 MEASURES = ["impressions", "clicks", "spend"]
+# Summed forms of the measures: counts and spend in micro-units, all exact 64-bit integers, so the
+# aggregation buffers are fixed-width and sums do not depend on the order rows arrive in.
+SUMMED = ["impressions", "clicks", "spend_micros"]
 SPEND_COLUMNS = ["data_date", "product_line_id", "bi_account_id", "network_name_id", "network_type_id",
                  "contract_id", "currency_code", "conversion_rate", "impressions", "clicks", "spend"]
 
@@ -202,10 +205,21 @@ def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
         "rate_date", "rate_currency", "rate")
 
 
+def summed(rows: DataFrame) -> list:
+    """Row figures in their summed form: counts as ``long``, spend as ``long`` micro-units."""
+    return [F.col("impressions").cast("long").alias("impressions"), F.col("clicks").cast("long").alias("clicks"),
+            (F.col("spend") * F.lit(MICRO)).cast("long").alias("spend_micros")]
+
+
+def _sums() -> list:
+    return [F.sum(m).alias(m) for m in SUMMED]
+
+
 def _finish(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Group by the target key and return the target's columns and types."""
     keys = list(extra) + KEY
-    out = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    out = df.groupBy(*keys).agg(*_sums()).withColumn(
+        "spend", (F.col("spend_micros") / F.lit(float(MICRO))).cast("double"))
     return out.select(
         *extra, "data_date", F.col("product_line_id").cast("bigint"), F.col("bi_account_id").cast("bigint"),
         F.col("network_name_id").cast("bigint"), F.col("network_type_id").cast("bigint"),
@@ -238,9 +252,10 @@ def presum(rows: DataFrame, extra: Sequence = ()) -> DataFrame:
     than pushed below the JSON parse (where it would parse once per use).
     """
     nonzero = (F.col("impressions") != 0) | (F.col("clicks") != 0) | (F.col("spend") != 0)
-    return (rows.withColumn("data_date", F.to_date("data_ts"))
+    keys = ["provider_id", F.to_date("data_ts").alias("data_date"), "account", "row_currency"]
+    return (rows.select(*keys, *summed(rows), nonzero.alias("_nonzero"), *[c for c in rows.columns if c == "bad_key"])
             .groupBy("provider_id", "data_date", "account", "row_currency")
-            .agg(*[F.sum(m).alias(m) for m in MEASURES], F.max(nonzero).alias("nonzero"), *extra))
+            .agg(*_sums(), F.max("_nonzero").alias("nonzero"), *extra))
 
 
 def drop_all_zero_groups(pre: DataFrame, rules: Sequence[FeedRule]) -> DataFrame:
@@ -276,7 +291,7 @@ def map_feed_accounts(pre: DataFrame, accounts: DataFrame, networks: DataFrame,
         F.coalesce(F.col("a_net"), default).alias("network_name_id"),
         F.col("a_type").alias("network_type_id"),
         F.coalesce(F.col("row_currency"), F.col("a_cur")).alias("currency_code"),
-        *MEASURES)
+        *SUMMED)
     return _finish(attach_rate(mapped, rates), ["provider_id"] if with_provider else [])
 
 
@@ -289,10 +304,10 @@ def normalize_manual(manual: DataFrame, accounts: DataFrame, rates: DataFrame, l
     """
     rows = manual.where(in_window(F.col("data_ts"), lo, hi))
     pre = (rows.groupBy(F.to_date("data_ts").alias("data_date"), "account_id", "network_name_id")
-           .agg(F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("decimal(38,0)").alias("impressions"),
-                F.sum(F.coalesce(F.col("clicks"), F.lit(0))).cast("decimal(38,0)").alias("clicks"),
-                F.sum(F.coalesce(F.col("native_spend").cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)")))
-                .alias("spend")))
+           .agg(F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("long").alias("impressions"),
+                F.sum(F.coalesce(F.col("clicks"), F.lit(0))).cast("long").alias("clicks"),
+                F.sum(F.coalesce((F.col("native_spend").cast("decimal(38,6)") * F.lit(MICRO)).cast("long"),
+                                 F.lit(0).cast("long"))).alias("spend_micros")))
     a = accounts.select(F.col("account_id").alias("a_account"), F.col("network_name_id").alias("a_net"),
                         F.col("product_line_id").alias("a_pl"), F.col("bi_account_id").alias("a_bi"),
                         F.col("network_type_id").alias("a_type"), F.col("currency_code").alias("a_cur"))
@@ -302,7 +317,7 @@ def normalize_manual(manual: DataFrame, accounts: DataFrame, rates: DataFrame, l
         F.coalesce(F.col("a_pl"), F.lit(UNMAPPED)).alias("product_line_id"),
         F.coalesce(F.col("a_bi"), F.lit(UNMAPPED)).alias("bi_account_id"),
         F.coalesce(F.col("network_name_id"), F.col("a_net")).alias("network_name_id"),
-        F.col("a_type").alias("network_type_id"), F.col("a_cur").alias("currency_code"), *MEASURES)
+        F.col("a_type").alias("network_type_id"), F.col("a_cur").alias("currency_code"), *SUMMED)
     return _finish(attach_rate(mapped, rates))
 
 
@@ -310,10 +325,8 @@ def normalize_auctions(auctions: DataFrame, accounts: DataFrame, rates: DataFram
     """Daily spend rows of won auctions: impressions counted, clicks summed, cost from micro-dollars."""
     rows = auctions.where(in_window(F.col("data_ts"), lo, hi) & F.col("advertiser_id").isNotNull())
     pre = (rows.groupBy(F.to_date("data_ts").alias("data_date"), F.col("advertiser_id").alias("account"))
-           .agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("impressions"),
-                F.sum("clicks").cast("decimal(38,0)").alias("clicks"),
-                (F.sum(F.col("win_cost_micros_usd").cast("decimal(38,0)")) / F.lit(MICRO)).cast("decimal(38,6)")
-                .alias("spend"))
+           .agg(F.count(F.lit(1)).alias("impressions"), F.sum("clicks").cast("long").alias("clicks"),
+                F.sum("win_cost_micros_usd").cast("long").alias("spend_micros"))
            .withColumn("provider_id", F.lit(AUCTION_PROVIDER).cast("bigint"))
            .withColumn("row_currency", F.lit(None).cast("string")))
     rule = FeedRule(AUCTION_PROVIDER, None, None, None, AUCTION_NETWORK)
@@ -327,8 +340,8 @@ def staged_daily(feed_rows: DataFrame) -> DataFrame:
     The two-step sum equals one daily sum; it lets an hourly feed be loaded
     per hour and still roll up exactly.
     """
-    hourly = (feed_rows.groupBy("provider_id", bucket_floor(F.col("data_ts"), 60).alias("hour_ts"),
-                                "account", "row_currency")
-              .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    rows = feed_rows.select("provider_id", bucket_floor(F.col("data_ts"), 60).alias("hour_ts"), "account",
+                            "row_currency", *summed(feed_rows))
+    hourly = rows.groupBy("provider_id", "hour_ts", "account", "row_currency").agg(*_sums())
     return (hourly.groupBy("provider_id", F.to_date("hour_ts").alias("data_date"), "account", "row_currency")
-            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+            .agg(*_sums()))
