@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollfold.functions.mask import resolve_grain, stamp_grain
 from rollfold.functions.timegrid import from_minutes, minutes_since
@@ -90,11 +91,20 @@ def chunk_assign(ts, first: dt.datetime, size: int):
 
 @dataclass
 class SourcePart:
+    """The aggregate of one source, or of a group of sources whose rows carry ``_source``."""
+
     name: str
     priority: int
     mask: int
     keys: list[str]
     rows: DataFrame
+    members: dict[str, int] | None = None
+
+    def member_rows(self) -> list[tuple[int, str, DataFrame]]:
+        """``(priority, name, rows)`` of each source in the part."""
+        if self.members is None:
+            return [(self.priority, self.name, self.rows)]
+        return [(pr, n, self.rows.where(F.col("_source") == n).drop("_source")) for n, pr in self.members.items()]
 
 
 def custom_chunk_end(lo: dt.datetime, hi: dt.datetime, expression: str) -> dt.datetime:
@@ -115,6 +125,7 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
     events: ``PASS``, ``SKIP`` (grain not available) or ``FAIL``.
     """
     parts, events = [], []
+    grouped: dict[int, list[tuple[int, SourceSpec, int]]] = {}
     for priority, s in enumerate(sources):
         if not source_gate(s.enabled, trial):
             continue
@@ -126,6 +137,10 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
             msg = s.check(lo, hi) if s.check is not None else None
             if msg:
                 raise SourceError(f"{s.name}: {msg}")
+            if s.group is not None and s.unique and eff == s.mask and not target.mask_column and not s.window_end:
+                grouped.setdefault(id(s.group), []).append((priority, s, eff))
+                events.append((s.name, "PASS", ""))
+                continue
             s_hi = custom_chunk_end(lo, hi, s.window_end) if s.window_end else hi
             df = s.load(lo, s_hi)
             kept = target.kept(eff)
@@ -146,13 +161,30 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
             agg = grain_aggregate(df, target.pattern, eff, target.measures, extra)
         parts.append(SourcePart(s.name, priority, eff, target.kept(eff) + extra, conform(agg, target.schema)))
         events.append((s.name, "PASS", ""))
+    with_source = T.StructType(list(target.schema) + [T.StructField("_source", T.StringType())])
+    for members in grouped.values():
+        first_priority, first, eff = members[0]
+        names = [m[1].name for m in members]
+        df = first.group.load(lo, hi, names)
+        validate_source_frame(df, target, target.kept(eff))
+        parts.append(SourcePart(first.name, first_priority, eff, target.kept(eff), conform(df, with_source),
+                                members={m[1].name: m[0] for m in members}))
+    parts.sort(key=lambda p: p.priority)
     return parts, events
 
 
 def union_parts(parts: Sequence[SourcePart]) -> DataFrame:
     """All source aggregates in one frame with ``_source`` and ``_priority``."""
-    frames = [p.rows.withColumn("_source", F.lit(p.name)).withColumn("_priority", F.lit(p.priority))
-              for p in parts]
+    frames = []
+    for p in parts:
+        if p.members is None:
+            frames.append(p.rows.withColumn("_source", F.lit(p.name)).withColumn("_priority", F.lit(p.priority)))
+        else:
+            prio = None
+            for n, pr in p.members.items():
+                prio = F.when(F.col("_source") == n, F.lit(pr)) if prio is None else prio.when(
+                    F.col("_source") == n, F.lit(pr))
+            frames.append(p.rows.withColumn("_priority", prio))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -177,11 +209,12 @@ def combine_parts(target: TargetSpec, parts: Sequence[SourcePart], staged: DataF
                              for c in cols])
     spark = parts[0].rows.sparkSession
     empty = spark.createDataFrame([], target.schema)
+    ordered = sorted((m + (p.keys,) for p in parts for m in p.member_rows()), key=lambda m: m[0])
     src = []
-    for p in parts:
-        rows = staged.where(F.col("_source") == p.name).drop("_source", "_priority") if staged is not None \
-            else p.rows
-        src.append((rows.select(*[c for c in p.keys + target.measure_names]), p.keys))
+    for _, name, rows, keys in ordered:
+        if staged is not None:
+            rows = staged.where(F.col("_source") == name).drop("_source", "_priority")
+        src.append((rows.select(*[c for c in keys + target.measure_names]), keys))
     return fold_upsert(empty, src, target.measure_names, loose_text, stage_fn).select(*cols)
 
 

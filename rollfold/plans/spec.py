@@ -71,7 +71,10 @@ class SourceSpec:
     the rollup need not group them again.  ``window_end`` is an optional
     Spark SQL expression of ``:lo`` (chunk start) and ``:minutes`` (chunk
     size) giving the end of the window this source is read over, for sources
-    whose data lag or lead the chunk.
+    whose data lag or lead the chunk.  Sources with the same ``group`` come
+    from one shared frame: ``group.load(lo, hi, names)`` returns the rows of
+    the named members with a ``_source`` column, so the rollup reads that
+    frame once for all of them.
     """
 
     name: str
@@ -83,6 +86,14 @@ class SourceSpec:
     check: Callable[[dt.datetime, dt.datetime], str | None] | None = field(default=None, compare=False)
     unique: bool = False
     window_end: str | None = None
+    group: "SourceGroup | None" = field(default=None, compare=False)
+
+
+class SourceGroup:
+    """Several sources served by one frame; members are told apart by ``_source``."""
+
+    def load(self, lo: dt.datetime, hi: dt.datetime, names: Sequence[str]) -> DataFrame:
+        raise NotImplementedError
 
 
 def validate_source_frame(df: DataFrame, target: TargetSpec, kept: Sequence[str]) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from rollfold.functions.mask import mask_from_names
 from rollfold.operators.aggregate import Measure
 from rollfold.plans.rollup import TargetStore
-from rollfold.plans.spec import SourceSpec, TargetSpec
+from rollfold.plans.spec import SourceGroup, SourceSpec, TargetSpec
 from rollfold.session import read_table, stage
 from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore
 from rollfold.sinks.table import DateTable
@@ -142,6 +142,19 @@ class FeedStage:
         return self.get(lo, hi).where(F.col("provider_id") == provider).drop("provider_id")
 
 
+class FeedGroup(SourceGroup):
+    """The feed providers of a :class:`FeedStage` as one group of sources."""
+
+    def __init__(self, feed_stage: FeedStage):
+        self.feed_stage = feed_stage
+
+    def load(self, lo: dt.datetime, hi: dt.datetime, names: Sequence[str]) -> DataFrame:
+        ids = [int(n.split("_")[1]) for n in names]
+        rows = self.feed_stage.get(lo, hi).where(F.col("provider_id").isin(*ids))
+        return rows.withColumn("_source", F.concat(F.lit("feed_"), F.col("provider_id").cast("string"))) \
+            .drop("provider_id")
+
+
 def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFAULT_ORDER,
                   parked: Sequence[str] = tuple(f"feed_{p}" for p in PARKED_FEEDS),
                   strict: bool = True) -> list[SourceSpec]:
@@ -153,19 +166,23 @@ def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFA
     names = list(order) + [p for p in parked if p not in order]
     providers = [int(n.split("_")[1]) for n in names if n.startswith("feed_")]
     stage_ = FeedStage(inputs, providers, run_dir, strict)
+    group = FeedGroup(stage_)
+    # Every source supplies the whole key but no contract id.
+    mask = mask_from_names(SPEND_PATTERN, SPEND_KEY)
     out = []
     for n in names:
         enabled = n in order
         if n == MANUAL_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_manual(
-                inputs.manual, inputs.accounts, inputs.rates, lo, hi), enabled=enabled, unique=True))
+                inputs.manual, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True))
         elif n == AUCTION_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_auctions(
-                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), enabled=enabled, unique=True))
+                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True))
         else:
             p = int(n.split("_")[1])
-            out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), enabled=enabled, unique=True,
-                                  check=lambda lo, hi, p=p: stage_.check(p, lo, hi)))
+            out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), mask=mask, enabled=enabled,
+                                  unique=True,
+                                  check=lambda lo, hi, p=p: stage_.check(p, lo, hi), group=group))
     return out
 
 
