@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.jobs import finance
-from rollfold.jobs.common import PERIOD_END, PERIOD_START, REFRESH_NOW, START_CHECKPOINT
+from rollfold.jobs.common import PERIOD_END, PERIOD_START, REFRESH_NOW
 from rollfold.jobs.spend_loads import run_refresh, spend_readiness
 from rollfold.plans.calendar import calendar_chunks, chunk_index
 from rollfold.plans.spend import SPEND_SCHEMA, SPEND_TARGET, SpendInputs

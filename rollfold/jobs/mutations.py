@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rollfold.functions.timegrid import ntz
 from rollfold.operators.filters import conform, quarantine_split, update_where
-from rollfold.operators.mutate import delete_using, guarded_upsert, rekey_migrate, update_from
+from rollfold.operators.mutate import guarded_upsert, rekey_migrate, update_from
 from rollfold.session import new_run_dir, read_table
 from rollfold.sinks.table import DateTable, range_delete
 from rollfold.sources.feeds import AUCTION_PROVIDER, MANUAL_PROVIDER, feed_account

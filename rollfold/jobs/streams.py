@@ -129,3 +129,12 @@ SELECT TIMESTAMP '1970-01-01' + to_minutes(CAST(floor(mins / 5) * 5 AS BIGINT))
        COUNT(*) AS auctions, SUM(clicks) AS clicks, CAST(SUM(win_cost_micros_usd::DECIMAL(38,0)) / 1000000 AS DOUBLE) AS cost_usd
 FROM m GROUP BY ALL
 """
+
+
+def _restate_sql() -> str:
+    from rollfold.jobs.spend_loads import SPEND_DAILY_REFRESH_SQL
+    return SPEND_DAILY_REFRESH_SQL
+
+
+# DuckDB text of the spend target once every feed row has streamed in: the refresh over all rows.
+STREAM_SPEND_RESTATE_SQL = _restate_sql()

@@ -93,14 +93,15 @@ class DateTable:
         days = [r[0] for r in staged_new.select(p).distinct().collect()]
         if not days:
             return
-        old = self.read().where(p.isin(*days)) if self.exists() else None
-        rows = staged_new
-        if old is not None:
-            cond = None
-            for k in keys:
-                e = old[k].eqNullSafe(staged_new[k])
-                cond = e if cond is None else cond & e
-            rows = old.join(staged_new, cond, "left_anti").unionByName(staged_new)
+        if not self.exists():
+            self._write_partitions(staged_new)
+            return
+        old = self.read().where(p.isin(*days))
+        cond = None
+        for k in keys:
+            e = old[k].eqNullSafe(staged_new[k])
+            cond = e if cond is None else cond & e
+        rows = old.join(staged_new, cond, "left_anti").unionByName(staged_new)
         self._write_partitions(stage(rows, f"{staging}/merged"))
 
     def append(self, rows: DataFrame) -> None:

@@ -36,6 +36,8 @@ def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: s
         run = f"{work}/batch={batch_id}"
         parts, _ = load_sources(target, spend_sources(stored, run), lo, hi)
         rows = combine_parts(target, parts)
-        table.replace_range(rows, lo.date(), hi.date(), f"{run}/new")
+        # The rows are computed from the landed feed and the stored sources, never from the target,
+        # so they can be written without a staging copy.
+        table.replace_range(rows, lo.date(), hi.date(), None)
 
     return restate
