@@ -174,8 +174,8 @@ FROM spend_feed GROUP BY ALL ORDER BY data_date DESC LIMIT 30
 """
 
 
-def _clean_metrics_sql() -> str:
-    """DuckDB text of the per-provider metric cleaning without failing, one CASE per figure."""
+def cleaned_feed_sql() -> str:
+    """DuckDB text of every feed row with its cleaned figures and a ``bad`` flag, by each provider's rule."""
     def pick(attr):
         whens = " ".join(f"WHEN {r.provider_id} THEN json_extract_string(metrics, '$.\"{getattr(r, attr)}\"')"
                          for r in FEED_RULES.values() if getattr(r, attr))
@@ -188,10 +188,17 @@ WITH t AS (SELECT *, NULLIF({pick("impressions")}, '') AS it, NULLIF({pick("clic
                   CASE provider_id {div} END AS dv FROM spend_feed),
 v AS (SELECT *, COALESCE(TRY_CAST(it AS DECIMAL(38,0)), CASE WHEN it IS NULL THEN 0 END) AS iv,
              COALESCE(TRY_CAST(ct AS DECIMAL(38,0)), CASE WHEN ct IS NULL THEN 0 END) AS cv,
-             COALESCE(TRY_CAST(st AS DECIMAL(38,6)), CASE WHEN st IS NULL THEN 0 END) AS sv FROM t),
-w AS (SELECT *, iv IS NULL OR cv IS NULL OR sv IS NULL AS bad,
-             CASE WHEN provider_id IN ({rnd}) THEN CAST(ROUND(CAST(sv / dv AS DECIMAL(38,6)), 0) AS DECIMAL(38,6))
-                  ELSE CAST(sv / dv AS DECIMAL(38,6)) END AS spend FROM v)
+             COALESCE(TRY_CAST(st AS DECIMAL(38,6)), CASE WHEN st IS NULL THEN 0 END) AS sv FROM t)
+SELECT *, iv IS NULL OR cv IS NULL OR sv IS NULL AS bad,
+       CASE WHEN provider_id IN ({rnd}) THEN CAST(ROUND(CAST(sv / dv AS DECIMAL(38,6)), 0) AS DECIMAL(38,6))
+            ELSE CAST(sv / dv AS DECIMAL(38,6)) END AS spend
+FROM v
+"""
+
+
+def _clean_metrics_sql() -> str:
+    return f"""
+WITH w AS ({cleaned_feed_sql()})
 SELECT provider_id, CAST(data_ts AS DATE) AS data_date, COUNT(*) AS rows, SUM(CASE WHEN bad THEN 1 ELSE 0 END) AS bad_rows,
        CAST(COALESCE(SUM(CASE WHEN NOT bad THEN iv END), 0) AS BIGINT) AS impressions,
        CAST(COALESCE(SUM(CASE WHEN NOT bad THEN cv END), 0) AS BIGINT) AS clicks,

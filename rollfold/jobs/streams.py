@@ -104,7 +104,7 @@ def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run_to_end(q)
     schema = T.StructType(list(stream.schema) + [T.StructField("reason", T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(f"{root}/quarantine")
+        return spark.read.parquet(f"{root}/quarantine").select(*schema.fieldNames())
     except Exception:
         return spark.createDataFrame([], schema)
 
@@ -138,3 +138,21 @@ def _restate_sql() -> str:
 
 # DuckDB text of the spend target once every feed row has streamed in: the refresh over all rows.
 STREAM_SPEND_RESTATE_SQL = _restate_sql()
+
+
+
+def _quarantine_sql() -> str:
+    from rollfold.jobs.quality import cleaned_feed_sql
+    return f"""
+WITH w AS ({cleaned_feed_sql()}),
+a AS (SELECT *, CASE WHEN provider_id = 41 THEN COALESCE(json_extract_string(grain, '$.site'), 'Portal Unattributed')
+                     ELSE account_id END AS feed_account FROM w),
+r AS (SELECT *, CASE WHEN feed_account IS NULL OR NOT EXISTS (SELECT 1 FROM ad_accounts x WHERE x.account_id = a.feed_account
+                     AND x.provider_id = a.provider_id) THEN 'no_account' WHEN bad THEN 'bad_metric' END AS reason FROM a)
+SELECT data_ts, provider_id, account_id, grain, metrics, currency, attributes, loaded_at, reason FROM r
+WHERE reason IS NOT NULL
+"""
+
+
+# DuckDB text of every quarantined feed row with its reason.
+STREAM_FEED_QUARANTINE_SQL = _quarantine_sql()

@@ -81,8 +81,18 @@ def by_shape(rule, v, country):
     return None
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    import os
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def pairs(sf):
+def pairs(folder):
+    sf = folder
     rules = duck(sf, "SELECT rule_id, product_line_id, network_name_id, rule FROM share_rules WHERE rule IS NOT NULL")
     rev = duck(sf, "SELECT CAST(data_ts AS DATE), product_line_id, network_name_id, country_code, device_type, "
                    "gross_revenue FROM revenue_daily")
@@ -120,7 +130,8 @@ def close(a, b):
     (shares.share_keyed_by_country, lambda r, g, c, d: keyed(r, c)),
     (shares.share_by_device, lambda r, g, c, d: device(r, d)),
 ])
-def test_per_rule_shares(spark, sf, pairs, job, fn):
+def test_per_rule_shares(spark, folder, pairs, job, fn):
+    sf = folder
     want = per_rule(pairs, fn)
     got = {r[0]: (r[1], r[2], r[3]) for r in job(spark, sf).collect()}
     assert set(got) == set(want)
@@ -129,7 +140,8 @@ def test_per_rule_shares(spark, sf, pairs, job, fn):
         assert close(got[k][2], want[k][2]), (k, got[k], want[k])
 
 
-def test_partner_share_daily(spark, sf, pairs):
+def test_partner_share_daily(spark, folder, pairs):
+    sf = folder
     acc = defaultdict(lambda: [0.0, None, set()])
     for rid, rule, d, pl, net, country, dev, g in pairs:
         a = acc[(d, pl, net)]
@@ -167,7 +179,8 @@ def shape_of(text):
     return "other", True
 
 
-def test_share_rule_audit(spark, sf):
+def test_share_rule_audit(spark, folder):
+    sf = folder
     want = {rid: shape_of(text) for rid, text in duck(sf, "SELECT rule_id, rule FROM share_rules")}
     got = {r[0]: (r[1], r[2]) for r in shares.share_rule_audit(spark, sf).collect()}
     assert got == want
