@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference over the same Parquet tables."""
+"""Comparison of a Spark result with the same query written for DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

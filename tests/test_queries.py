@@ -1,4 +1,4 @@
-"""Queries compared with their DuckDB reference SQL on the sf0.01 tables."""
+"""Queries compared with their DuckDB versions on the sf0.01 tables."""
 
 import pytest
 
