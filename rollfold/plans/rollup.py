@@ -199,6 +199,10 @@ def combine_parts(target: TargetSpec, parts: Sequence[SourcePart], staged: DataF
     ``max_by`` aggregation; otherwise upserts are folded in order.
     """
     cols = target.schema.fieldNames()
+    if len(parts) == 1 and parts[0].members is None:
+        # One source: its aggregate already holds one row per key.
+        rows = staged.drop("_source", "_priority") if staged is not None else parts[0].rows
+        return rows.select(*cols)
     same_grain = len({tuple(p.keys) for p in parts}) == 1
     if same_grain and not loose_text:
         frames = staged if staged is not None else union_parts(parts)

@@ -60,3 +60,23 @@ def test_odd_tables_run(spark, data_dir):
     for job in (quality.redelivered_records, tasks.task_hierarchy, shares.share_rule_audit,
                 mutations.fill_account_networks, auctions.daily_distinct_advertisers):
         job(spark, odd).collect()
+
+
+def test_load_audit_counts(spark, sf):
+    from rollfold.jobs.spend_feeds import NORMALIZE_AUCTION_FEED_SQL, NORMALIZE_MANUAL_SPEND_SQL, feed_sql
+    from rollfold.plans.spend import ENABLED_FEEDS
+    from tests.support import duck
+    import datetime as dt
+    sqls = {"manual": NORMALIZE_MANUAL_SPEND_SQL, "auction": NORMALIZE_AUCTION_FEED_SQL}
+    sqls.update({f"feed_{p}": feed_sql(p) for p in ENABLED_FEEDS})
+    starts = [dt.date(2023, 10, 1), dt.date(2023, 12, 31), dt.date(2024, 3, 31)]
+    want = {}
+    for name, sql in sqls.items():
+        for i, start in enumerate(starts):
+            end = start + dt.timedelta(days=91)
+            n = duck(sf, f"SELECT COUNT(*) FROM ({sql}) WHERE data_date >= DATE '{start}' AND data_date < DATE '{end}'")
+            want[(name, start)] = n[0][0]
+    got = {(r[1], r[2]): (r[0], r[3], r[4]) for r in spend_loads.load_audit_log(spark, sf).collect()}
+    assert set(got) == set(want)
+    for k, n in want.items():
+        assert got[k] == ("spend_daily", "PASS", n), k
