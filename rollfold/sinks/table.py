@@ -83,6 +83,18 @@ class DateTable:
         self._clear(sorted(old_days - new_days))
         return staged
 
+    def replace_days(self, rows: DataFrame, days: set[dt.date], staging: str | None) -> None:
+        """Replace exactly the given day partitions with ``rows`` (which must lie in them).
+
+        Days without rows are emptied; other partitions are not touched.
+        """
+        p = F.col(self.partition)
+        shaped = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).where(p.isin(*sorted(days)))
+        staged = stage(shaped, staging) if staging else shaped
+        new_days = {r[0] for r in staged.select(p).distinct().collect()}
+        self._write_partitions(staged)
+        self._clear(sorted(set(days) - new_days))
+
     def upsert_days(self, changed: DataFrame, keys: list[str], staging: str) -> None:
         """Replace rows by key within the days ``changed`` touches; other rows of those days stay.
 

@@ -1,9 +1,9 @@
 """Keeping the daily spend target exact as feed rows stream in.
 
 Each micro-batch is first stored in a landing table (per batch id, with
-overwrite, so a replay replaces it).  The batch's days are then recomputed
-from everything stored so far by the refresh rules and replace those days of
-the target.  Late rows therefore restate their day, and distinct counts or
+overwrite, so a replay replaces it).  The days the batch touches (a set
+bounded by the calendar) are then recomputed from everything stored so far
+by the refresh rules and replace exactly those days of the target.  Late rows therefore restate their day, and distinct counts or
 means would stay exact because whole days are recomputed, never added to.
 """
 
@@ -27,17 +27,17 @@ def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: s
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        days = batch.agg(F.min(F.to_date("data_ts")), F.max(F.to_date("data_ts"))).first()
-        if days[0] is None:
+        days = {r[0] for r in batch.select(F.to_date("data_ts")).distinct().collect()}
+        if not days:
             return
-        lo = dt.datetime.combine(days[0], dt.time())
-        hi = dt.datetime.combine(days[1], dt.time()) + dt.timedelta(days=1)
+        lo = dt.datetime.combine(min(days), dt.time())
+        hi = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
         stored = replace(inputs, feed=spark.read.schema(inputs.feed.schema).parquet(landing))
         run = f"{work}/batch={batch_id}"
         parts, _ = load_sources(target, spend_sources(stored, run), lo, hi)
         rows = combine_parts(target, parts)
         # The rows are computed from the landed feed and the stored sources, never from the target,
-        # so they can be written without a staging copy.
-        table.replace_range(rows, lo.date(), hi.date(), None)
+        # so they can be written without a staging copy; only the touched days are replaced.
+        table.replace_days(rows, days, None)
 
     return restate

@@ -58,3 +58,26 @@ def test_five_minute_windows_floor(spark):
     got = [tuple(r) for r in out.collect()]
     assert got == [(dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 1, 0, 5), 1, 1, 1.0),
                    (dt.datetime(2024, 1, 1, 0, 5), dt.datetime(2024, 1, 1, 0, 10), 1, 0, 2.0)]
+
+
+def test_restating_stream_equals_batch_refresh(spark, data_dir):
+    from rollfold.jobs.spend_loads import run_refresh
+    from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
+    from rollfold.sinks.table import DateTable
+    from rollfold.streaming.restate import restate_batches
+
+    small = os.path.join(data_dir, "sf0.001")
+    inputs = SpendInputs.from_folder(spark, small)
+    src = tempfile.mkdtemp(prefix="rollfold-feed-src-")
+    cut = F.lit(dt.datetime(2024, 1, 15)).cast("timestamp_ntz")
+    # two arrivals: everything loaded before mid-January, then the rest, late rows for older days included
+    inputs.feed.where(F.col("loaded_at") < cut).coalesce(1).write.parquet(f"{src}/part1")
+    inputs.feed.where(F.col("loaded_at") >= cut).coalesce(1).write.parquet(f"{src}/part2")
+    root = new_run_dir(spark, "test_restate_stream")
+    table = DateTable(spark, f"{root}/spend_daily", SPEND_SCHEMA)
+    stream = spark.readStream.schema(inputs.feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    q = (stream.writeStream.foreachBatch(restate_batches(inputs, f"{root}/landing", table, f"{root}/work"))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    batch, _ = run_refresh(spark, inputs, new_run_dir(spark, "test_restate_batch"))
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted(tuple(r) for r in batch.table.read().collect())
