@@ -113,10 +113,10 @@ def feed_account(provider: Column | None = None, grain_providers: Sequence[int]
     return F.when(provider.isin(*ids), site).otherwise(F.col("account_id")) if ids else F.col("account_id")
 
 
-def _metric_struct(rules: Sequence[FeedRule]) -> str:
-    keys = sorted({k for r in rules for k in (r.impressions, r.clicks, r.spend) if k}
+def metric_keys(rules: Sequence[FeedRule]) -> list[str]:
+    """The JSON keys of ``metrics`` that the given rules read."""
+    return sorted({k for r in rules for k in (r.impressions, r.clicks, r.spend) if k}
                   | ({"currency"} if any(r.currency_from == "metrics" for r in rules) else set()))
-    return "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"
 
 
 def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = True) -> DataFrame:
@@ -127,17 +127,21 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
     not ``strict``).  With ``strict`` an unreadable value fails the job; else
     the row's figures are NULL and ``bad_key`` names the key.
 
-    Each provider's raw text is picked with a small ``CASE``; the cleaning
-    itself is one expression per figure, shared by all providers.
+    The needed JSON keys are read in one pass; each provider's raw text is
+    picked with a small ``CASE``; the cleaning itself is one expression per
+    figure, shared by all providers.
     """
     rules = list(rules)
     provider = F.col("provider_id")
-    m = F.from_json(F.col("metrics"), _metric_struct(rules))
-    df = feed.withColumn("_m", m)
+    keys = metric_keys(rules)
+    names = {k: f"_j{i}" for i, k in enumerate(keys)}
+    # json_tuple reads every needed key in one pass over the text; as a generator it also keeps later
+    # filters on the figures from being pushed below the parse.
+    df = feed.select("*", F.json_tuple(F.col("metrics"), *keys).alias(*names.values()))
     null_text = F.lit(None).cast("string")
 
     def pick(attr):
-        return _case(provider, rules, lambda r: F.col("_m")[getattr(r, attr)] if getattr(r, attr) else null_text)
+        return _case(provider, rules, lambda r: F.col(names[getattr(r, attr)]) if getattr(r, attr) else null_text)
 
     def currency_of(r):
         if r.currency_from == "column":
@@ -145,7 +149,7 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
         if r.currency_from == "attributes":
             return F.get_json_object(F.col("attributes"), "$.advertiser_currency")
         if r.currency_from == "metrics":
-            return F.col("_m")["currency"]
+            return F.col(names["currency"])
         return null_text
 
     divisors = sorted({r.spend_divisor for r in rules})
