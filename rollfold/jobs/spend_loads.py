@@ -106,7 +106,7 @@ def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     store, _ = run_refresh(spark, inputs.loaded_before(dt.datetime(2024, 2, 15)), f"{root}/first", tag="load")
     snaps.publish(store.table.read())
     store2 = spend_store(spark, f"{root}/second")
-    snaps.read().write.partitionBy("data_date").parquet(store2.table.path)
+    store2.table.append(snaps.read())
     store2.checkpoints.write(SPEND_TARGET, START_CHECKPOINT)
     refresh(spend_target(), spend_sources(inputs, f"{root}/second/load"), store2, REFRESH_NOW,
             f"{root}/second/load")
