@@ -65,8 +65,8 @@ def parse_rules(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
     Added columns: ``rule_kind``; ``flat_share`` (the rule when it is a
     number); ``tiers`` (array of ``lower, upper, share``; ``lower`` NULL when
     not numeric, ``upper`` NULL when open); ``country_shares`` (map of key to
-    share, NULL share for non-numbers), ``has_json_null_keys`` handled by
-    dropping JSON-null entries; ``others_mixed`` and ``others_share``;
+    share, NULL share for non-numbers, keys held with JSON null left out so
+    they fall back like missing keys); ``others_mixed`` and ``others_share``;
     ``device_hits`` (per element in order, a map of device to the first list
     item when numeric); ``rule_shape`` and ``rule_dead`` for audits.
     """
