@@ -123,7 +123,12 @@ class DateTable:
         self._exists = True
 
     def overwrite(self, rows: DataFrame, staging: str) -> None:
-        """Replace the whole table; partitions absent from ``rows`` disappear."""
+        """Replace the whole table; partitions absent from ``rows`` disappear.
+
+        Readers of the path can see the table while it is being rewritten;
+        publish through :class:`rollfold.sinks.snapshot.SnapshotTable` when
+        they must switch from the old rows to the new ones in one step.
+        """
         staged = stage(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]), staging)
         self._by_partition(staged).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
         self._exists = True
