@@ -270,9 +270,13 @@ def drop_all_zero_groups(pre: DataFrame, rules: Sequence[FeedRule]) -> DataFrame
     return pre.drop("nonzero")
 
 
-def map_feed_accounts(pre: DataFrame, accounts: DataFrame, networks: DataFrame, rates: DataFrame,
+def map_feed_accounts(pre: DataFrame, accounts: DataFrame, networks: DataFrame | None, rates: DataFrame,
                       rules: Sequence[FeedRule], with_provider: bool = True) -> DataFrame:
-    """Map pre-summed feed rows (``provider_id, data_date, account, row_currency`` plus figures) to accounts."""
+    """Map pre-summed feed rows (``provider_id, data_date, account, row_currency`` plus figures) to accounts.
+
+    ``networks`` (provider default networks) is read only for rules without a
+    fixed default network and may be None otherwise.
+    """
     rules = list(rules)
     a = accounts.select(F.col("account_id").alias("a_account"), F.col("provider_id").alias("a_provider"),
                         F.col("product_line_id").alias("a_pl"), F.col("bi_account_id").alias("a_bi"),
@@ -284,6 +288,8 @@ def map_feed_accounts(pre: DataFrame, accounts: DataFrame, networks: DataFrame,
     lookup = [r.provider_id for r in rules if r.default_network is None]
     default = _case(F.col("provider_id"), rules, lambda r: F.lit(r.default_network).cast("bigint"))
     if lookup:
+        if networks is None:
+            raise ValueError("provider networks are needed for rules without a default network")
         pn = networks.where(F.col("provider_id").isin(*lookup)).select(
             F.col("provider_id").alias("pn_provider"), F.col("network_name_id").alias("pn_net"))
         j = j.join(pn, j["provider_id"] == pn["pn_provider"], "left")
@@ -334,7 +340,7 @@ def normalize_auctions(auctions: DataFrame, accounts: DataFrame, rates: DataFram
            .withColumn("provider_id", F.lit(AUCTION_PROVIDER).cast("bigint"))
            .withColumn("row_currency", F.lit(None).cast("string")))
     rule = FeedRule(AUCTION_PROVIDER, None, None, None, AUCTION_NETWORK)
-    return map_feed_accounts(pre, accounts, rates=rates, networks=accounts.limit(0), rules=[rule],
+    return map_feed_accounts(pre, accounts, networks=None, rates=rates, rules=[rule],
                              with_provider=False)
 
 
