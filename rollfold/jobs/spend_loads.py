@@ -134,15 +134,11 @@ def detect_source_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_readiness(spark: SparkSession, inputs: SpendInputs, now: dt.datetime) -> DataFrame:
-    """Readiness of all spend sources (enabled and parked) at ``now``, one scan per table."""
-    feed_name = F.concat(F.lit("feed_"), F.col("provider_id").cast("string"))
-    feed_ids = sorted(ENABLED_FEEDS + PARKED_FEEDS)
-    observed = [
-        rd.latest_day(inputs.feed.where(F.col("provider_id").isin(*feed_ids)), feed_name, now, arrival="loaded_at"),
-        rd.latest_day(inputs.manual, F.lit(MANUAL_SOURCE), now),
-        rd.latest_day(inputs.auctions, F.lit(AUCTION_SOURCE), now),
-    ]
-    return rd.detect_readiness(spark, observed, ALL_SOURCES, now)
+    """Readiness of all spend sources (enabled and parked) at ``now``, from each source's own rule."""
+    parked = tuple(n for n in ALL_SOURCES if n not in DEFAULT_ORDER)
+    sources = spend_sources(inputs, new_run_dir(spark, "readiness"), parked=parked)
+    by_name = {s.name: s for s in sources}
+    return rd.detect_for_sources(spark, [by_name[n] for n in ALL_SOURCES], now)
 
 
 def _spend_refresh_sql(feed: str = "spend_feed") -> str:

@@ -77,3 +77,22 @@ def freshness_report(readiness: DataFrame, enabled: Sequence[str], checkpoint: d
     return readiness.select(F.lit(target).alias("target_name"), "source_name", en.alias("enabled"),
                             F.lit(checkpoint).cast("timestamp_ntz").alias("checkpoint"), "ready_time", "check_time",
                             F.lit(earliest).cast("timestamp_ntz").alias("earliest_ready"))
+
+
+def detect_for_sources(spark: SparkSession, sources: Sequence, now: dt.datetime) -> DataFrame:
+    """Readiness of every listed source from its own rule: ``source_name, ready_time, check_time``.
+
+    Members of a source group are observed together in one pass; sources
+    without a rule, or with nothing seen, get the default ready time.
+    """
+    observed, groups = [], {}
+    for s in sources:
+        if s.group is not None and s.group.ready(now, [s.name]) is not None:
+            groups.setdefault(id(s.group), (s.group, []))[1].append(s.name)
+        elif s.ready is not None:
+            observed.append(s.ready(now).select(F.lit(s.name).alias("source_name"), "latest_day"))
+    for group, names in groups.values():
+        observed.append(group.ready(now, names))
+    if not observed:
+        observed = [spark.createDataFrame([], "source_name string, latest_day date")]
+    return detect_readiness(spark, observed, [s.name for s in sources], now)

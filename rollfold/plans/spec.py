@@ -74,7 +74,9 @@ class SourceSpec:
     whose data lag or lead the chunk.  Sources with the same ``group`` come
     from one shared frame: ``group.load(lo, hi, names)`` returns the rows of
     the named members with a ``_source`` column, so the rollup reads that
-    frame once for all of them.
+    frame once for all of them.  ``ready(now)`` returns one row with
+    ``latest_day``, the latest day of data that had arrived by ``now``; the
+    source's ready time is the day before it (see ``plans.readiness``).
     """
 
     name: str
@@ -87,6 +89,7 @@ class SourceSpec:
     unique: bool = False
     window_end: str | None = None
     group: "SourceGroup | None" = field(default=None, compare=False)
+    ready: Callable[[dt.datetime], DataFrame] | None = field(default=None, compare=False)
 
 
 class SourceGroup:
@@ -95,6 +98,10 @@ class SourceGroup:
     def load(self, lo: dt.datetime, hi: dt.datetime, names: Sequence[str]) -> DataFrame:
         raise NotImplementedError
 
+    def ready(self, now: dt.datetime, names: Sequence[str]) -> DataFrame | None:
+        """``source_name, latest_day`` of the named members in one pass, or None when the group has no rule."""
+        return None
+
 
 def validate_source_frame(df: DataFrame, target: TargetSpec, kept: Sequence[str]) -> None:
     """Fail before any job runs when a source lacks a column it must supply."""

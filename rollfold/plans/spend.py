@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from rollfold.functions.mask import mask_from_names
 from rollfold.operators.aggregate import Measure
+from rollfold.plans.readiness import latest_day
 from rollfold.plans.rollup import TargetStore
 from rollfold.plans.spec import SourceGroup, SourceSpec, TargetSpec
 from rollfold.session import read_table, stage
@@ -154,6 +155,13 @@ class FeedGroup(SourceGroup):
         return rows.withColumn("_source", F.concat(F.lit("feed_"), F.col("provider_id").cast("string"))) \
             .drop("provider_id")
 
+    def ready(self, now: dt.datetime, names: Sequence[str]) -> DataFrame:
+        """Latest day per provider among feed rows loaded by ``now``, in one pass over the feed."""
+        ids = [int(n.split("_")[1]) for n in names]
+        feed = self.feed_stage.inputs.feed.where(F.col("provider_id").isin(*ids))
+        name = F.concat(F.lit("feed_"), F.col("provider_id").cast("string"))
+        return latest_day(feed, name, now, arrival="loaded_at")
+
 
 def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFAULT_ORDER,
                   parked: Sequence[str] = tuple(f"feed_{p}" for p in PARKED_FEEDS),
@@ -174,10 +182,12 @@ def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFA
         enabled = n in order
         if n == MANUAL_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_manual(
-                inputs.manual, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True))
+                inputs.manual, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True,
+                ready=lambda now: latest_day(inputs.manual, F.lit(MANUAL_SOURCE), now).drop("source_name")))
         elif n == AUCTION_SOURCE:
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_auctions(
-                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True))
+                inputs.auctions, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True,
+                ready=lambda now: latest_day(inputs.auctions, F.lit(AUCTION_SOURCE), now).drop("source_name")))
         else:
             p = int(n.split("_")[1])
             out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), mask=mask, enabled=enabled,
