@@ -56,7 +56,7 @@ def hourly_refresh_chain(spark: SparkSession, folder: str) -> DataFrame:
     for target, table, name in ((finance.revenue_target(), "revenue_daily", "revenue"),
                                 (finance.commission_target(), "commissions", "commission")):
         st = finance.refresh_daily(spark, f"{root}/{target.name}", target,
-                                   finance._daily_source(name, read_table(spark, folder, table)), now)
+                                   finance._daily_source(name, read_table(spark, folder, table)), now, detect=True)
         snap = SnapshotTable(spark, f"{root}/published/{target.name}", columns=target.schema.fieldNames())
         snap.publish(st.table.read())
         out.append((target.name, snap.read().count(), st.checkpoints.get(target.name)))
