@@ -11,18 +11,28 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EPOCH = dt.datetime(1970, 1, 1)
 MILLENNIUM = dt.datetime(2000, 1, 1)
 
 
-def ntz(value: dt.datetime | dt.date | str) -> Column:
-    """A ``timestamp_ntz`` literal."""
+def ntz(value: dt.datetime | dt.date | str | None) -> Column:
+    """A ``timestamp_ntz`` literal, built from its text so no time zone takes part."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def literal_for(value, dtype: T.DataType) -> Column:
+    """A literal of the given column type; zone-less timestamps are built without a time zone."""
+    if isinstance(dtype, T.TimestampNTZType) and isinstance(value, (dt.datetime, dt.date, str)):
+        return ntz(value)
+    return F.lit(value).cast(dtype)
 
 
 def minutes_since(ts: Column, origin: dt.datetime = EPOCH) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollfold.functions.timegrid import ntz
 from rollfold.jobs import finance
 from rollfold.jobs.common import PERIOD_END, PERIOD_START, REFRESH_NOW
 from rollfold.jobs.spend_loads import run_refresh, spend_readiness
@@ -18,8 +19,8 @@ def calendar_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar-month chunks of the period with the sell-side revenue rows and total in each."""
     plan = calendar_chunks(spark, PERIOD_START, PERIOD_END, "MONTH", 1, as_dates=True)
     rev = read_table(spark, folder, "revenue_daily").where(
-        (F.col("data_ts") >= F.lit(PERIOD_START).cast("timestamp_ntz"))
-        & (F.col("data_ts") < F.lit(PERIOD_END).cast("timestamp_ntz")))
+        (F.col("data_ts") >= ntz(PERIOD_START))
+        & (F.col("data_ts") < ntz(PERIOD_END)))
     sums = rev.groupBy(chunk_index(F.col("data_ts"), PERIOD_START, "MONTH", 1).alias("chunk_index")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("gross_revenue").cast("decimal(38,6)")).cast("double")
         .alias("gross_revenue"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollfold.functions.timegrid import ntz
 from rollfold.jobs.common import REFRESH_NOW, START_CHECKPOINT
 from rollfold.jobs.spend_feeds import NORMALIZE_AUCTION_FEED_SQL, NORMALIZE_MANUAL_SPEND_SQL, feed_sql
 from rollfold.plans import readiness as rd
@@ -120,7 +121,7 @@ def merge_upsert_spend(spark: SparkSession, folder: str) -> DataFrame:
 
     i = SpendInputs.from_folder(spark, folder)
     rule = [feeds.FEED_RULES[12]]
-    cut = F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz")
+    cut = ntz(dt.datetime(2024, 2, 1))
     norm = lambda f: feeds.normalize_feeds(f, i.accounts, i.networks, i.rates, rule, dt.datetime(2023, 10, 1),
                                            dt.datetime(2024, 4, 1), with_provider=False)
     target = norm(i.feed.where(F.col("loaded_at") < cut))

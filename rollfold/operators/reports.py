@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollfold.functions.timegrid import literal_for
+
 
 def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     """The newest row per key: the row with the greatest ``order_cols`` (compared in order).
@@ -35,5 +37,6 @@ def last_completion(runs: DataFrame, name: str, lo, hi, time_col: str = "schedul
                     done_col: str = "completed_time", tiebreak: str = "run_id") -> DataFrame:
     """The run of one step scheduled in ``[lo, hi)`` with the latest completion; unfinished runs last."""
     t = runs.schema[time_col].dataType
-    sel = runs.where((F.col("name") == name) & (F.col(time_col) >= F.lit(lo).cast(t)) & (F.col(time_col) < F.lit(hi).cast(t)))
+    sel = runs.where((F.col("name") == name) & (F.col(time_col) >= literal_for(lo, t))
+                     & (F.col(time_col) < literal_for(hi, t)))
     return recent_rows(sel, [F.col(done_col).desc_nulls_last(), F.col(tiebreak).desc()], 1)

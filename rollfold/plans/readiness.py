@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollfold.functions.timegrid import default_ready_time
+from rollfold.functions.timegrid import default_ready_time, ntz
 
 READY_SCHEMA = T.StructType([T.StructField("source_name", T.StringType())])
 
@@ -38,10 +38,10 @@ def detect_readiness(spark: SparkSession, observed: Sequence[DataFrame], source_
     for o in observed[1:]:
         seen = seen.unionByName(o)
     seen = seen.groupBy("source_name").agg(F.max("latest_day").alias("latest_day"))
-    default = F.lit(default_ready_time(now)).cast("timestamp_ntz")
+    default = ntz(default_ready_time(now))
     return (names.join(seen, "source_name", "left")
             .select("source_name", F.coalesce(ready_from_days(F.col("latest_day")), default).alias("ready_time"),
-                    F.lit(now).cast("timestamp_ntz").alias("check_time")))
+                    ntz(now).alias("check_time")))
 
 
 def latest_day(df: DataFrame, name: F.Column, now: dt.datetime, arrival: str | None = None,
@@ -51,7 +51,7 @@ def latest_day(df: DataFrame, name: F.Column, now: dt.datetime, arrival: str | N
     With an arrival column, rows loaded at or before ``now`` count; without
     one, rows whose own time is before ``now``.
     """
-    n = F.lit(now).cast("timestamp_ntz")
+    n = ntz(now)
     cond = (F.col(arrival) <= n) if arrival else (F.col(time) < n)
     return df.where(cond).groupBy(name.alias("source_name")).agg(F.max(F.to_date(time)).alias("latest_day"))
 
@@ -62,7 +62,7 @@ def next_checkpoint(readiness: DataFrame, enabled: Sequence[str], old: dt.dateti
     The new checkpoint is the minimum over enabled sources of the ready time,
     an unknown ready time counting as the old checkpoint.
     """
-    o = F.lit(old).cast("timestamp_ntz")
+    o = ntz(old)
     r = readiness.where(F.col("source_name").isin(*enabled))
     return r.agg(F.min(F.coalesce(F.col("ready_time"), o)).alias("new_checkpoint")).select(
         F.lit(target).alias("target_name"), o.alias("old_checkpoint"),
@@ -75,8 +75,8 @@ def freshness_report(readiness: DataFrame, enabled: Sequence[str], checkpoint: d
     en = F.col("source_name").isin(*enabled)
     earliest = readiness.where(en & F.col("ready_time").isNotNull()).agg(F.min("ready_time")).first()[0]
     return readiness.select(F.lit(target).alias("target_name"), "source_name", en.alias("enabled"),
-                            F.lit(checkpoint).cast("timestamp_ntz").alias("checkpoint"), "ready_time", "check_time",
-                            F.lit(earliest).cast("timestamp_ntz").alias("earliest_ready"))
+                            ntz(checkpoint).alias("checkpoint"), "ready_time", "check_time",
+                            ntz(earliest).alias("earliest_ready"))
 
 
 def detect_for_sources(spark: SparkSession, sources: Sequence, now: dt.datetime) -> DataFrame:

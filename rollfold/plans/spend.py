@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfold.functions.mask import mask_from_names
+from rollfold.functions.timegrid import ntz
 from rollfold.operators.aggregate import Measure
 from rollfold.plans.readiness import latest_day
 from rollfold.plans.rollup import TargetStore
@@ -86,7 +87,7 @@ class SpendInputs:
 
     def loaded_before(self, when: dt.datetime) -> "SpendInputs":
         """The feed as it stood when only rows loaded before ``when`` had arrived."""
-        return replace(self, feed=self.feed.where(F.col("loaded_at") < F.lit(when).cast("timestamp_ntz")))
+        return replace(self, feed=self.feed.where(F.col("loaded_at") < ntz(when)))
 
 
 class FeedStage:

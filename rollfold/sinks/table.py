@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollfold.functions.timegrid import literal_for
 from rollfold.session import stage
 
 
@@ -137,6 +138,7 @@ class DateTable:
 def range_delete(df: DataFrame, column: str, lo, hi=None) -> DataFrame:
     """Rows outside ``[lo, hi)`` (or before ``lo`` when ``hi`` is None); rows with a NULL time survive."""
     c = F.col(column)
-    lo_c = F.lit(lo).cast(df.schema[column].dataType)
-    in_range = (c >= lo_c) if hi is None else (c >= lo_c) & (c < F.lit(hi).cast(df.schema[column].dataType))
+    t = df.schema[column].dataType
+    lo_c = literal_for(lo, t)
+    in_range = (c >= lo_c) if hi is None else (c >= lo_c) & (c < literal_for(hi, t))
     return df.where(~F.coalesce(in_range, F.lit(False)))

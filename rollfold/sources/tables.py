@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollfold.functions.timegrid import ntz
+
 
 def source_scan(spark: SparkSession, path_or_table: str) -> DataFrame:
     """A source read as it is stored: a catalog table name or a Parquet path."""
@@ -23,7 +25,7 @@ def transform_source(spark: SparkSession, sql: str, lo: dt.datetime, hi: dt.date
     minutes; ``views`` maps names used in the SQL to DataFrames.
     """
     minutes = int((hi - lo).total_seconds() // 60)
-    return spark.sql(sql, args={"lo": lo, "hi": hi, "minutes": minutes}, **dict(views or {}))
+    return spark.sql(sql, args={"lo": ntz(lo), "hi": ntz(hi), "minutes": minutes}, **dict(views or {}))
 
 
 def apply_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
