@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfold.functions.mask import resolve_grain, stamp_grain
-from rollfold.functions.timegrid import from_minutes, minutes_since, ntz
+from rollfold.functions.timegrid import from_minutes, minutes_since
 from rollfold.operators.aggregate import grain_aggregate
 from rollfold.operators.filters import conform, source_gate
 from rollfold.operators.mutate import fold_upsert, latest_by_priority
@@ -111,7 +111,7 @@ def custom_chunk_end(lo: dt.datetime, hi: dt.datetime, expression: str) -> dt.da
     """Evaluate a window-end expression of ``:lo`` and ``:minutes`` for one chunk."""
     spark = SparkSession.getActiveSession()
     minutes = int((hi - lo).total_seconds() // 60)
-    value = spark.sql(f"SELECT CAST({expression} AS TIMESTAMP_NTZ)", args={"lo": ntz(lo), "minutes": minutes}).first()[0]
+    value = spark.sql(f"SELECT CAST({expression} AS TIMESTAMP_NTZ)", args={"lo": lo.isoformat(sep=" "), "minutes": minutes}).first()[0]
     if value is None or value <= lo:
         raise ValueError(f"window end {value} is not after the chunk start {lo}")
     return value

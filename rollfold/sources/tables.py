@@ -7,8 +7,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollfold.functions.timegrid import ntz
-
 
 def source_scan(spark: SparkSession, path_or_table: str) -> DataFrame:
     """A source read as it is stored: a catalog table name or a Parquet path."""
@@ -21,11 +19,14 @@ def transform_source(spark: SparkSession, sql: str, lo: dt.datetime, hi: dt.date
                      views: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """A source given as Spark SQL with the chunk bounds as named markers.
 
-    ``:lo`` is the chunk start, ``:hi`` its end and ``:minutes`` its size in
-    minutes; ``views`` maps names used in the SQL to DataFrames.
+    ``:lo`` is the chunk start, ``:hi`` its end (both as zone-less timestamp
+    text, which compares with ``timestamp_ntz`` columns without a time zone)
+    and ``:minutes`` its size in minutes; ``views`` maps names used in the SQL
+    to DataFrames.
     """
     minutes = int((hi - lo).total_seconds() // 60)
-    return spark.sql(sql, args={"lo": ntz(lo), "hi": ntz(hi), "minutes": minutes}, **dict(views or {}))
+    return spark.sql(sql, args={"lo": lo.isoformat(sep=" "), "hi": hi.isoformat(sep=" "), "minutes": minutes},
+                     **dict(views or {}))
 
 
 def apply_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
