@@ -168,3 +168,24 @@ def test_checkpoint_store_latest(spark):
     c.write("t", dt.datetime(2024, 1, 1))
     c.write("t", dt.datetime(2023, 12, 1))
     assert c.get("t") == dt.datetime(2023, 12, 1)
+
+
+def test_source_window_end_widens_its_read(spark):
+    from rollfold.operators.aggregate import Measure
+    from rollfold.plans.rollup import load_sources
+    from rollfold.plans.spec import SourceSpec, TargetSpec
+
+    schema = T.StructType([T.StructField("data_date", T.DateType()), T.StructField("n", T.LongType())])
+    target = TargetSpec("t", ("data_date",), 0, (Measure("n", "one", "COUNT(?)"),), schema)
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5),), (dt.datetime(2024, 1, 2, 5),),
+                                (dt.datetime(2024, 1, 3, 5),)], "ts timestamp_ntz")
+    load = lambda lo, hi: df.where((F.col("ts") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+                                   & (F.col("ts") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))) \
+        .select(F.to_date("ts").alias("data_date"), F.lit(1).alias("one"))
+    plain = SourceSpec("plain", load)
+    wide = SourceSpec("wide", load, window_end="timestampadd(MINUTE, :minutes * 2, :lo)")
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    parts, _ = load_sources(target, [plain], lo, hi)
+    assert parts[0].rows.count() == 1
+    parts, _ = load_sources(target, [wide], lo, hi)
+    assert parts[0].rows.count() == 2
