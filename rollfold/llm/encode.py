@@ -2,7 +2,7 @@
 
 A tokenizer splits a text into pre-tokens and encodes each by itself, so a text can be cut wherever no
 pre-token crosses, and each distinct piece needs encoding only once per worker process. The cuts used
-here are single spaces. Texts in which a space is not a safe cut go to the tokenizer whole.
+here are spaces and line feeds. Texts where those are not safe cuts go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ import functools
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterable, Sequence
 
-# A space between white space and more white space, or the end, belongs to a longer pre-token.
-_JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
+# In a longer run, or one that ends the text, several white-space characters are one pre-token.
+_JOINED_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+# No pre-token holds both a letter and one of these, so "word," is "word" and ",".
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_LETTERS = frozenset(string.ascii_letters)
 # Longer pieces are encoded afresh each time, so the memory of the table of known pieces is bounded.
 _LONGEST_KNOWN = 64
 MAX_KNOWN = 700_000
@@ -37,8 +41,9 @@ def _spaces(config: dict) -> str | None:
 class PieceTable:
     """Values derived from the token ids of pieces, such as their bytes or their number.
 
-    ``value`` turns the ids of a piece into what is kept; ``known`` may start with proven values. A key is a
-    piece that follows a space, or a space and then a text to encode as it stands.
+    ``value`` turns the ids of a piece into what is kept, such that values add up; ``known`` may start with
+    proven values. A key is a piece that follows a space, a piece that starts with its line feed, or a space and
+    then a text to encode as it stands.
     """
 
     def __init__(self, path: str, value: Callable[[list[int]], object], known: dict[str, object] | None = None):
@@ -57,25 +62,34 @@ class PieceTable:
     def keys(self, text: str) -> list[str]:
         if self.lead is None or any(a in text for a in self.added) or (self.lead and _JOINED_SPACE.search(text)):
             return [" " + text]
-        parts = text.split(" ")
+        parts = text.replace("\n", " \n" if self.lead else " ").split(" ")
         parts[0] = " " + parts[0]
         return parts
 
+    def text(self, key: str) -> str:
+        return key[1:] if key[:1] == " " else key if key[:1] == "\n" else self.lead + key
+
     def look_up(self, texts: Iterable[str]) -> list[list]:
         """For each text, the values of its pieces in order."""
         parts = [self.keys(t) for t in texts]
         if len(self.known) > MAX_KNOWN:
             self.known = dict(self.proven)
-        new = list(set().union(*parts).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([k[1:] if k[:1] == " " else self.lead + k for k in new],
-                                                 add_special_tokens=False)
-        self.known.update((k, self.value(e.ids)) for k, e in zip(new, found, strict=True))
+        new = set().union(*parts).difference(self.known)
+        marked = {k: (w, " " + k[len(w):]) for k in new
+                  if k[:1] != " " and (w := k.rstrip(_MARKS)) != k and w[-1:] in _LETTERS}
+        self._encode(new.difference(marked).union(*marked.values()).difference(self.known))
+        self.known.update((k, self.known[w] + self.known[m]) for k, (w, m) in marked.items())
         out = [list(map(self.known.__getitem__, p)) for p in parts]
-        for k in new:
+        for k in new.union(*marked.values()):
             if len(k) > _LONGEST_KNOWN:
-                del self.known[k]
+                self.known.pop(k, None)
         return out
 
+    def _encode(self, keys: Iterable[str]) -> None:
+        new = list(keys)
+        found = self.tokenizer.encode_batch_fast(list(map(self.text, new)), add_special_tokens=False)
+        self.known.update((k, self.value(e.ids)) for k, e in zip(new, found, strict=True))
+
 
 def id_type(path: str) -> str:
     """The smallest little-endian integer type that holds every id of the tokenizer."""
