@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollfold.llm.packing import pack_documents
+from rollfold.llm.personal_data import find_personal_data
+from rollfold.llm.perspectives import render_perspectives
+from rollfold.llm.secrets import find_secrets
 from rollfold.llm.token_counts import count_tokens
 from rollfold.llm.token_records import build_index, with_starts, write_records
 from rollfold.session import new_run_dir, read_table
@@ -37,3 +39,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the tokens of every document, and mark those over 1,024."""
     return count_tokens(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find email and network addresses, card and phone numbers in every document."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every conversation from the side of each participant."""
+    return render_perspectives(read_table(spark, folder, "conversations"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials, keys and signed tokens in every document."""
+    return find_secrets(read_table(spark, folder, "documents"))
