@@ -9,10 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollfold.llm.decontaminate import find_benchmark
 from rollfold.llm.packing import pack_documents
 from rollfold.llm.personal_data import find_personal_data
 from rollfold.llm.perspectives import render_perspectives
+from rollfold.llm.quality import fit_neighbours, score_quality
 from rollfold.llm.secrets import find_secrets
 from rollfold.llm.token_counts import count_tokens
 from rollfold.llm.token_records import build_index, with_starts, write_records
@@ -54,3 +57,19 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials, keys and signed tokens in every document."""
     return find_secrets(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that hold passages of benchmark items, one row per document and item."""
+    found = find_benchmark(read_table(spark, folder, "documents").select("doc_id", "text"),
+                           read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("items").alias("item_id"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document, learning from two thirds of the labels; the others are held out to judge it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_neighbours(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                                             (F.col("score") >= 0.5).cast("int").alias("predicted"))
