@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.llm.decontaminate import find_benchmark
+from rollfold.llm.near_text import classes
+from rollfold.llm.near_vectors import link_vectors
 from rollfold.llm.packing import pack_documents
 from rollfold.llm.personal_data import find_personal_data
 from rollfold.llm.perspectives import render_perspectives
@@ -73,3 +75,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_neighbours(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document into its class of near-duplicates."""
+    return classes(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more, and group them by their links."""
+    return link_vectors(read_table(spark, folder, "embeddings"))
