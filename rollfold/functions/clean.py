@@ -8,10 +8,12 @@ Values are carried as decimals so sums do not depend on partition order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,6)"
+MONEY = "decimal(28,12)"
 COUNT = "decimal(38,0)"
 
 
@@ -20,22 +22,22 @@ def money_text(c: Column) -> Column:
     return F.nullif(F.replace(F.btrim(c, F.lit("$")), F.lit(","), F.lit("")), F.lit(""))
 
 
-def count_text(c: Column) -> Column:
-    """Count text with blank read as NULL."""
-    return F.nullif(c, F.lit(""))
-
-
 def clean_count(c: Column, strict: bool = True) -> Column:
-    """A count: blank or missing gives 0, otherwise an integer.
+    """A count: outer ``$`` and commas removed, blank or missing gives 0, otherwise an integer.
 
     Text is cast through ``decimal(38,0)`` (so ``"2.5"`` rounds to 3).  With
     ``strict`` a value that is not a number fails the job; otherwise it is NULL.
     """
-    t = count_text(c)
+    t = money_text(c)
     v = t.cast(COUNT) if strict else t.try_cast(COUNT)
     return F.when(t.isNull(), F.lit(0).cast(COUNT)).otherwise(v)
 
 
+def share_of(divisor: int) -> Column:
+    """One part of ``divisor`` (up to a million) as a decimal; multiplying by it keeps more places than dividing."""
+    return F.lit(Decimal(1) / divisor).cast("decimal(7,6)")
+
+
 def clean_money(c: Column, divisor: int = 1, strict: bool = True) -> Column:
     """Money: outer ``$`` and commas removed, blank or missing gives 0.
 
@@ -46,13 +48,13 @@ def clean_money(c: Column, divisor: int = 1, strict: bool = True) -> Column:
     v = t.cast(MONEY) if strict else t.try_cast(MONEY)
     v = F.when(t.isNull(), F.lit(0).cast(MONEY)).otherwise(v)
     if divisor != 1:
-        v = (v / F.lit(divisor).cast(COUNT)).cast(MONEY)
+        v = (v * share_of(divisor)).cast(MONEY)
     return v
 
 
 def unreadable_count(c: Column) -> Column:
     """True when a count value is present but is not a number."""
-    t = count_text(c)
+    t = money_text(c)
     return t.isNotNull() & t.try_cast(COUNT).isNull()
 
 

@@ -22,7 +22,7 @@ def calendar_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("data_ts") >= ntz(PERIOD_START))
         & (F.col("data_ts") < ntz(PERIOD_END)))
     sums = rev.groupBy(chunk_index(F.col("data_ts"), PERIOD_START, "MONTH", 1).alias("chunk_index")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("gross_revenue").cast("decimal(38,6)")).cast("double")
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("gross_revenue").cast("decimal(28,12)")).cast("double")
         .alias("gross_revenue"))
     return plan.join(sums, "chunk_index", "left").select(
         "chunk_start", "chunk_end", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "gross_revenue")

@@ -129,10 +129,9 @@ CONFORM_SCHEMA = T.StructType(list(APPEND_SCHEMA) + [T.StructField("contract_id"
 
 def conform_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Hand-entered spend cast to the target schema; rows lacking required values go to quarantine with a reason."""
-    manual = read_table(spark, folder, "manual_spend").select(
-        F.to_date("data_ts").alias("data_date"), "account_id", "network_name_id", "impressions", "clicks",
-        F.col("native_spend").alias("spend"))
-    valid, rejected = quarantine_split(manual, ["data_date", "account_id", "network_name_id"])
+    valid, rejected = quarantine_split(read_table(spark, folder, "manual_spend"), ["data_ts", "account_id", "network_name_id"])
+    valid = valid.select(F.to_date("data_ts").alias("data_date"), "account_id", "network_name_id", "impressions", "clicks",
+                         F.col("native_spend").alias("spend"))
     rejected.write.parquet(f"{new_run_dir(spark, 'conform_and_quarantine')}/quarantine")
     return conform(valid, CONFORM_SCHEMA, required=("data_date", "account_id", "network_name_id"))
 

@@ -23,12 +23,14 @@ ALL_SOURCES = (MANUAL_SOURCE, *[f"feed_{p}" for p in sorted(ENABLED_FEEDS + PARK
 
 def run_refresh(spark: SparkSession, inputs: SpendInputs, root: str, now: dt.datetime = REFRESH_NOW,
                 checkpoint: dt.datetime = START_CHECKPOINT, order=DEFAULT_ORDER, on_error: str = "raise",
-                tag: str = "refresh"):
+                tag: str = "refresh", detect: bool = False):
     """Refresh the spend target stored below ``root`` from ``checkpoint`` (when none is stored yet) to ``now``."""
     store = spend_store(spark, root)
     if store.checkpoints.get(SPEND_TARGET) is None:
         store.checkpoints.write(SPEND_TARGET, checkpoint)
     sources = spend_sources(inputs, f"{root}/{tag}", order, strict=on_error == "raise")
+    if detect:
+        store_readiness(store, sources, now)
     events = refresh(spend_target(), sources, store, now, f"{root}/{tag}", on_error=on_error)
     return store, events
 
@@ -36,7 +38,7 @@ def run_refresh(spark: SparkSession, inputs: SpendInputs, root: str, now: dt.dat
 def spend_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the daily spend target up from its checkpoint; each key from the highest-priority source."""
     root = new_run_dir(spark, "spend_daily_refresh")
-    store, _ = run_refresh(spark, SpendInputs.from_folder(spark, folder), root)
+    store, _ = run_refresh(spark, SpendInputs.from_folder(spark, folder), root, detect=True)
     return store.table.read()
 
 
@@ -131,7 +133,16 @@ def merge_upsert_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_source_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Ready and check times of every spend source at 2024-02-15: the day before the latest day seen."""
-    return spend_readiness(spark, SpendInputs.from_folder(spark, folder), dt.datetime(2024, 2, 15))
+    store = spend_store(spark, new_run_dir(spark, "detect_source_readiness"))
+    found = spend_readiness(spark, SpendInputs.from_folder(spark, folder), dt.datetime(2024, 2, 15))
+    store.readiness.write(found.withColumn("target_name", F.lit(SPEND_TARGET)))
+    return store.readiness.read(SPEND_TARGET).select("source_name", "ready_time", "check_time")
+
+
+def store_readiness(store, sources, now: dt.datetime) -> None:
+    """Detect how far each source is complete and keep it in the target's state; the next checkpoint follows from it."""
+    found = rd.detect_for_sources(store.table.spark, sources, now)
+    store.readiness.write(found.withColumn("target_name", F.lit(SPEND_TARGET)))
 
 
 def spend_readiness(spark: SparkSession, inputs: SpendInputs, now: dt.datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rollfold.functions.timegrid import bucket_floor
 from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
-from rollfold.session import new_run_dir, read_table
+from rollfold.session import read_if_written, new_run_dir, read_table
 from rollfold.sinks.table import DateTable
 from rollfold.sources.feeds import MICRO
 from rollfold.streaming.quarantine import quarantine_batches
@@ -103,10 +103,8 @@ def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
     schema = T.StructType(list(stream.schema) + [T.StructField("reason", T.StringType())])
-    try:
-        return spark.read.parquet(f"{root}/quarantine").select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, f"{root}/quarantine", schema)
+    return spark.createDataFrame([], schema) if found is None else found.select(*schema.fieldNames())
 
 
 def stream_spend_restate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Walking a forest of named steps linked by predecessor.
 
-The walk is a loop of joins, one level per round: each round joins the
-current frontier to its children, so the work grows with the tree, not with
-the number of pairs.  A name reached twice (a cycle) stops there, and steps
-whose chain never reaches a root are never reached.
+Every step first knows its parent. Each round joins a step to the ancestor it
+knows, which doubles the distance covered, so the number of rounds grows with
+the logarithm of the deepest chain. The walk ends when a round reaches no
+further root. Steps on a cycle, or below a missing step, are never reached.
 """
 
 from __future__ import annotations
@@ -15,25 +15,21 @@ PATH_SEP = " / "
 INDENT = "- "
 
 
-def flatten_hierarchy(nodes: DataFrame, name: str = "name", parent: str = "predecessor",
-                      max_levels: int = 10_000) -> DataFrame:
+def flatten_hierarchy(nodes: DataFrame, name: str = "name", parent: str = "predecessor") -> DataFrame:
     """Each reachable node with ``level`` (roots 1), ``path`` and indented ``label``."""
-    edges = nodes.select(F.col(name).alias("child"), F.col(parent).alias("parent")).where(F.col("parent").isNotNull())
-    frontier = nodes.where(F.col(parent).isNull()).select(
-        F.col(name).alias("name"), F.lit(1).cast("bigint").alias("level"),
-        F.concat(F.lit(PATH_SEP), F.col(name)).alias("path"))
-    found = frontier
-    level = 1
-    while level < max_levels:
-        nxt = (frontier.join(edges, frontier["name"] == edges["parent"], "inner")
-               .select(F.col("child").alias("name"), (F.col("level") + 1).alias("level"),
-                       F.concat(F.col("path"), F.lit(PATH_SEP), F.col("child")).alias("path"))
-               .join(found.select("name"), "name", "left_anti"))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
+    known = nodes.select(F.col(name).alias("name"), F.col(parent).alias("up"), F.lit(1).cast("bigint").alias("level"),
+                         F.concat(F.lit(PATH_SEP), F.col(name)).alias("path"))
+    reached = known.where("up is null").count()
+    while True:
+        above = known.select(F.col("name").alias("above"), F.col("up").alias("next"), F.col("level").alias("steps"),
+                             F.col("path").alias("start"))
+        known = known.where("up is null").unionByName(
+            known.join(above, F.col("up") == F.col("above")).select(
+                "name", F.col("next").alias("up"), (F.col("level") + F.col("steps")).alias("level"),
+                F.concat("start", "path").alias("path"))).checkpoint(eager=True)
+        now = known.where("up is null").count()
+        if now == reached:
             break
-        found = found.unionByName(nxt)
-        frontier = nxt
-        level += 1
-    return found.select("name", "level", "path",
-                        F.concat(F.repeat(F.lit(INDENT), (F.col("level") - 1).cast("int")), F.col("name")).alias("label"))
+        reached = now
+    return known.where("up is null").select(
+        "name", "level", "path", F.concat(F.repeat(F.lit(INDENT), (F.col("level") - 1).cast("int")), F.col("name")).alias("label"))

@@ -60,10 +60,11 @@ def next_checkpoint(readiness: DataFrame, enabled: Sequence[str], old: dt.dateti
     """One row ``target_name, old_checkpoint, new_checkpoint``.
 
     The new checkpoint is the minimum over enabled sources of the ready time,
-    an unknown ready time counting as the old checkpoint.
+    an unknown ready time, or a source never seen, counting as the old checkpoint.
     """
     o = ntz(old)
-    r = readiness.where(F.col("source_name").isin(*enabled))
+    names = readiness.sparkSession.createDataFrame([(n,) for n in enabled], READY_SCHEMA)
+    r = names.join(readiness, "source_name", "left")
     return r.agg(F.min(F.coalesce(F.col("ready_time"), o)).alias("new_checkpoint")).select(
         F.lit(target).alias("target_name"), o.alias("old_checkpoint"),
         F.coalesce(F.col("new_checkpoint"), o).alias("new_checkpoint"))

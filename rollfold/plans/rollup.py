@@ -148,7 +148,7 @@ def load_sources(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.datet
         except Exception as e:
             if on_error == "raise":
                 raise
-            events.append((s.name, "FAIL", str(e)[:500]))
+            events.append((s.name, "FAIL", str(e)))
             continue
         extra = []
         if target.mask_column:

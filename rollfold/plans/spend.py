@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,9 +96,9 @@ class FeedStage:
     With ``strict`` (the default) the mapped rows stay lazy: an unreadable
     value fails the job that first reads them, which happens before the
     target is touched, and the providers' sources share one scan because
-    Spark reuses the common exchange.  Otherwise the rows are staged once and
-    unreadable values are counted per provider by an observation on that job,
-    so each provider can be checked, and skipped, on its own.
+    Spark reuses the common exchange.  Otherwise the summed rows are
+    staged once with the number of unreadable rows in each group, so each
+    provider can be checked, and skipped, on its own.
     """
 
     def __init__(self, inputs: SpendInputs, providers: Sequence[int], run_dir: str, strict: bool = True):
@@ -116,21 +116,15 @@ class FeedStage:
             rows = feeds.clean_feed_rows(feeds.select_feed(self.inputs.feed, self.rules, lo, hi), self.rules,
                                          strict=self.strict)
             extra = [] if self.strict else [F.sum(F.col("bad_key").isNotNull().cast("long")).alias("bad_rows")]
-            pre = feeds.drop_all_zero_groups(feeds.presum(rows, extra), self.rules)
-            if self.strict:
-                self._frames[key] = feeds.map_feed_accounts(pre, self.inputs.accounts, self.inputs.networks,
-                                                            self.inputs.rates, self.rules, with_provider=True)
-                self._bad[key] = {}
-                return self._frames[key]
-            obs = Observation(f"feed_bad_{lo:%Y%m%d}_{hi:%Y%m%d}")
-            pre = pre.observe(obs, F.lit(0).alias("none"), *[
-                F.sum(F.when(F.col("provider_id") == p, F.col("bad_rows"))).alias(f"bad_{p}") for p in self.providers])
-            mapped = feeds.map_feed_accounts(pre.drop("bad_rows"), self.inputs.accounts, self.inputs.networks,
-                                             self.inputs.rates, self.rules, with_provider=True)
-            tag = f"{lo:%Y%m%d%H%M}_{hi:%Y%m%d%H%M}"
-            self._frames[key] = stage(mapped, f"{self.run_dir}/feed_stage_{tag}")
-            got = obs.get
-            self._bad[key] = {p: int(got.get(f"bad_{p}") or 0) for p in self.providers}
+            pre = feeds.presum(rows, extra)
+            self._bad[key] = {}
+            if not self.strict:
+                pre = stage(pre, f"{self.run_dir}/feed_stage_{lo:%Y%m%d%H%M}_{hi:%Y%m%d%H%M}")
+                bad = pre.where("bad_rows > 0").groupBy("provider_id").agg(F.sum("bad_rows")).collect()
+                self._bad[key] = {r[0]: r[1] for r in bad}
+                pre = pre.drop("bad_rows")
+            self._frames[key] = feeds.map_feed_accounts(feeds.drop_all_zero_groups(pre, self.rules), self.inputs.accounts,
+                                                        self.inputs.networks, self.inputs.rates, self.rules, with_provider=True)
         return self._frames[key]
 
     def check(self, provider: int, lo: dt.datetime, hi: dt.datetime) -> str | None:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollfold.session import read_if_written
+
 POINTER_SCHEMA = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
@@ -31,14 +33,12 @@ class SnapshotTable:
         self.columns = columns
 
     def _pointers(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(POINTER_SCHEMA).parquet(f"{self.root}/pointer")
-        except Exception:
-            return self.spark.createDataFrame([], POINTER_SCHEMA)
+        found = read_if_written(self.spark, f"{self.root}/pointer", POINTER_SCHEMA)
+        return self.spark.createDataFrame([], POINTER_SCHEMA) if found is None else found
 
     def history(self) -> list[str]:
-        """Published snapshot paths, newest first."""
-        return [r[0] for r in self._pointers().orderBy(F.col("seq").desc()).select("snapshot").collect()]
+        """Paths of the published snapshot and the one before it, newest first."""
+        return [r[0] for r in self._pointers().orderBy(F.col("seq").desc()).select("snapshot").limit(2).collect()]
 
     def current(self) -> str | None:
         h = self.history()

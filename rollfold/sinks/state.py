@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfold.operators.reports import latest_per_key
+from rollfold.session import read_if_written
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("target_name", T.StringType()),
@@ -48,10 +49,8 @@ def _seq() -> int:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,28 +58,20 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class CheckpointStore:
-    """Per-target restart points.
-
-    A target has one writer at a time, so a value this store wrote is known
-    without reading the table back.
-    """
+    """Per-target restart points."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._written: dict[str, dt.datetime] = {}
 
     def write(self, target: str, processed: dt.datetime) -> None:
         now = dt.datetime.now().replace(microsecond=0)
         self.spark.createDataFrame([(target, processed, now, _seq())], CHECKPOINT_SCHEMA) \
             .write.mode("append").parquet(self.path)
-        self._written[target] = processed
 
     def read_all(self) -> DataFrame:
         return _latest(_read(self.spark, self.path, CHECKPOINT_SCHEMA), ["target_name"])
 
     def get(self, target: str) -> dt.datetime | None:
-        if target in self._written:
-            return self._written[target]
         rows = self.read_all().where(F.col("target_name") == target).select("processed").collect()
         return rows[0][0] if rows else None
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollfold.functions.timegrid import literal_for
-from rollfold.session import stage
+from rollfold.session import read_if_written, stage
 
 
 class DateTable:
@@ -31,11 +31,7 @@ class DateTable:
     def exists(self) -> bool:
         """Whether the table has been written; remembered once known, so the path is listed at most once."""
         if self._exists is None:
-            try:
-                self.spark.read.parquet(self.path).schema
-                self._exists = True
-            except Exception:
-                self._exists = False
+            self._exists = read_if_written(self.spark, self.path, self.schema) is not None
         return self._exists
 
     def read(self) -> DataFrame:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollfold.functions.clean import clean_count, clean_money, unreadable_count, unreadable_money
+from rollfold.functions.clean import MONEY, clean_count, clean_money, share_of, unreadable_count, unreadable_money
 from rollfold.functions.timegrid import bucket_floor, ntz
 
 KEY = ["data_date", "product_line_id", "bi_account_id", "network_name_id", "network_type_id",
@@ -30,7 +30,8 @@ KEY = ["data_date", "product_line_id", "bi_account_id", "network_name_id", "netw
 MEASURES = ["impressions", "clicks", "spend"]
 # Summed forms of the measures: counts and spend in micro-units, all exact 64-bit integers, so the
 # aggregation buffers are fixed-width and sums do not depend on the order rows arrive in.
-SUMMED = ["impressions", "clicks", "spend_micros"]
+# Spend is summed as whole millionths and, apart from them, trillionths.
+SUMMED = ["impressions", "clicks", "spend_micros", "spend_rest"]
 SPEND_COLUMNS = ["data_date", "product_line_id", "bi_account_id", "network_name_id", "network_type_id",
                  "contract_id", "currency_code", "conversion_rate", "impressions", "clicks", "spend"]
 
@@ -153,23 +154,28 @@ def clean_feed_rows(feed: DataFrame, rules: Sequence[FeedRule], strict: bool = T
         return null_text
 
     divisors = sorted({r.spend_divisor for r in rules})
-    divisor = _case(provider, rules, lambda r: F.lit(r.spend_divisor)) if len(divisors) > 1 else None
+    divisor = _case(provider, rules, lambda r: share_of(r.spend_divisor)) if len(divisors) > 1 else None
     rounded = [r.provider_id for r in rules if r.round_spend]
     grain_ids = [r.provider_id for r in rules if r.account_from_grain]
-    texts = df.select(*feed.columns, feed_account(provider, grain_ids).alias("account"),
+    # Text that is not JSON reads as if every key were missing; the whole text is checked only then.
+    broken = (F.coalesce(*[F.col(n) for n in names.values()]).isNull() & (F.btrim(F.col("metrics")) != "")
+              & F.get_json_object(F.col("metrics"), "$").isNull())
+    texts = df.select(*feed.columns, broken.alias("_broken"), feed_account(provider, grain_ids).alias("account"),
                       _case(provider, rules, currency_of).alias("row_currency"),
                       pick("impressions").alias("_imp"), pick("clicks").alias("_clk"), pick("spend").alias("_spd"),
                       *([divisor.alias("_div")] if divisor is not None else []))
     spend = clean_money(F.col("_spd"), divisors[0] if divisor is None else 1, strict)
     if divisor is not None:
-        spend = (spend / F.col("_div").cast("decimal(38,0)")).cast("decimal(38,6)")
+        spend = (spend * F.col("_div")).cast(MONEY)
     if rounded:
-        spend = F.when(provider.isin(*rounded), F.round(spend, 0).cast("decimal(38,6)")).otherwise(spend)
+        spend = F.when(provider.isin(*rounded), F.round(spend, 0).cast(MONEY)).otherwise(spend)
     if strict:
         bad = null_text
+        fail = F.raise_error(F.concat(F.lit("metrics are not JSON: "), F.col("metrics"))).cast(MONEY)
+        spend = F.when(F.col("_broken"), fail).otherwise(spend)
     else:
         name = lambda attr: _case(provider, rules, lambda r: F.lit(getattr(r, attr)).cast("string"))
-        bad = (F.when(unreadable_count(F.col("_imp")), name("impressions"))
+        bad = (F.when(F.col("_broken"), F.lit("metrics")).when(unreadable_count(F.col("_imp")), name("impressions"))
                .when(unreadable_count(F.col("_clk")), name("clicks"))
                .when(unreadable_money(F.col("_spd")), name("spend")))
     return texts.select(*feed.columns, "account", "row_currency",
@@ -212,7 +218,13 @@ def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
 def summed(rows: DataFrame) -> list:
     """Row figures in their summed form: counts as ``long``, spend as ``long`` micro-units."""
     return [F.col("impressions").cast("long").alias("impressions"), F.col("clicks").cast("long").alias("clicks"),
-            (F.col("spend") * F.lit(MICRO)).cast("long").alias("spend_micros")]
+            *money_parts(F.col("spend"))]
+
+
+def money_parts(amount: Column) -> list[Column]:
+    """A decimal amount as whole millionths and the trillionths that remain, both as ``long``."""
+    micros = amount * F.lit(MICRO)
+    return [micros.cast("long").alias("spend_micros"), ((micros % 1) * F.lit(MICRO)).cast("long").alias("spend_rest")]
 
 
 def _sums() -> list:
@@ -223,7 +235,7 @@ def _finish(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Group by the target key and return the target's columns and types."""
     keys = list(extra) + KEY
     out = df.groupBy(*keys).agg(*_sums()).withColumn(
-        "spend", (F.col("spend_micros") / F.lit(float(MICRO))).cast("double"))
+        "spend", F.col("spend_micros") / F.lit(float(MICRO)) + F.col("spend_rest") / F.lit(float(MICRO) ** 2))
     return out.select(
         *extra, "data_date", F.col("product_line_id").cast("bigint"), F.col("bi_account_id").cast("bigint"),
         F.col("network_name_id").cast("bigint"), F.col("network_type_id").cast("bigint"),
@@ -313,11 +325,11 @@ def normalize_manual(manual: DataFrame, accounts: DataFrame, rates: DataFrame, l
     figures count as 0.
     """
     rows = manual.where(in_window(F.col("data_ts"), lo, hi))
+    rows = rows.select("*", *money_parts(F.coalesce(F.col("native_spend"), F.lit(0.0)).cast(MONEY)))
     pre = (rows.groupBy(F.to_date("data_ts").alias("data_date"), "account_id", "network_name_id")
            .agg(F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("long").alias("impressions"),
                 F.sum(F.coalesce(F.col("clicks"), F.lit(0))).cast("long").alias("clicks"),
-                F.sum(F.coalesce((F.col("native_spend").cast("decimal(38,6)") * F.lit(MICRO)).cast("long"),
-                                 F.lit(0).cast("long"))).alias("spend_micros")))
+                F.sum("spend_micros").alias("spend_micros"), F.sum("spend_rest").alias("spend_rest")))
     a = accounts.select(F.col("account_id").alias("a_account"), F.col("network_name_id").alias("a_net"),
                         F.col("product_line_id").alias("a_pl"), F.col("bi_account_id").alias("a_bi"),
                         F.col("network_type_id").alias("a_type"), F.col("currency_code").alias("a_cur"))
@@ -336,7 +348,7 @@ def normalize_auctions(auctions: DataFrame, accounts: DataFrame, rates: DataFram
     rows = auctions.where(in_window(F.col("data_ts"), lo, hi) & F.col("advertiser_id").isNotNull())
     pre = (rows.groupBy(F.to_date("data_ts").alias("data_date"), F.col("advertiser_id").alias("account"))
            .agg(F.count(F.lit(1)).alias("impressions"), F.sum("clicks").cast("long").alias("clicks"),
-                F.sum("win_cost_micros_usd").cast("long").alias("spend_micros"))
+                F.sum("win_cost_micros_usd").cast("long").alias("spend_micros"), F.lit(0).cast("long").alias("spend_rest"))
            .withColumn("provider_id", F.lit(AUCTION_PROVIDER).cast("bigint"))
            .withColumn("row_currency", F.lit(None).cast("string")))
     rule = FeedRule(AUCTION_PROVIDER, None, None, None, AUCTION_NETWORK)

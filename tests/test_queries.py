@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollfold.jobs import auctions, chain, finance, mutations, quality, shares, spend_feeds, spend_loads, streams, tasks
+from rollfold.jobs import audits, auctions, chain, finance, mutations, quality, shares, spend_feeds, spend_loads, streams, tasks
 from tests.support import check_against_sql
 
 CASES = [
@@ -17,6 +17,8 @@ CASES = [
     (spend_loads.spend_daily_restate, spend_loads.SPEND_DAILY_RESTATE_SQL),
     (spend_loads.refresh_by_chunk_loop, spend_loads.REFRESH_BY_CHUNK_LOOP_SQL),
     (spend_loads.refresh_continue_on_error, spend_loads.REFRESH_CONTINUE_ON_ERROR_SQL),
+    (audits.restate_drift, audits.RESTATE_DRIFT_SQL),
+    (audits.unconverted_spend_audit, audits.UNCONVERTED_SPEND_AUDIT_SQL),
     (mutations.range_delete_target, mutations.RANGE_DELETE_TARGET_SQL),
     (mutations.guarded_account_upsert, mutations.GUARDED_ACCOUNT_UPSERT_SQL),
     (mutations.delete_retired_accounts, mutations.DELETE_RETIRED_ACCOUNTS_SQL),
