@@ -96,7 +96,7 @@ def bits(text: str, span: tuple[int, int, int]) -> int:
 
 def votes(bits: int) -> tuple[int, ...]:
     """Of the form, gazetteer, context and digit labelers: 1 for personal data, 0 against, -1 abstains."""
-    form = 1 if bits & (STRICT | SPELT) else -1
+    form = 1 if bits & (STRICT | SPELT) else 0
     word = 1 if bits & WORD_FOR and not bits & WORD_AGAINST else 0 if bits & WORD_AGAINST else -1
     context = 0 if bits & (GLUED | MONEY) else -1 if bits & STRICT else 1 if bits & WORD_FOR else -1
     digits = 0 if bits & DULL else 1 if bits & LONG else 0 if not bits & (STRICT | SPELT) else -1
@@ -106,15 +106,15 @@ def votes(bits: int) -> tuple[int, ...]:
 def reliabilities(counts: dict[int, int], rounds: int = 50):
     """Probability of personal data for each bit pattern, from the votes alone.
 
-    Each labeler has a chance of voting for, against and not at all in either class. Both start from a prior
-    belief that labelers are right more often than wrong, which also fixes which class is which.
+    Each labeler that votes has a chance of being right in either class; staying silent says nothing. The start is
+    a prior belief that labelers are right more often than wrong, which also fixes which class is which.
     """
     import numpy as np
 
     keys = sorted(counts)
     n = np.array([counts[k] for k in keys], "f8")
-    seen = np.eye(3)[np.array([votes(k) for k in keys]) + 1]  # patterns, labelers, (abstains, against, for)
-    prior = np.array([[[2.0, 6, 2]] * 4, [[2.0, 2, 6]] * 4])
+    seen = np.eye(3)[np.array([votes(k) for k in keys]) + 1][:, :, 1:]  # patterns, labelers, (against, for)
+    prior = np.array([[[6.0, 2]] * 4, [[2.0, 6]] * 4]) * max(1, n.sum() / 32)  # keeps its say in a large corpus
     chance, share = prior / prior.sum(-1, keepdims=True), np.array([0.5, 0.5])
     for _ in range(rounds):
         log = np.log(share) + np.einsum("plv,clv->pc", seen, np.log(chance))
@@ -137,7 +137,7 @@ def fit(counts: dict[int, int]) -> list[float]:
         return [0.0] * FEATURES + [-1.0]
     belief = reliabilities(counts)
     x = np.array([[k >> i & 1 for i in range(FEATURES)] + [1] for k in belief], "f8")
-    y, n = np.array(list(belief.values())), np.array([counts[k] for k in belief], "f8")
+    y, n = np.array(list(belief.values())), 5 + 5 * np.log([counts[k] for k in belief])  # rare patterns count too
     w = np.zeros(FEATURES + 1)
     for _ in range(30):  # Newton steps with a small ridge, which keeps separable counts finite
         p = 1 / (1 + np.exp(-x @ w))
