@@ -108,6 +108,7 @@ def reliabilities(counts: dict[int, int], rounds: int = 50):
 
     Each labeler that votes has a chance of being right in either class; staying silent says nothing. The start is
     a prior belief that labelers are right more often than wrong, which also fixes which class is which.
+    Both classes count as equally likely beforehand, so that common forms do not carry rare ones along.
     """
     import numpy as np
 
@@ -115,14 +116,13 @@ def reliabilities(counts: dict[int, int], rounds: int = 50):
     n = np.array([counts[k] for k in keys], "f8")
     seen = np.eye(3)[np.array([votes(k) for k in keys]) + 1][:, :, 1:]  # patterns, labelers, (against, for)
     prior = np.array([[[6.0, 2]] * 4, [[2.0, 6]] * 4]) * max(1, n.sum() / 32)  # keeps its say in a large corpus
-    chance, share = prior / prior.sum(-1, keepdims=True), np.array([0.5, 0.5])
+    chance = prior / prior.sum(-1, keepdims=True)
     for _ in range(rounds):
-        log = np.log(share) + np.einsum("plv,clv->pc", seen, np.log(chance))
+        log = np.einsum("plv,clv->pc", seen, np.log(chance))
         p = np.exp(log - log.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
         chance = prior + np.einsum("p,pc,plv->clv", n, p, seen)
         chance /= chance.sum(-1, keepdims=True)
-        share = (1 + n @ p) / (2 + n.sum())
     return {k: float(q) for k, q in zip(keys, p[:, 1], strict=True)}
 
 
@@ -137,7 +137,7 @@ def fit(counts: dict[int, int]) -> list[float]:
         return [0.0] * FEATURES + [-1.0]
     belief = reliabilities(counts)
     x = np.array([[k >> i & 1 for i in range(FEATURES)] + [1] for k in belief], "f8")
-    y, n = np.array(list(belief.values())), 5 + 5 * np.log([counts[k] for k in belief])  # rare patterns count too
+    y, n = np.array(list(belief.values())), 20 + 20 * np.log([counts[k] for k in belief])  # rare patterns count too
     w = np.zeros(FEATURES + 1)
     for _ in range(30):  # Newton steps with a small ridge, which keeps separable counts finite
         p = 1 / (1 + np.exp(-x @ w))
