@@ -17,6 +17,7 @@ from rollfold.streaming.quarantine import quarantine_batches
 from rollfold.streaming.restate import restate_batches
 from rollfold.streaming.rollup import run_to_end, stream_rollup
 
+
 def cost_micros():
     return F.sum(F.col("win_cost_micros_usd").cast("decimal(38,0)")).alias("cost_micros")
 
@@ -48,7 +49,7 @@ def auction_daily_stream(stream: DataFrame, root: str) -> DateTable:
     q = stream_rollup(
         stream, [F.to_date("data_ts").alias("data_date"), F.col("advertiser_id")],
         [F.count(F.lit(1)).alias("impressions"), F.sum("clicks").alias("clicks"), cost_micros()], out,
-        ["data_date", "advertiser_id"], f"{root}/checkpoint", f"{root}/staging",
+        f"{root}/checkpoint", f"{root}/partials",
         finish=lambda b: b.withColumn("spend", (F.col("cost_micros") / F.lit(MICRO)).cast("double")))
     run_to_end(q)
     return out
@@ -76,13 +77,13 @@ def five_minute_stream(stream: DataFrame, root: str) -> DateTable:
     """Run continuous 5-minute tumbling totals of won auctions into a table below ``root``."""
     out = DateTable(stream.sparkSession, f"{root}/five_minute", FIVE_MINUTE_SCHEMA, partition="window_date")
     q = stream_rollup(
-        stream, [bucket_floor(F.col("data_ts"), 5).alias("window_start")],
-        [F.count(F.lit(1)).alias("auctions"), F.sum("clicks").alias("clicks"), cost_micros()], out, ["window_start"],
-        f"{root}/checkpoint", f"{root}/staging",
+        stream, [bucket_floor(F.col("data_ts"), 5).alias("window_start"), F.to_date("data_ts").alias("window_date")],
+        [F.count(F.lit(1)).alias("auctions"), F.sum("clicks").alias("clicks"), cost_micros()], out,
+        f"{root}/checkpoint", f"{root}/partials",
         finish=lambda b: b.select("window_start", F.timestamp_add("MINUTE", F.lit(5), F.col("window_start"))
                                   .alias("window_end"), "auctions", "clicks",
                                   (F.col("cost_micros") / F.lit(MICRO)).cast("double").alias("cost_usd"),
-                                  F.to_date("window_start").alias("window_date")))
+                                  "window_date"))
     run_to_end(q)
     return out
 

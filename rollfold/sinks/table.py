@@ -92,30 +92,13 @@ class DateTable:
         self._write_partitions(staged)
         self._clear(sorted(set(days) - new_days))
 
-    def upsert_days(self, changed: DataFrame, keys: list[str], staging: str) -> None:
-        """Replace rows by key within the days ``changed`` touches; other rows of those days stay.
-
-        Only the touched date partitions are rewritten.
-        """
-        p = F.col(self.partition)
-        staged_new = stage(changed.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]), f"{staging}/new")
-        days = [r[0] for r in staged_new.select(p).distinct().collect()]
-        if not days:
-            return
-        if not self.exists():
-            self._write_partitions(staged_new)
-            return
-        old = self.read().where(p.isin(*days))
-        cond = None
-        for k in keys:
-            e = old[k].eqNullSafe(staged_new[k])
-            cond = e if cond is None else cond & e
-        rows = old.join(staged_new, cond, "left_anti").unionByName(staged_new)
-        self._write_partitions(stage(rows, f"{staging}/merged"))
+    def write_days(self, rows: DataFrame) -> None:
+        """Replace the day partitions that ``rows``, which must not read this table, holds; other days stay."""
+        self._write_partitions(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching existing ones."""
-        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+        (self._by_partition(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]))
          .write.mode("append").partitionBy(self.partition).parquet(self.path))
         self._exists = True
 

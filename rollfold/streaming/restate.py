@@ -1,43 +1,65 @@
 """Keeping the daily spend target exact as feed rows stream in.
 
-Each micro-batch is first stored in a landing table (per batch id, with
-overwrite, so a replay replaces it).  The days the batch touches (a set
-bounded by the calendar) are then recomputed from everything stored so far
-by the refresh rules and replace exactly those days of the target.  Late rows therefore restate their day, and distinct counts or
-means would stay exact because whole days are recomputed, never added to.
+Each micro-batch is first stored in a landing table, per batch id and by day, with overwrite, so a replay replaces
+it.  The days the batch touches (a set bounded by the calendar) are then recomputed from everything stored for those
+days by the refresh rules, and replace exactly those days of the target.  Late rows therefore restate their day, and
+one late row reads no other day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollfold.plans.rollup import combine_parts, load_sources
 from rollfold.plans.spend import SpendInputs, spend_sources, spend_target
 from rollfold.sinks.table import DateTable
+from rollfold.sources.feeds import in_window
+
+
+def day_spans(days: Iterable[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Runs of neighbouring days as half-open time ranges."""
+    spans, one = [], dt.timedelta(days=1)
+    for d in sorted(days):
+        lo = dt.datetime.combine(d, dt.time())
+        if spans and spans[-1][1] == lo:
+            spans[-1] = (spans[-1][0], lo + one)
+        else:
+            spans.append((lo, lo + one))
+    return spans
 
 
 def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: str):
-    """A ``foreachBatch`` function that lands a feed batch and recomputes the days it touches."""
+    """A ``foreachBatch`` function that lands a feed batch and recomputes the days it touches.
+
+    The first batch also loads the days that only the stored sources have.
+    """
     spark = table.spark
     target = spend_target()
+    day = F.to_date("data_ts")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        days = {r[0] for r in batch.select(F.to_date("data_ts")).distinct().collect()}
+        path = f"{landing}/batch={batch_id}"
+        batch.withColumn("landed_day", day).write.mode("overwrite").partitionBy("landed_day").parquet(path)
+        dates = spark.read.schema("landed_day date").parquet(path).select("landed_day")
+        if batch_id == 0:
+            dates = dates.union(inputs.manual.select(day)).union(inputs.auctions.select(day))
+        days = {r[0] for r in dates.distinct().collect()}
         if not days:
             return
-        lo = dt.datetime.combine(min(days), dt.time())
-        hi = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
-        stored = replace(inputs, feed=spark.read.schema(inputs.feed.schema).parquet(landing))
+        spans = day_spans(days)
+        touched = lambda t: t.where(reduce(lambda x, y: x | y, [in_window(F.col("data_ts"), *s) for s in spans]))
+        landed = spark.read.schema(T.StructType([*inputs.feed.schema, T.StructField("landed_day", T.DateType())])).parquet(landing)
+        stored = replace(inputs, feed=landed.where(F.col("landed_day").isin(*days)).select(*inputs.feed.columns),
+                         manual=touched(inputs.manual), auctions=touched(inputs.auctions))
         run = f"{work}/batch={batch_id}"
-        parts, _ = load_sources(target, spend_sources(stored, run), lo, hi)
-        rows = combine_parts(target, parts)
-        # The rows are computed from the landed feed and the stored sources, never from the target,
-        # so they can be written without a staging copy; only the touched days are replaced.
-        table.replace_days(rows, days, None)
+        parts, _ = load_sources(target, spend_sources(stored, run), spans[0][0], spans[-1][1])
+        table.replace_days(combine_parts(target, parts), days, f"{run}/rows")
 
     return restate

@@ -1,11 +1,9 @@
 """Continuous rollups whose late rows still count.
 
-The aggregation runs in Spark's state store in update mode with no
-watermark, so a row arriving after later windows closed still updates its
-own group.  Each micro-batch's changed groups are upserted by key into a
-date-partitioned table through ``foreachBatch``; replaying a batch after a
-failure writes the same totals again, so the output stays exact.  Progress
-is kept in the stream checkpoint below the shared folder.
+Each micro-batch is summed on its own and its sums are stored under the batch id, by day, with overwrite: a batch
+that runs again after a stop replaces what it stored.  The days the batch touches are then added up from the stored
+sums of all batches and replaced whole in the output table.  The output is never read to compute its next version,
+so a stop halfway through a write loses nothing, and the stream keeps no state besides its checkpoint.
 """
 
 from __future__ import annotations
@@ -13,23 +11,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollfold.sinks.table import DateTable
 
 
-def stream_rollup(stream: DataFrame, keys: Sequence[Column], aggregates: Sequence[Column], output: DateTable,
-                  key_names: Sequence[str], checkpoint: str, staging: str, finish=None):
-    """Start the continuous rollup of ``stream`` into ``output``; returns the started query.
+def rollup_batches(keys: Sequence[Column], sums: Sequence[Column], output: DateTable, partials: str, finish=None):
+    """A ``foreachBatch`` function that stores a batch's sums and brings the days it touches up to date.
 
-    ``finish`` maps the aggregated batch to the output's columns.
+    ``keys`` include the output's partition column, a date that is never null.  ``sums`` are sums and counts, which add
+    up over batches.  ``finish`` maps the totals to the output's columns.
     """
-    agg = stream.groupBy(*keys).agg(*aggregates)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish is not None else batch
-        output.upsert_days(rows, list(key_names), f"{staging}/batch={batch_id}")
-
-    return (agg.writeStream.outputMode("update").foreachBatch(upsert)
+    spark, day = output.spark, output.partition
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*keys).agg(*sums)
+        path = f"{partials}/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy(day).parquet(path)
+        days = [r[0] for r in spark.read.schema(rows.schema).parquet(path).select(day).distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.schema(rows.schema).parquet(partials).where(F.col(day).isin(*days))
+        names = rows.columns[:len(keys)]
+        totals = stored.groupBy(*names).agg(*[F.sum(c).alias(c) for c in rows.columns[len(keys):]])
+        output.write_days(finish(totals) if finish is not None else totals)
+
+    return write
+
+
+def stream_rollup(stream: DataFrame, keys: Sequence[Column], sums: Sequence[Column], output: DateTable, checkpoint: str,
+                  partials: str, finish=None):
+    """Start the continuous rollup of ``stream`` into ``output``; returns the started query."""
+    return (stream.writeStream.foreachBatch(rollup_batches(keys, sums, output, partials, finish))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -81,3 +81,44 @@ def test_restating_stream_equals_batch_refresh(spark, data_dir):
     q.awaitTermination()
     batch, _ = run_refresh(spark, inputs, new_run_dir(spark, "test_restate_batch"))
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(tuple(r) for r in batch.table.read().collect())
+
+
+def test_stop_halfway_through_a_write_loses_nothing(spark):
+    """The second batch stores its sums, then half of the output is lost; running it again restores the whole day."""
+    from rollfold.jobs.streams import AUCTION_DAILY_SCHEMA, cost_micros
+    from rollfold.sinks.table import DateTable
+    from rollfold.streaming.rollup import rollup_batches
+
+    root = new_run_dir(spark, "test_halfway")
+    day = dt.datetime(2024, 1, 10)
+    first = [(day, "adv1", "a1", 1, 1_000_000), (day, "adv2", "a2", 0, 2_000_000)]
+    second = [(day, "adv2", "a3", 1, 3_000_000), (day + dt.timedelta(days=1), None, "a4", 1, 5)]
+    out = DateTable(spark, f"{root}/out", AUCTION_DAILY_SCHEMA)
+    finish = lambda t: t.withColumn("spend", (F.col("cost_micros") / 1_000_000).cast("double"))
+    write = lambda table: rollup_batches(
+        [F.to_date("data_ts").alias("data_date"), F.col("advertiser_id")],
+        [F.count("*").alias("impressions"), F.sum("clicks").alias("clicks"), cost_micros()], table, f"{root}/partials", finish)
+    write(out)(spark.createDataFrame(first, SCHEMA), 0)
+
+    class Stopped(DateTable):
+        def write_days(self, rows):
+            super().write_days(rows.where("false"))
+            self.replace_days(rows.where("false"), {day.date()}, f"{root}/lost")  # the day's old files are gone already
+            raise RuntimeError("stopped")
+
+    try:
+        write(Stopped(spark, f"{root}/out", AUCTION_DAILY_SCHEMA))(spark.createDataFrame(second, SCHEMA), 1)
+    except RuntimeError:
+        pass
+    assert out.read().count() == 0
+    write(out)(spark.createDataFrame(second, SCHEMA), 1)
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in out.read().collect()}
+    assert got == _batch_rollup(first + second)
+
+
+def test_late_row_reads_only_its_own_day():
+    from rollfold.streaming.restate import day_spans
+
+    d = dt.datetime
+    assert day_spans({dt.date(2024, 1, 2), dt.date(2024, 1, 1), dt.date(2024, 3, 5)}) == [
+        (d(2024, 1, 1), d(2024, 1, 3)), (d(2024, 3, 5), d(2024, 3, 6))]
