@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.functions.timegrid import hours_between
 from rollfold.operators.aggregate import load_profile
 from rollfold.jobs.common import PERIOD_END, PERIOD_START
-from rollfold.session import new_run_dir, read_table
+from rollfold.session import new_run_dir, read_table, stage
 from rollfold.sources import feeds
 from rollfold.sources.feeds import FEED_RULES
 
+
 def clean_metric_rows(feed: DataFrame) -> DataFrame:
     """Every feed row cleaned by its provider's rule without failing: ``bad_key`` names an unreadable value.
 
@@ -28,15 +29,13 @@ def clean_feed_metrics(spark: SparkSession, folder: str) -> DataFrame:
     Unreadable rows are written with the failing key to a quarantine table.
     """
     root = new_run_dir(spark, "clean_feed_metrics")
-    counted = Observation("clean_feed_metrics")
-    # Counting rows here also keeps the quarantine filter from being pushed below the JSON parse.
-    rows = clean_metric_rows(read_table(spark, folder, "spend_feed")).observe(
-        counted, F.count(F.lit(1)).alias("rows"), F.count("bad_key").alias("bad_rows"))
-    rows.where(F.col("bad_key").isNotNull()).select(
-        "data_ts", "provider_id", "account_id", "metrics", "loaded_at", "bad_key").write.parquet(f"{root}/quarantine")
-    spark.createDataFrame([(counted.get["rows"], counted.get["bad_rows"])], "rows long, bad_rows long") \
-        .write.parquet(f"{root}/screened")
-    rows = clean_metric_rows(read_table(spark, folder, "spend_feed")).withColumn("data_date", F.to_date("data_ts"))
+    bad = F.col("bad_key").isNotNull()
+    raw = ["data_ts", "account_id", "metrics", "loaded_at"]
+    # The JSON is parsed once; raw columns are stored only where a value cannot be read.
+    rows = stage(clean_metric_rows(read_table(spark, folder, "spend_feed")).select(
+        "provider_id", F.to_date("data_ts").alias("data_date"), "impressions", "clicks", "spend", "bad_key",
+        *[F.when(bad, F.col(c)).alias(c) for c in raw]), f"{root}/cleaned")
+    rows.where(bad).select("data_ts", "provider_id", "account_id", "metrics", "loaded_at", "bad_key").write.parquet(f"{root}/quarantine")
     good = F.col("bad_key").isNull()
     return rows.groupBy("provider_id", "data_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum((~good).cast("long")).alias("bad_rows"),
@@ -127,8 +126,10 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records delivered more than once for one provider, account and time, and how many versions differ."""
     feed = read_table(spark, folder, "spend_feed")
     grain = F.when(F.col("provider_id") == 41, F.col("grain"))
+    # Texts are compared by two hashes, so that the shuffle carries 16 bytes a row instead of the whole text.
+    version = F.when(F.col("metrics").isNotNull(), F.struct(F.xxhash64("metrics"), F.xxhash64(F.reverse("metrics"))))
     return (feed.groupBy("provider_id", "account_id", grain.alias("grain"), "data_ts")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("metrics").alias("versions"),
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(version).alias("versions"),
                  F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
             .where(F.col("copies") > 1))
 

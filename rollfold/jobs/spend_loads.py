@@ -153,10 +153,20 @@ def spend_readiness(spark: SparkSession, inputs: SpendInputs, now: dt.datetime)
     return rd.detect_for_sources(spark, [by_name[n] for n in ALL_SOURCES], now)
 
 
-def _spend_refresh_sql(feed: str = "spend_feed") -> str:
+def spend_parts_sql(feed: str = "spend_feed") -> list[str]:
+    """DuckDB text of each source's rows with their priority, ``prio``."""
     parts = [f"SELECT 0 AS prio, * FROM ({NORMALIZE_MANUAL_SPEND_SQL})"]
     parts += [f"SELECT {k + 1} AS prio, * FROM ({feed_sql(p, feed)})" for k, p in enumerate(ENABLED_FEEDS)]
     parts += [f"SELECT {len(ENABLED_FEEDS) + 1} AS prio, * FROM ({NORMALIZE_AUCTION_FEED_SQL})"]
+    return parts
+
+
+def _spend_refresh_sql(feed: str = "spend_feed") -> str:
+    return combined_sql(spend_parts_sql(feed))
+
+
+def combined_sql(parts: list[str]) -> str:
+    """DuckDB text of the target that sources with priorities give."""
     keys = ", ".join(SPEND_KEY)
     return f"""
 WITH s AS ({" UNION ALL ".join(parts)})

@@ -103,8 +103,13 @@ def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     q = (stream.writeStream.foreachBatch(quarantine_batches(accounts, f"{root}/quarantine", f"{root}/loading"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    schema = T.StructType(list(stream.schema) + [T.StructField("reason", T.StringType())])
-    found = read_if_written(spark, f"{root}/quarantine", schema)
+    return quarantined(spark, f"{root}/quarantine", stream.schema)
+
+
+def quarantined(spark: SparkSession, path: str, feed: T.StructType) -> DataFrame:
+    """The quarantine table at ``path``: feed rows and the reason; empty when nothing was written."""
+    schema = T.StructType([*feed, T.StructField("reason", T.StringType())])
+    found = read_if_written(spark, path, schema)
     return spark.createDataFrame([], schema) if found is None else found.select(*schema.fieldNames())
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from rollfold.operators.mutate import fold_upsert, latest_by_priority
 from rollfold.plans.readiness import next_checkpoint as checkpoint_rule
 from rollfold.plans.spec import SourceSpec, TargetSpec, validate_source_frame
 from rollfold.session import stage
-from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore
+from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore, RetiredSources
 from rollfold.sinks.table import DateTable
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -235,12 +236,18 @@ def rollup_window(target: TargetSpec, sources: Sequence[SourceSpec], lo: dt.date
 
 @dataclass
 class TargetStore:
-    """Where a target lives: its table, checkpoints, readiness and load log."""
+    """Where a target lives: its table, checkpoints, readiness, load log and retired sources."""
 
     table: DateTable
     checkpoints: CheckpointStore
     readiness: ReadinessStore
     log: LoadLog
+    retired: RetiredSources | None = None
+
+    def in_use(self, target: TargetSpec, sources: Sequence[SourceSpec]) -> list[SourceSpec]:
+        """The sources with those retired from the target switched off."""
+        gone = self.retired.names(target.name) if self.retired else set()
+        return [replace(s, enabled=None) if s.name in gone else s for s in sources]
 
 
 def _day(t: dt.datetime) -> dt.date:
@@ -249,6 +256,15 @@ def _day(t: dt.datetime) -> dt.date:
     return t.date()
 
 
+def shared_window(sources: Sequence[SourceSpec], start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, list[SourceSpec]]:
+    """The latest window end that an enabled source asks for on the chunk from ``start`` to ``end``, and the sources read up to it.
+
+    One end serves the delete, every source's load and the next step, so no source's rows are deleted without being reloaded.
+    """
+    ends = [custom_chunk_end(start, end, s.window_end) for s in sources if s.enabled and s.window_end]
+    return max([end, *ends]), [replace(s, window_end=None) for s in sources]
+
+
 def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, now: dt.datetime,
             run_dir: str, on_error: str = "raise", hold_checkpoint: dt.datetime | None = None,
             log_details: bool = True) -> list[tuple[str, str, str]]:
@@ -258,11 +274,13 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
     as ``FAIL`` and skipped, and the checkpoint is held.  ``hold_checkpoint``
     stores that value instead of the readiness rule (used by restatement).
     """
+    sources = store.in_use(target, sources)
     processed = store.checkpoints.get(target.name)
     starts = chunk_starts(processed, now, target.chunk_size, target.cadence)
     if not starts:
         return []
-    lo, hi = starts[0], starts[-1] + dt.timedelta(minutes=target.chunk_size)
+    lo = starts[0]
+    hi, sources = shared_window(sources, starts[-1], starts[-1] + dt.timedelta(minutes=target.chunk_size))
     parts, events = load_sources(target, sources, lo, hi, on_error=on_error)
     event_time = dt.datetime.now().replace(microsecond=0)
     log_rows = []
@@ -277,6 +295,7 @@ def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStor
             counts: dict[tuple[str, int], int] = {}
             for name, day, n in per_day:
                 i = int((dt.datetime.combine(day, dt.time()) - lo).total_seconds() // 60 // target.chunk_size)
+                i = min(i, len(starts) - 1)  # a window may end after its chunk
                 counts[(name, i)] = counts.get((name, i), 0) + n
             for name, status, _ in events:
                 if status == "PASS":
@@ -323,6 +342,7 @@ def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], st
     A later call resumes from the stored checkpoint.  Returns the number of
     chunks loaded; ``stop_after`` stops early (as a failure would).
     """
+    sources = store.in_use(target, sources)
     done = 0
     step = dt.timedelta(minutes=first_step(target.cadence, target.chunk_size))
     while True:
@@ -331,8 +351,8 @@ def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], st
         if not starts or (stop_after is not None and done >= stop_after):
             return done
         lo = starts[0]
-        hi = lo + dt.timedelta(minutes=target.chunk_size)
-        parts, events = load_sources(target, sources, lo, hi)
+        hi, bound = shared_window(sources, lo, lo + dt.timedelta(minutes=target.chunk_size))
+        parts, _ = load_sources(target, bound, lo, hi)
         if parts:
             staged = stage(union_parts(parts), f"{run_dir}/chunk{done}/sources")
             rows = combine_parts(target, parts, staged)
@@ -341,6 +361,35 @@ def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], st
         done += 1
 
 
+def retire_source(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, name: str, run_dir: str) -> set[dt.date]:
+    """Switch a source off for good and take its figures out of the stored target; returns the days that changed.
+
+    Keys that other sources supply too fall back to the last of those in priority order; keys that only this source
+    supplied are deleted.  Days on which that changes nothing are not written.
+    """
+    if name not in store.retired.names(target.name):
+        store.retired.add(target.name, name)
+    day = target.time_column
+    first, last = store.table.read().agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return set()
+    lo, hi = dt.datetime.combine(first, dt.time()), dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
+    own, _ = load_sources(target, [replace(s, enabled=True) for s in sources if s.name == name], lo, hi)
+    rest, _ = load_sources(target, store.in_use(target, sources), lo, hi)
+    keys = own[0].keys
+    supplied = stage(own[0].rows.select(keys).distinct(), f"{run_dir}/supplied")
+    held = store.table.read()
+    match = lambda a, b: reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+    fresh = combine_parts(target, rest) if rest else held.where("false")
+    fresh = stage(fresh.join(supplied, match(fresh, supplied), "left_semi"), f"{run_dir}/fallback")
+    before = held.join(supplied, match(held, supplied), "left_semi")
+    days = {r[0] for r in before.exceptAll(fresh).union(fresh.exceptAll(before)).select(day).distinct().collect()}
+    if days:
+        rows = held.join(supplied, match(held, supplied), "left_anti").unionByName(fresh)
+        store.table.replace_days(rows, days, f"{run_dir}/rows")
+    return days
+
+
 def trial_load(target: TargetSpec, sources: Sequence[SourceSpec], current: DataFrame, lo: dt.datetime,
                hi: dt.datetime) -> DataFrame:
     """Rows parked sources would load on ``[lo, hi)``, labelled ``insert`` or ``update``; nothing is written."""

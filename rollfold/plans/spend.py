@@ -25,7 +25,7 @@ from rollfold.plans.readiness import latest_day
 from rollfold.plans.rollup import TargetStore
 from rollfold.plans.spec import SourceGroup, SourceSpec, TargetSpec
 from rollfold.session import read_table, stage
-from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore
+from rollfold.sinks.state import CheckpointStore, LoadLog, ReadinessStore, RetiredSources
 from rollfold.sinks.table import DateTable
 from rollfold.sources import feeds
 
@@ -53,6 +53,7 @@ ENABLED_FEEDS = (12, 13, 14, 16, 21, 23, 31, 34, 41, 44, 52)
 PARKED_FEEDS = (47,)
 MANUAL_SOURCE = "manual"
 AUCTION_SOURCE = "auction"
+BILLED_SOURCE = "billed"  # invoice lines, for targets that list it in their order
 DEFAULT_ORDER = (MANUAL_SOURCE, *[f"feed_{p}" for p in ENABLED_FEEDS], AUCTION_SOURCE)
 
 # Chunking of the spend target: 91-day chunks, refreshed daily.
@@ -78,6 +79,7 @@ class SpendInputs:
     accounts: DataFrame
     networks: DataFrame
     rates: DataFrame
+    billed: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "SpendInputs":
@@ -85,6 +87,11 @@ class SpendInputs:
         return cls(t("spend_feed"), t("manual_spend"), t("auction_events"), t("ad_accounts"),
                    t("provider_networks"), t("fx_rates"))
 
+    @classmethod
+    def with_billed(cls, spark: SparkSession, folder: str) -> "SpendInputs":
+        """The same tables and the invoice lines."""
+        return replace(cls.from_folder(spark, folder), billed=read_table(spark, folder, "billed_spend"))
+
     def loaded_before(self, when: dt.datetime) -> "SpendInputs":
         """The feed as it stood when only rows loaded before ``when`` had arrived."""
         return replace(self, feed=self.feed.where(F.col("loaded_at") < ntz(when)))
@@ -183,6 +190,10 @@ def spend_sources(inputs: SpendInputs, run_dir: str, order: Sequence[str] = DEFA
             out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_auctions(
                 inputs.auctions, inputs.accounts, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True,
                 ready=lambda now: latest_day(inputs.auctions, F.lit(AUCTION_SOURCE), now).drop("source_name")))
+        elif n == BILLED_SOURCE:
+            out.append(SourceSpec(n, lambda lo, hi: feeds.normalize_billed(
+                inputs.billed, inputs.accounts, inputs.networks, inputs.rates, lo, hi), mask=mask, enabled=enabled, unique=True,
+                ready=lambda now: latest_day(inputs.billed, F.lit(BILLED_SOURCE), now).drop("source_name")))
         else:
             p = int(n.split("_")[1])
             out.append(SourceSpec(n, lambda lo, hi, p=p: stage_.load(p, lo, hi), mask=mask, enabled=enabled,
@@ -196,4 +207,4 @@ def spend_store(spark: SparkSession, root: str) -> TargetStore:
     return TargetStore(DateTable(spark, f"{root}/spend_daily", SPEND_SCHEMA),
                        CheckpointStore(spark, f"{root}/checkpoints"),
                        ReadinessStore(spark, f"{root}/readiness"),
-                       LoadLog(spark, f"{root}/load_log"))
+                       LoadLog(spark, f"{root}/load_log"), RetiredSources(spark, f"{root}/retired"))

@@ -33,6 +33,12 @@ READINESS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+RETIRED_SCHEMA = T.StructType([
+    T.StructField("target_name", T.StringType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+])
+
 LOG_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()),
     T.StructField("event_target", T.StringType()),
@@ -93,6 +99,21 @@ class ReadinessStore:
         return df if target is None else df.where(F.col("target_name") == target)
 
 
+class RetiredSources:
+    """Sources that a target no longer takes; refreshes skip them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def add(self, target: str, source: str) -> None:
+        self.spark.createDataFrame([(target, source, dt.datetime.now().replace(microsecond=0))], RETIRED_SCHEMA) \
+            .write.mode("append").parquet(self.path)
+
+    def names(self, target: str) -> set[str]:
+        rows = _read(self.spark, self.path, RETIRED_SCHEMA).where(F.col("target_name") == target)
+        return {r[0] for r in rows.select("source_name").distinct().collect()}
+
+
 class LoadLog:
     """Append-only record of load steps: one row per source and chunk."""
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["spend_feed", "manual_spend", "auction_events", "ad_accounts", "provider_networks", "fx_rates",
+TABLES = ["spend_feed", "manual_spend", "billed_spend", "auction_events", "ad_accounts", "provider_networks", "fx_rates",
           "revenue_daily", "commissions", "share_rules", "task_nodes", "task_runs", "load_log"]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollfold.jobs import audits, auctions, chain, finance, mutations, quality, shares, spend_feeds, spend_loads, streams, tasks
+from rollfold.jobs import audits, auctions, chain, finance, ledger, mutations, priorities, quality, shares, spend_feeds, spend_loads, streams, tasks
 from tests.support import check_against_sql
 
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     (spend_loads.refresh_continue_on_error, spend_loads.REFRESH_CONTINUE_ON_ERROR_SQL),
     (audits.restate_drift, audits.RESTATE_DRIFT_SQL),
     (audits.unconverted_spend_audit, audits.UNCONVERTED_SPEND_AUDIT_SQL),
+    (priorities.spend_by_source_winner, priorities.SPEND_BY_SOURCE_WINNER_SQL),
+    (priorities.retire_spend_source, priorities.RETIRE_SPEND_SOURCE_SQL),
+    (ledger.monthly_ledger_load, ledger.MONTHLY_LEDGER_LOAD_SQL),
     (mutations.range_delete_target, mutations.RANGE_DELETE_TARGET_SQL),
     (mutations.guarded_account_upsert, mutations.GUARDED_ACCOUNT_UPSERT_SQL),
     (mutations.delete_retired_accounts, mutations.DELETE_RETIRED_ACCOUNTS_SQL),

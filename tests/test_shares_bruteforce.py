@@ -184,3 +184,34 @@ def test_share_rule_audit(spark, folder):
     want = {rid: shape_of(text) for rid, text in duck(sf, "SELECT rule_id, rule FROM share_rules")}
     got = {r[0]: (r[1], r[2]) for r in shares.share_rule_audit(spark, sf).collect()}
     assert got == want
+
+
+def share_of(rule, value, country, dev):
+    """The share by the rule's shape, told apart as the audit does."""
+    lists = lambda e: isinstance(e, dict) and any(isinstance(x, list) for x in e.values())
+    items = rule if isinstance(rule, list) else list(rule.values()) if isinstance(rule, dict) else []
+    if isinstance(rule, list) and rule and isinstance(rule[0], dict) and "RANGE_LOWER" in rule[0]:
+        return tiered(rule, value)
+    if items and (all(map(lists, items)) or isinstance(rule, dict) and all(isinstance(x, list) for x in items)):
+        return device(rule, dev)
+    return keyed(rule, country) if isinstance(rule, dict) or is_num(rule) else None
+
+
+def test_settlement_uses_the_rule_in_force(spark, folder):
+    rules = defaultdict(list)
+    for rid, pl, net, since, text in duck(folder, "SELECT rule_id, product_line_id, network_name_id, valid_from, rule FROM share_rules"):
+        rules[pl, net].append((since, rid, json.loads(text) if text is not None else None))
+    want = defaultdict(lambda: [0.0, 0.0, 0.0, set()])
+    for ts, pl, net, country, dev, g in duck(folder, "SELECT data_ts, product_line_id, network_name_id, country_code, device_type, "
+                                                     "gross_revenue FROM revenue_daily"):
+        valid = [r for r in rules.get((pl, net), []) if r[0] <= ts]
+        _, rid, rule = max(valid, key=lambda r: r[:2]) if valid else (None, None, None)
+        s, row = share_of(rule, g, country, dev), want[ts.date().replace(day=1), pl, net]
+        row[0] += g
+        row[1] += g * s if s is not None else 0
+        row[2] += g if s is None else 0
+        row[3] |= {rid} if s is not None else set()
+    got = {tuple(r[:3]): tuple(r[3:]) for r in shares.partner_settlement_monthly(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (revenue, payout, uncovered, used) in want.items():
+        assert got[k] == (pytest.approx(revenue, abs=1e-6), pytest.approx(payout, abs=1e-6), pytest.approx(uncovered, abs=1e-6), len(used))
