@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.llm.decontaminate import find_benchmark
+from rollfold.llm.encode import free_name
 from rollfold.llm.near_text import without_near_duplicates
 from rollfold.llm.packing import pack_documents
 from rollfold.llm.quality import fit_neighbours, score_quality
@@ -23,7 +24,8 @@ from rollfold.session import new_run_dir, read_table, stage
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose nearest labelled neighbours are mostly of low quality."""
     model = fit_neighbours(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    score = free_name(docs.columns, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,13 +35,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return find_benchmark(docs, read_table(spark, folder, "benchmark")).where(F.size("items") == 0).select(*docs.columns)
+    items = free_name(docs.columns, "items")
+    return find_benchmark(docs, read_table(spark, folder, "benchmark"), items).where(F.size(items) == 0).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials, keys and tokens in the texts; all documents stay."""
     clean = without_secrets(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

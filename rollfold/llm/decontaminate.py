@@ -108,8 +108,8 @@ def _built(shared) -> Benchmark:
     return Benchmark(shared.value)
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` with ``items``: the ids of the benchmark items that the text holds.
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "items") -> DataFrame:
+    """All rows and columns of ``docs`` and, in column ``into``, the ids of the benchmark items that the text holds.
 
     A text holds an item if 25 words in a row, or all words of a shorter item, line up with it and at most a
     fifth of them differ. Case and punctuation do not count. Items of fewer than eight words are too short to tell
@@ -119,8 +119,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     words = items.agg(F.sum(F.size(F.split("text", r"\W+")))).first()[0] or 0
     blocks = -(-words // BLOCK_WORDS) or 1
-    docs = docs.drop("items").withColumn("items", F.array().cast("array<bigint>"))
-    at, to = docs.columns.index("text"), docs.columns.index("items")
+    docs = docs.drop(into).withColumn(into, F.array().cast("array<bigint>"))
+    at, to = docs.columns.index("text"), docs.columns.index(into)
     schema = T.StructType(docs.schema.fields)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -133,7 +133,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for part in slices(batch):
                     new = _built(shared).matches([t or "" for t in part.column(at).to_pylist()])
                     old = part.column(to).to_pylist()
-                    yield part.set_column(to, "items", pa.array([o + n for o, n in zip(old, new, strict=True)],
+                    yield part.set_column(to, into, pa.array([o + n for o, n in zip(old, new, strict=True)],
                                                                 pa.list_(pa.int64())))
 
         if block:

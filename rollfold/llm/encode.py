@@ -114,3 +114,11 @@ def slices(batch, texts: int = 128):
     """Parts of an Arrow batch small enough to hold a few copies of in memory."""
     for i in range(0, batch.num_rows, texts):
         yield batch.slice(i, texts)
+
+
+def free_name(columns: Iterable[str], name: str) -> str:
+    """``name``, with underscores added until no column has it; case does not count."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollfold.llm.components import components
-from rollfold.llm.encode import slices
+from rollfold.llm.encode import free_name, slices
 from rollfold.session import new_run_dir, stage
 
 WORDS = 5
@@ -200,5 +200,7 @@ def classes(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """All columns of one row of each class: the first one in the table."""
-    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), new_run_dir(docs.sparkSession, "near-text-rows"))
-    return rows.join(near_duplicates(rows).where("row = class_row"), "row", "left_semi").select(*docs.columns)
+    row = free_name(docs.columns, "row")
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), new_run_dir(docs.sparkSession, "near-text-rows"))
+    found = near_duplicates(rows.select(F.col(row).alias("row"), "text"))
+    return rows.join(found.where("row = class_row").select(F.col("row").alias(row)), row, "left_semi").select(*docs.columns)

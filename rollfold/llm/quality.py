@@ -102,11 +102,11 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return model
 
 
-def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
-    """All rows and columns of ``docs`` with ``score`` from 0 to 1; needs text. An older column ``score`` is replaced."""
+def score_quality(docs: DataFrame, model: Neighbours, into: str = "score") -> DataFrame:
+    """All rows and columns of ``docs`` with a score from 0 to 1 in column ``into``, which is replaced if there; needs text."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # bounded by the number of labelled documents kept
-    docs = docs.drop("score")
+    docs = docs.drop(into)
     at = docs.columns.index("text")
 
     def score(batches):
@@ -114,6 +114,6 @@ def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
 
         for batch in batches:
             for part in slices(batch, 512):
-                yield part.append_column("score", pa.array(shared.value.score(part.column(at).to_pylist()), pa.float64()))
+                yield part.append_column(into, pa.array(shared.value.score(part.column(at).to_pylist()), pa.float64()))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from rollfold.llm.encode import encode, id_type, slices
 
+# A file is read back as a whole by one task; more frames than this start a new file.
+FILE_FRAMES = 50_000
+
 _HEAD = struct.Struct("<II")
 _ID = struct.Struct("<?q")
 _SUM = struct.Struct("<I")
@@ -62,9 +65,11 @@ def read_frames(data: bytes) -> Iterator[tuple[int, int | None, bytes, int]]:
         at = end
 
 
-def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> None:
+def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, max_frames: int = FILE_FRAMES) -> None:
     """Write the ids of every text, then ``end_id``, to files below ``folder`` in ascending order of doc_id.
 
+    A file holds at most ``max_frames`` documents.
+
     Needs doc_id and text; other columns are ignored. A null text counts as empty, rows without an id come
     first, and repeated ids keep a row each. An empty table writes no frame.
     """
@@ -85,7 +90,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(frames, "value binary").select(F.col("value").cast("string"))
-     .write.text(folder))
+     .write.option("maxRecordsPerFile", max_frames).text(folder))
 
 
 def build_index(spark: SparkSession, folder: str, index: str, tokenizer: str) -> DataFrame:
@@ -95,6 +100,7 @@ def build_index(spark: SparkSession, folder: str, index: str, tokenizer: str) ->
     in its file), n_tokens, ids_crc32 (of the ids as unsigned 32-bit integers).
     """
     kind = id_type(tokenizer)
+    name = r"part-(\d+)-.*-c(\d+)"  # of a file: the task that wrote it, and the file's number within the task
     schema = "file string, offset long, n_bytes long, doc_id long, place long, n_tokens long, ids_crc32 long"
 
     def rows(batches):
@@ -115,7 +121,8 @@ def build_index(spark: SparkSession, folder: str, index: str, tokenizer: str) ->
                                            for n, c in zip(names, columns, strict=True)], names)
 
     (spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(rows, schema)
-     .withColumn("shard", F.regexp_extract("file", r"part-(\d+)", 1).cast("int")).write.parquet(index))
+     .withColumn("shard", F.regexp_extract("file", name, 1).cast("long") * 1_000_000_000 + F.regexp_extract("file", name, 2).cast("long"))
+     .write.parquet(index))
     return spark.read.parquet(index)
 
 

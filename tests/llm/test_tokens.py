@@ -36,9 +36,10 @@ def test_pieces_give_the_tokenizers_own_ids(path):
         assert np.frombuffer(found, "<u2").tolist() == t.encode(text, add_special_tokens=False).ids, text
 
 
-def test_records_round_trip(spark):
+@pytest.mark.parametrize("max_frames", [2, 50_000])
+def test_records_round_trip(spark, max_frames):
     out = new_run_dir(spark, "records")
-    write_records(spark.createDataFrame(ROWS, SCHEMA), BYTES, f"{out}/r")
+    write_records(spark.createDataFrame(ROWS, SCHEMA), BYTES, f"{out}/r", max_frames=max_frames)
     found = with_starts(build_index(spark, f"{out}/r", f"{out}/i", BYTES)).orderBy("start").collect()
     assert [r.doc_id for r in found] == [None, 1, 2, 3, 3, 4]
     text = {r[0]: r[1] for r in ROWS}
