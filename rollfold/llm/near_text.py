@@ -2,8 +2,9 @@
 
 Each distinct text gets a signature whose registers agree, for two texts, as often as their weighted shingles are
 alike. Registers in groups of six form keys. Texts that share a key are compared with the text that shares most
-keys with others, and with a few neighbours in the key's group, never all with all. Every comparison that counts is
-exact.
+keys with others, and with a few neighbours in the key's group. Where a large group stays apart after that, its texts
+are grouped again by their rarest shingles, of which any two near-duplicates share one, and compared in full. Every
+comparison that counts is exact.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ KEYS, ROWS = 42, 6  # two texts with similarity 0.8 share no key with a chance o
 REGISTERS = KEYS * ROWS
 NEIGHBOURS = 3  # compared on either side; groups of up to seven texts are compared in full
 _GROUP = 10_000  # texts of one key's group ordered by one task
+_COUNTERS = 1 << 20  # shingles are counted by hash; a shared counter costs comparisons, never a pair
 
 _WORD = re.compile(r"\w+")
 
@@ -136,6 +138,52 @@ def _alike(batches):
         yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shared(total):
+    """Shingles that two sets with ``total`` shingles together must share to be near-duplicates."""
+    return F.ceil(total * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+
+
+def _by_rare_shingles(loose: DataFrame) -> DataFrame:
+    """The rarest shingles of each text (row, component, text): shingle, row, component, n of the text, and place.
+
+    All texts order their shingles alike, rare ones first. A near-duplicate shares at least 80% of a text's shingles,
+    so the first one shared is among the first fifth; what a whole family has in common comes last.
+    """
+    def count(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            own = [np.unique(shingles(word_hashes(t)[0])) for t in batch.column("text").to_pylist()]
+            counter, n = np.unique(np.concatenate(own or [np.zeros(0, "u8")]) % np.uint64(_COUNTERS), return_counts=True)
+            yield pa.record_batch([pa.array(counter.astype("i8")), pa.array(n)], ["counter", "n"])
+
+    counts = loose.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    shared = loose.sparkSession.sparkContext.broadcast((counts["counter"].to_numpy(), counts["n"].to_numpy()))
+
+    def rarest(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        often = np.zeros(_COUNTERS, "i8")
+        often[shared.value[0]] = shared.value[1]
+        for batch in batches:
+            for part in slices(batch, 256):
+                found = []
+                for text in part.column("text").to_pylist():
+                    own = np.unique(shingles(word_hashes(text)[0]))
+                    own = own[np.lexsort((own, often[own % np.uint64(_COUNTERS)]))]
+                    found.append((own[:len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-6)) + 1], len(own)))
+                sizes = np.array([len(f) for f, _ in found])
+                take = pa.array(np.repeat(np.arange(len(found)), sizes))
+                yield pa.record_batch([
+                    pa.array(np.concatenate([f for f, _ in found]).view("i8")), part.column("row").take(take),
+                    part.column("component").take(take), pa.array(np.repeat([n for _, n in found], sizes)),
+                    pa.array(np.concatenate([np.arange(k) for k in sizes]))], ["shingle", "row", "component", "n", "place"])
+
+    return loose.select("row", "component", "text").mapInArrow(rarest, "shingle long, row long, component long, n long, place long")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     side = lambda c: texts.select(F.col("row").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "text_a", "b", "text_b").mapInArrow(_alike, "a long, b long")
@@ -177,7 +225,38 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
              .select("row", "component", F.explode("after").alias("next")))
     near = ahead.where("next.component != component").select(*pair("row", "next.row")).distinct().join(led, ["a", "b"], "left_anti")
     more = stage(_verify(near, rows), f"{folder}/more-links")
-    known = components(links.union(more)) if more.take(1) else known
+    if more.take(1):
+        links = links.union(more)
+        known = components(links)
+
+    # In groups too large for that, every pair that is still apart and shares a rare shingle is compared.
+    place = lambda t: t.drop("component").join(known.withColumnRenamed("node", "row"), "row", "left").withColumn(
+        "component", F.coalesce("component", "row"))
+    large = place(members.where(F.col("n") > 2 * NEIGHBOURS + 1))
+    apart = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    loose = stage(large.join(apart.select("key"), "key", "left_semi").select("row", "component").distinct()
+                  .join(rows.select("row", "text"), "row"), f"{folder}/loose")
+    if loose.take(1):
+        rare = _by_rare_shingles(loose)
+        several = rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min_by("row", F.xxhash64("row")).alias("leader"),
+                                              F.min("component").alias("low"), F.max("component").alias("high"))
+        rare = stage(rare.join(several.where("low < high").drop("low", "high"), "shingle"), f"{folder}/rare")
+        led = rare.where((F.col("texts") > 2 * NEIGHBOURS + 1) & (F.col("row") != F.col("leader"))).select(*pair("row", "leader")).distinct()
+        found = stage(_verify(led, rows), f"{folder}/rare-led")
+        if found.take(1):
+            links = links.union(found)
+            known = components(links)
+            rare = place(rare)
+        x, y = rare.alias("x"), rare.alias("y")
+        must = _shared(F.col("x.n") + F.col("y.n"))
+        met = x.where(F.col("place") <= F.col("n") - _shared(2 * F.col("n"))).join(y, (
+            (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+            & (F.struct("x.n", "x.row") < F.struct("y.n", "y.row"))
+            & (F.col("x.place") <= F.col("x.n") - must) & (F.col("y.place") <= F.col("y.n") - must)))
+        found = stage(_verify(met.select(*pair("x.row", "y.row")).distinct().join(led, ["a", "b"], "left_anti"), rows),
+                      f"{folder}/rare-links")
+        if found.take(1):
+            known = components(links.union(found))
 
     classes = first.join(known.withColumnRenamed("node", "row"), "row", "left").select(
         "same", F.coalesce("component", "row").alias("class_row"))

@@ -60,6 +60,13 @@ def test_near_duplicates(spark):
     assert classes(docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    # Texts that share a long passage are not similar enough to each other, but pairs of them are.
+    passage = prose(7, 264)
+    rows = [(2 * i + j, " ".join(passage + prose(1000 + i, 12) + prose(5000 + 2 * i + j, 30))) for i in range(150) for j in range(2)]
+    assert all(r.class_id == r.doc_id // 2 * 2 and r.class_size == 2 for r in classes(docs(spark, rows)).collect())
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (41, 50), (60, 60)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
