@@ -10,9 +10,11 @@ from rollfold.session import new_run_dir, stage
 
 COSINE = 0.9
 LIST = 8  # neighbours kept for each vector
-ORDERS = 8  # random orders in which vectors meet before the graph is refined
+ORDERS = 8  # random orders in which vectors meet before the graph is refined; doubled until the recall holds
 BLOCK = 256  # vectors compared with each other at once
 AUDIT = 200  # vectors compared with all others to measure recall
+AUDIT_SMALL = 1000  # the same among vectors outside large components, of which few may have links
+LARGE = 100  # vectors of a large component
 RECALL = 0.97
 
 
@@ -46,18 +48,18 @@ def _nearest(rows, vectors, count: int):
     return np.repeat(rows, near.shape[1]), rows[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()
 
 
-def _first_graph(vectors: DataFrame, size: int, seed: int) -> DataFrame:
+def _first_graph(vectors: DataFrame, size: int, seed: int, orders: int) -> DataFrame:
     """Vectors sorted by the signs of random projections, several times, and compared within blocks."""
     def keyed(batches):
         import numpy as np
         import pyarrow as pa
 
-        planes = np.random.default_rng(seed).normal(size=(size, ORDERS, 24))
+        planes = np.random.default_rng(seed).normal(size=(size, orders, 24))
         for batch in batches:
             v = unit(_bytes(batch.column("v")), size)
             signs = np.einsum("nd,dok->nok", v, planes) > 0
             place = signs @ (1 << np.arange(24)[::-1])
-            for o in range(ORDERS):
+            for o in range(orders):
                 yield pa.record_batch([pa.array(np.full(len(v), o, "i4")), pa.array(place[:, o]), batch.column("row"),
                                        batch.column("v")], ["o", "place", "row", "v"])
 
@@ -101,17 +103,26 @@ def _refine(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     return lists.select("near").mapInArrow(meet, "a long, b long, cosine double")
 
 
-def _missed(vectors: DataFrame, known: DataFrame, size: int, cosine: float, seed: int) -> tuple[DataFrame, float]:
-    """Links of a few vectors, found by comparing them with all others, and the share of them within components."""
-    asked = vectors.orderBy(F.xxhash64("row", F.lit(seed)), "row").limit(AUDIT).collect()
+def _missed(vectors: DataFrame, known: DataFrame, size: int, cosine: float, seed: int) -> tuple[DataFrame, float, float]:
+    """Links of sampled vectors, found by comparing them with all others, and how many of them lie within components.
+
+    That share is taken for each vector that has links and averaged, so that vectors with many links weigh no more
+    than others: first over vectors of all kinds, then over vectors outside large components.
+    """
+    some = lambda of, n: of.orderBy(F.xxhash64("row", F.lit(seed)), "row").limit(n).collect()
+    large = known.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= LARGE)
+    inside = known.join(large, "component", "left_semi").select(F.col("node").alias("row"))
+    small = some(vectors.join(inside, "row", "left_anti"), AUDIT_SMALL)
+    mixed = some(vectors, AUDIT)
+    asked = list({r.row: r for r in small + mixed}.values())
 
     def compare(batches):
         import numpy as np
 
         rows, own = np.array([r.row for r in asked]), unit([bytes(r.v) for r in asked], size)
         for batch in batches:
-            for i in range(0, batch.num_rows, 4096):
-                part = batch.slice(i, 4096)
+            for i in range(0, batch.num_rows, 1024):
+                part = batch.slice(i, 1024)
                 other, close = np.asarray(part.column("row")), unit(_bytes(part.column("v")), size) @ own.T
                 x, y = np.nonzero(close >= cosine)
                 new = other[x] != rows[y]
@@ -119,9 +130,14 @@ def _missed(vectors: DataFrame, known: DataFrame, size: int, cosine: float, seed
 
     links = stage(vectors.mapInArrow(compare, "a long, b long, cosine double"), new_run_dir(vectors.sparkSession, "audit"))
     of = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
-    total, found = links.join(of("a"), "a", "left").join(of("b"), "b", "left").agg(
-        F.count("*"), F.coalesce(F.sum((F.col("of_a") == F.col("of_b")).cast("int")), F.lit(0))).first()
-    return links, found / total if total else 1.0
+    within = F.coalesce((F.col("of_a") == F.col("of_b")).cast("int"), F.lit(0))
+    share = dict(links.join(of("a"), "a", "left").join(of("b"), "b", "left").groupBy("a").agg(F.avg(within)).collect())
+
+    def recall(rows):
+        linked = [share[r.row] for r in rows if r.row in share]
+        return sum(linked) / len(linked) if linked else 1.0
+
+    return links, recall(mixed), recall(small)
 
 
 def _count_links(vectors: DataFrame, known: DataFrame, size: int, cosine: float) -> DataFrame:
@@ -163,8 +179,9 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     smallest vec_id reachable by links, and the row that has it is kept.
 
     The graph of near neighbours is refined until few new links turn up and an audit of sampled vectors against all
-    others finds at least 97% of their links within components; otherwise the lists are doubled in length and the
-    refinement goes on. Links are then counted exactly within each component, so a vector may have more links than
+    others finds at least 97% of a vector's links within components on average, also among vectors outside large
+    components. Otherwise vectors meet in twice as many further random orders, the lists are doubled in length if
+    the average over all vectors is too low, and the refinement goes on. Links are then counted exactly within each component, so a vector may have more links than
     its list has room for. Needs vec_id and embedding; other columns are ignored. Vectors that are null, zero, of
     another length than most, or hold null or non-finite numbers link with nothing and are their own component.
     """
@@ -193,8 +210,8 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     vectors, size = rows.where(F.length("v") == size.n).select("row", "v"), size.n // 4
 
-    length, step, before = LIST, 0, -1
-    graph = stage(_shorten(_first_graph(vectors, size, 0), length), f"{folder}/graph-0")
+    length, orders, step, before = LIST, ORDERS, 0, -1
+    graph = stage(_shorten(_first_graph(vectors, size, 0, orders), length), f"{folder}/graph-0")
     links = graph.where(F.col("cosine") >= cosine)
     while True:
         step += 1
@@ -205,11 +222,13 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
             before = now
             continue
         known = components(links)
-        audit, recall = _missed(vectors, known, size, cosine, step)
-        if recall >= RECALL:
+        audit, overall, outside = _missed(vectors, known, size, cosine, step)
+        if min(overall, outside) >= RECALL:
             break
-        links, length, before = links.union(audit), 2 * length, -1
-        graph = graph.union(_first_graph(vectors, size, step))
+        links, before = links.union(audit), -1
+        length = 2 * length if overall < RECALL else length
+        graph = graph.union(_first_graph(vectors, size, step, orders))
+        orders *= 2
 
     counts = _count_links(vectors, known, size, cosine)
     found = alone.join(known.withColumnRenamed("node", "row"), "row", "left").join(counts, "row", "left")

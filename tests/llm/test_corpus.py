@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollfold.llm import personal_data, secrets
+from rollfold.llm import near_vectors, personal_data, secrets
 from rollfold.llm.components import components
 from rollfold.llm.decontaminate import find_benchmark
 from rollfold.llm.near_text import classes, without_near_duplicates
@@ -88,6 +88,19 @@ def test_links_of_vectors(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_small_groups_of_vectors_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "ORDERS", 1)  # few meetings, as in a table much larger than this one
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    r = np.random.default_rng(4)
+    large, first = r.normal(size=16) + 0.05 * r.normal(size=(400, 16)), r.normal(size=(400, 16))
+    v = np.concatenate([large, first, first + 0.3 * r.normal(size=(400, 16))])
+    found = {x.vec_id: x.n_links for x in link_vectors(spark.createDataFrame(
+        [(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<float>")).collect()}
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    paired = [i for i in range(400, 1200) if (v @ v[i] >= 0.9).sum() > 1]
+    assert len(paired) > 400 and np.mean([found[i] > 0 for i in paired]) >= 0.97
+
+
 def test_quality_of_held_out_texts(spark):
     good = lambda i: " ".join(f"{w}." if k % 9 == 0 else w.replace("w", "the") for k, w in enumerate(prose(i)))
     bad = lambda i: " ".join(f"{w.upper()}!!!" for w in prose(i))
