@@ -104,6 +104,21 @@ def keys(registers):
     return out.view("i8")
 
 
+def text_keys(texts: Sequence):
+    """Keys of each text's shingles, without repeats.
+
+    A text that repeats shingles also has the keys of its plain set: near-duplicates are defined by sets, so a text
+    must meet others that repeat the same shingles more or less often.
+    """
+    import numpy as np
+
+    out, sets = list(keys(signatures(texts))), [np.unique(s) for s in texts]
+    again = [i for i, s in enumerate(texts) if len(sets[i]) < len(s)]
+    for i, plain in zip(again, keys(signatures([sets[i] for i in again])), strict=True):
+        out[i] = np.union1d(out[i], plain)
+    return out
+
+
 def _sketch(batches):
     import numpy as np
     import pyarrow as pa
@@ -111,12 +126,11 @@ def _sketch(batches):
     for batch in batches:
         for part in slices(batch, 256):
             words = [word_hashes(t) for t in part.column("text").to_pylist()]
-            found = keys(signatures([shingles(w) for w, _ in words]))
-            none = np.array([not w for _, w in words])
-            offsets = np.cumsum([0, *np.where(none, 0, KEYS)]).astype("i4")
+            found = [k if w else k[:0] for k, (_, w) in zip(text_keys([shingles(w) for w, _ in words]), words, strict=True)]
+            offsets = np.cumsum([0, *map(len, found)]).astype("i4")
             yield pa.record_batch([
                 part.column("row"), pa.array([hashlib.md5(" ".join(w).encode()).digest() for _, w in words], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[~none].ravel()))], ["row", "same", "keys"])
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))], ["row", "same", "keys"])
 
 
 def _alike(batches):

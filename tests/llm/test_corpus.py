@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollfold.llm import near_vectors, personal_data, secrets
 from rollfold.llm.components import components
 from rollfold.llm.decontaminate import find_benchmark
-from rollfold.llm.near_text import classes, without_near_duplicates
+from rollfold.llm.near_text import KEYS, classes, text_keys, without_near_duplicates
 from rollfold.llm.near_vectors import link_vectors
 from rollfold.llm.perspectives import render_perspectives
 from rollfold.llm.quality import fit_neighbours, score_quality
@@ -67,6 +67,14 @@ def test_near_duplicates_in_a_large_family(spark):
     assert all(r.class_id == r.doc_id // 2 * 2 and r.class_size == 2 for r in classes(docs(spark, rows)).collect())
 
 
+def test_texts_that_repeat_a_passage_meet_their_shorter_copies():
+    r = np.random.default_rng(8)
+    for _ in range(60):
+        own = r.integers(0, 1 << 63, 200).astype("u8")
+        once, often = text_keys([own, np.concatenate([own, np.tile(own[:30], 999)])])
+        assert len(np.intersect1d(once, often)) >= KEYS and len(np.unique(often)) == len(often)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (41, 50), (60, 60)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
