@@ -22,7 +22,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+_EDGE = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]*PRIVATE KEY-----")
+_ESCAPED_BREAK = re.compile(r"\\+(?:[nrt]|(?=[\r\n]))")
+_JOINT = re.compile(r"""["'`]\s*[+,.]?\s*["'`]""")  # between the parts of a text written as several strings
+_HEADER = re.compile(r"^[ \t]*[A-Za-z][A-Za-z0-9-]*:.*$", re.M)
+_CIPHER = re.compile(r"^[ \t]*DEK-Info:[ \t]*[A-Z0-9-]+,[ \t]*[0-9A-Fa-f]{16,}[ \t]*$", re.M)
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{43,}+={0,2}")
 
 
@@ -88,6 +92,25 @@ def is_private_key(data: bytes) -> bool:
         return False
 
 
+def _key_blocks(text: str) -> list[tuple[int, int]]:
+    """Spans from each BEGIN line to the END line after it that hold a private key.
+
+    Line breaks may be written as escapes, as in JSON and source code, and header lines may precede the key. A key
+    whose headers name a cipher is encrypted and has no structure to read; it must be whole cipher blocks.
+    """
+    found, begin = [], None
+    for edge in _EDGE.finditer(text):
+        if edge[1] == "BEGIN":
+            begin = edge
+        elif begin:
+            body = _JOINT.sub("", _ESCAPED_BREAK.sub("\n", text[begin.end():edge.start()])).replace("\\/", "/")
+            data = _unbase64(_HEADER.sub("", body).strip("\"'`+,. \r\n\t"))
+            if is_private_key(data) or data and len(data) % 8 == 0 and _CIPHER.search(body):
+                found.append((begin.start(), edge.end()))
+            begin = None
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether a dotted text starts with a JSON header that names a signing algorithm."""
     try:
@@ -103,7 +126,7 @@ def confirmed(text: str) -> list[tuple[int, int, int]]:
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     if "PRIVATE KEY-----" in text:
-        found += [(m.start(), 4, m.end()) for m in _BLOCK.finditer(text) if is_private_key(_unbase64(m[1]))]
+        found += [(a, 4, b) for a, b in _key_blocks(text)]
     for m in _ENCODED.finditer(text):
         if any(a <= m.start() and m.end() <= b for a, k, b in found if k == 4):
             continue

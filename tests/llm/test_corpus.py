@@ -135,6 +135,21 @@ def test_secrets(spark):
     assert clean[1].startswith("[assign]' [signed_token] [private_key] ") and clean[2] is None and clean[3] == "clean"
 
 
+def test_private_key_blocks():
+    # The keys are made up: they have the shape of keys, with numbers that mean nothing.
+    body = b"\x02\x01\x00" + b"".join(b"\x02\x14" + b"\x11" * 20 for _ in range(8))
+    code = base64.b64encode(b"\x30\x81" + bytes([len(body)]) + body).decode()
+    lines = [code[i:i + 40] for i in range(0, len(code), 40)]
+    block = lambda *inner: "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *inner, "-----END RSA PRIVATE KEY-----"])
+    cipher = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", ""]
+    plain = block(*lines)
+    for key in (plain, plain.replace("\n", "\r\n"), json.dumps(plain)[1:-1], json.dumps(json.dumps(plain))[3:-3],
+                plain.replace("\n", '\\n" +\n  "'), block("Comment: made up", "", *lines),
+                block(*cipher, base64.b64encode(b"sixteen letters." * 4).decode())):
+        assert secrets.confirmed(f'{{"private_key": "{key}"}}') == [(17, 4, 17 + len(key))]
+    assert not secrets.confirmed(block("words about keys")) and not secrets.confirmed(block(*cipher, "words"))
+
+
 def test_personal_data(spark):
     text = "mail a.b@example.com, 10.0.0.256 or 10.0.0.7, card 4111 1111 1111 1111, +1 (555) 010-9999"
     kinds = [personal_data.KINDS[k] for _, k, _ in sorted(personal_data.strict(text))]
