@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from rollfold.llm.encode import slices
 from rollfold.session import new_run_dir, stage
 
-# Words of a window that count (1) or are ignored (0). The first also finds passages in which every fifth
-# word or fewer is replaced at even distances.
-MASKS = ("11110111", "1110110011", "110100110101")
+# Words of a window that count (1) or are ignored (0). Wherever a fifth of 8 to 25 words in a row is replaced, at
+# least one mask fits between the replaced words.
+MASKS = ("111111", "1101111", "11110011", "110101011", "110011011")
 WINDOW = 25  # words compared around a hit; shorter items are compared whole
 SHARE = 0.8  # of those words that must be equal
 # Benchmark words held in memory by each task at a time; larger benchmarks are compared block after block.

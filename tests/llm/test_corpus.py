@@ -1,6 +1,7 @@
 """Filters and scans of documents on small rows, odd ones included. All texts and credentials are made up."""
 
 import base64
+import itertools
 import json
 import random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollfold.llm import near_vectors, personal_data, secrets
 from rollfold.llm.components import components
-from rollfold.llm.decontaminate import find_benchmark
+from rollfold.llm.decontaminate import Benchmark, find_benchmark
 from rollfold.llm.near_text import KEYS, classes, text_keys, without_near_duplicates
 from rollfold.llm.near_vectors import link_vectors
 from rollfold.llm.perspectives import render_perspectives
@@ -45,6 +46,14 @@ def test_benchmark_passages(spark):
     assert find_benchmark(docs(spark, rows), bench.limit(0)).where("size(items) > 0").count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 9, 10, 12, 15, 20])
+def test_short_benchmark_items_with_replaced_words(size):
+    item = prose(1, size)
+    texts = [" ".join(prose(2, 9)) + " " + edited(item, *places) + " " + " ".join(prose(3, 9))
+             for places in itertools.combinations(range(size), size // 5)]
+    assert all(found == [7] for found in Benchmark([(7, " ".join(item))]).matches(texts))
+
+
 def test_near_duplicates(spark):
     base, other = prose(5), prose(6)
     rows = [(1, " ".join(base)), (2, " ".join(base).upper() + "!"), (3, edited(base, 50)), (4, edited(base, 3, 60)), (5, " ".join(other)),
