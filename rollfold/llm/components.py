@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from rollfold.session import new_run_dir, stage
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """node and component (the smallest node it reaches) of every node in ``links`` with columns a and b.
 
+    ``known`` is the result for earlier links; it stands in for them, so they need not be followed again.
+
     Each step points the neighbours of a node at the smallest node among them, first the larger ones, then the
     smaller ones, until nothing changes. Steps grow with the logarithm of the longest path.
     """
     spark = links.sparkSession
+    if known is not None:
+        links = links.select("a", "b").union(known.select("node", "component"))
     edges = links.select("a", "b").where("a != b")
     folder, seen, step = new_run_dir(spark, "components"), None, 0
     while True:

@@ -199,6 +199,7 @@ def _by_rare_shingles(loose: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The near-duplicates among ``pairs``; ``texts`` is moved, so it should hold little more than the texts they name."""
     side = lambda c: texts.select(F.col("row").alias(c), F.col("text").alias(f"text_{c}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "text_a", "b", "text_b").mapInArrow(_alike, "a long, b long")
 
@@ -220,11 +221,13 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
     each = firsts.select(F.explode("keys").alias("key"), "row")
     shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stage(each.join(shared, "key"), f"{folder}/members")
+    met = stage(members.select("row").distinct(), f"{folder}/met")
+    texts = stage(rows.select("row", "text").join(met, "row", "left_semi"), f"{folder}/texts")  # all that any pair can name
     central = members.groupBy("row").agg(F.sum("n").alias("score"))
     leaders = members.join(central, "row").groupBy("key").agg(F.max_by("row", F.struct("score", "row")).alias("leader"))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     led = members.join(leaders, "key").where("row != leader").select(*pair("row", "leader")).distinct()
-    links = stage(_verify(led, rows), f"{folder}/links")
+    links = stage(_verify(led, texts), f"{folder}/links")
 
     # What the leaders did not join is compared with neighbours in each group.
     known = components(links)
@@ -238,10 +241,9 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
              .withColumn("after", F.collect_list(F.struct("row", "component")).over(after))
              .select("row", "component", F.explode("after").alias("next")))
     near = ahead.where("next.component != component").select(*pair("row", "next.row")).distinct().join(led, ["a", "b"], "left_anti")
-    more = stage(_verify(near, rows), f"{folder}/more-links")
+    more = stage(_verify(near, texts), f"{folder}/more-links")
     if more.take(1):
-        links = links.union(more)
-        known = components(links)
+        known = components(more, known)
 
     # In groups too large for that, every pair that is still apart and shares a rare shingle is compared.
     place = lambda t: t.drop("component").join(known.withColumnRenamed("node", "row"), "row", "left").withColumn(
@@ -249,17 +251,16 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
     large = place(members.where(F.col("n") > 2 * NEIGHBOURS + 1))
     apart = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     loose = stage(large.join(apart.select("key"), "key", "left_semi").select("row", "component").distinct()
-                  .join(rows.select("row", "text"), "row"), f"{folder}/loose")
+                  .join(texts, "row"), f"{folder}/loose")
     if loose.take(1):
         rare = _by_rare_shingles(loose)
         several = rare.groupBy("shingle").agg(F.count("*").alias("texts"), F.min_by("row", F.xxhash64("row")).alias("leader"),
                                               F.min("component").alias("low"), F.max("component").alias("high"))
         rare = stage(rare.join(several.where("low < high").drop("low", "high"), "shingle"), f"{folder}/rare")
         led = rare.where((F.col("texts") > 2 * NEIGHBOURS + 1) & (F.col("row") != F.col("leader"))).select(*pair("row", "leader")).distinct()
-        found = stage(_verify(led, rows), f"{folder}/rare-led")
+        found = stage(_verify(led, loose), f"{folder}/rare-led")
         if found.take(1):
-            links = links.union(found)
-            known = components(links)
+            known = components(found, known)
             rare = place(rare)
         x, y = rare.alias("x"), rare.alias("y")
         must = _shared(F.col("x.n") + F.col("y.n"))
@@ -267,10 +268,10 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
             (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
             & (F.struct("x.n", "x.row") < F.struct("y.n", "y.row"))
             & (F.col("x.place") <= F.col("x.n") - must) & (F.col("y.place") <= F.col("y.n") - must)))
-        found = stage(_verify(met.select(*pair("x.row", "y.row")).distinct().join(led, ["a", "b"], "left_anti"), rows),
+        found = stage(_verify(met.select(*pair("x.row", "y.row")).distinct().join(led, ["a", "b"], "left_anti"), loose),
                       f"{folder}/rare-links")
         if found.take(1):
-            known = components(links.union(found))
+            known = components(found, known)
 
     classes = first.join(known.withColumnRenamed("node", "row"), "row", "left").select(
         "same", F.coalesce("component", "row").alias("class_row"))

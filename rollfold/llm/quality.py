@@ -90,14 +90,19 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = texts.join(chosen, "doc_id").select("quality", "text").limit(2 * max_labelled).mapInArrow(
-        features, "quality double, terms binary").collect()
-    x = np.frombuffer(b"".join(bytes(r.terms) for r in rows), "f4").reshape(-1, TERMS)
+        features, "quality double, terms binary").toArrow()
+    quality = rows["quality"].to_numpy()
+    x = np.empty((len(quality), TERMS), "f4")
+    for i, value in enumerate(rows["terms"]):
+        x[i] = np.frombuffer(value.as_buffer(), "f4")
+    del rows
     if not len(x):
         return Neighbours(np.zeros(TERMS, "f4"), np.zeros((TERMS, 1), "f4"), np.zeros((0, 1), "f4"), np.zeros(0))
     mean = x.mean(0)
-    values, basis = np.linalg.eigh((x - mean).T @ (x - mean))  # the right singular vectors, smallest first
-    model = Neighbours(mean, basis[:, -DIMENSIONS:].astype("f4"), None, np.array([r.quality for r in rows]))
-    v = (x - mean) @ model.basis
+    x -= mean
+    basis = np.linalg.eigh(x.T @ x)[1][:, -DIMENSIONS:].copy()  # the right singular vectors, largest last
+    model = Neighbours(mean, basis, None, quality)
+    v = x @ basis
     model.vectors = v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
     return model
 
