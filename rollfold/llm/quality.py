@@ -88,23 +88,27 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
                 yield pa.record_batch([part.column("quality"), pa.array([r.tobytes() for r in rows], pa.binary())],
                                       ["quality", "terms"])
 
+    def fit(rows):
+        import pyarrow as pa
+
+        x = np.stack([np.frombuffer(value.as_buffer(), "f4") for value in rows["terms"]])
+        mean = x.mean(0)
+        x -= mean
+        basis = np.linalg.eigh(x.T @ x)[1][:, -DIMENSIONS:].copy()  # the right singular vectors, largest last
+        v = x @ basis
+        v /= np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+        return pa.table({"mean": [mean.tobytes()], "basis": [basis.tobytes()], "vectors": [v.tobytes()],
+                         "labels": [rows["quality"].to_numpy().tobytes()]})
+
+    # One task learns from the bounded sample, so that only the finished model passes through the driver.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = texts.join(chosen, "doc_id").select("quality", "text").limit(2 * max_labelled).mapInArrow(
-        features, "quality double, terms binary").toArrow()
-    quality = rows["quality"].to_numpy()
-    x = np.empty((len(quality), TERMS), "f4")
-    for i, value in enumerate(rows["terms"]):
-        x[i] = np.frombuffer(value.as_buffer(), "f4")
-    del rows
-    if not len(x):
+    found = (texts.join(chosen, "doc_id").select("quality", "text").limit(2 * max_labelled)
+             .mapInArrow(features, "quality double, terms binary")
+             .groupBy().applyInArrow(fit, "mean binary, basis binary, vectors binary, labels binary").first())
+    if not found:
         return Neighbours(np.zeros(TERMS, "f4"), np.zeros((TERMS, 1), "f4"), np.zeros((0, 1), "f4"), np.zeros(0))
-    mean = x.mean(0)
-    x -= mean
-    basis = np.linalg.eigh(x.T @ x)[1][:, -DIMENSIONS:].copy()  # the right singular vectors, largest last
-    model = Neighbours(mean, basis, None, quality)
-    v = x @ basis
-    model.vectors = v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
-    return model
+    return Neighbours(np.frombuffer(found.mean, "f4"), np.frombuffer(found.basis, "f4").reshape(TERMS, -1),
+                      np.frombuffer(found.vectors, "f4").reshape(-1, DIMENSIONS), np.frombuffer(found.labels, "f8"))
 
 
 def score_quality(docs: DataFrame, model: Neighbours, into: str = "score") -> DataFrame:

@@ -11,17 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollfold.llm.alignment import align_documents, with_link_counts
 from rollfold.llm.decontaminate import find_benchmark
 from rollfold.llm.near_text import classes
 from rollfold.llm.near_vectors import link_vectors
 from rollfold.llm.packing import pack_documents
 from rollfold.llm.personal_data import find_personal_data
 from rollfold.llm.perspectives import render_perspectives
+from rollfold.llm.phrases import collocations
+from rollfold.llm.pieces import decode_pieces, encode_pieces
 from rollfold.llm.quality import fit_neighbours, score_quality
 from rollfold.llm.secrets import find_secrets
 from rollfold.llm.token_counts import count_tokens
 from rollfold.llm.token_records import build_index, with_starts, write_records
-from rollfold.session import new_run_dir, read_table
+from rollfold.session import new_run_dir, read_table, stage
 
 
 def _tokenizer(name: str) -> str:
@@ -85,3 +88,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more, and group them by their links."""
     return link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List the 2,000 closest phrases of two to four words in each language of the documents."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that two tokenizers give each document, and tell how common its links are in all documents."""
+    aligned = align_documents(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    found = with_link_counts(stage(aligned, new_run_dir(spark, "aligned-tokens")))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a sentencepiece model, decode it again, and give checksums of both."""
+    model = _tokenizer("piece_bpe_32k.model")
+    found = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
