@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rollfold.jobs.common import PERIOD_END, PERIOD_START
+from rollfold.jobs.common import NEXT_MONTH, PERIOD_END, PERIOD_START
 from rollfold.plans.ledger import TextSource, load_windows
 from rollfold.session import new_run_dir, read_table
 from rollfold.sinks.table import DateTable
@@ -17,7 +17,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("active_days", T.LongType()), T.StructField("row_count", T.LongType())])
 
 TEMPLATES = {"total_amount": "SUM(?)", "mean_amount": "AVG(?)", "active_days": "COUNT(DISTINCT ?)", "row_count": "COUNT(?)"}
-NEXT_MONTH = "trunc(add_months(:lo, 1), 'MONTH')"
 
 SOURCES = (
     TextSource("revenue", "SELECT *, CAST(data_ts AS DATE) AS day FROM {revenue_daily} WHERE data_ts >= :lo AND data_ts < :hi",

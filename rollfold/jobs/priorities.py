@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollfold.jobs.common import PERIOD_END, PERIOD_START
+from rollfold.jobs.common import NEXT_MONTH, PERIOD_END, PERIOD_START, REFRESH_NOW
 from rollfold.jobs.spend_loads import combined_sql, run_refresh, spend_parts_sql
-from rollfold.plans.rollup import load_sources, retire_source, union_parts
-from rollfold.plans.spend import (BILLED_SOURCE, DEFAULT_ORDER, ENABLED_FEEDS, MANUAL_SOURCE, SPEND_KEY, SpendInputs,
-                                  spend_sources, spend_target)
+from rollfold.plans.rollup import load_sources, refresh_chunk_by_chunk, retire_source, union_parts
+from rollfold.plans.spend import (BILLED_SOURCE, DEFAULT_ORDER, ENABLED_FEEDS, MANUAL_SOURCE, SPEND_KEY, SPEND_TARGET, SpendInputs,
+                                  spend_sources, spend_store, spend_target)
 from rollfold.session import new_run_dir
 
 
@@ -29,6 +34,31 @@ def winners(rows: DataFrame) -> DataFrame:
             .select(*SPEND_KEY, "best.source_name", "sources", *[f"best.{c}" for c in figures]))
 
 
+def calendar_window_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch the spend target up month by month, stopping once on the way, and count what each source loaded and kept."""
+    root = new_run_dir(spark, "calendar_window_refresh")
+    store, inputs, loaded = spend_store(spark, root), SpendInputs.with_billed(spark, folder), []
+    store.checkpoints.write(SPEND_TARGET, dt.datetime(2023, 11, 14))
+    order = (*DEFAULT_ORDER, BILLED_SOURCE)
+    for run, stop_after in (("first", 2), ("rest", None)):
+        sources = [replace(s, window_end=NEXT_MONTH) for s in spend_sources(inputs, f"{root}/{run}", order)]
+        loaded += refresh_chunk_by_chunk(spend_target(), sources, store, REFRESH_NOW, f"{root}/{run}", stop_after)
+    return keys_by_source(spark, loaded, order)
+
+
+def keys_by_source(spark: SparkSession, loaded: Sequence[tuple[dt.datetime, dt.datetime, DataFrame]], names: Sequence[str]) -> DataFrame:
+    """Per loaded window and source: the keys that the source supplied, and those whose figures the target took from it."""
+    every = spark.createDataFrame([(lo.date(), hi.date(), n) for lo, hi, _ in loaded for n in names],
+                                  "window_start date, window_end date, source_name string")
+    rows = reduce(DataFrame.unionByName, [staged.withColumn("window_start", F.lit(lo.date())) for lo, _, staged in loaded])
+    best = F.max_by("_source", "_priority").alias("winner")
+    keys = rows.groupBy("window_start", *SPEND_KEY).agg(best, F.collect_set("_source").alias("sources"))
+    found = (keys.select("window_start", "winner", F.explode("sources").alias("source_name"))
+             .groupBy("window_start", "source_name").agg(F.count("*").alias("keys_loaded"), F.count_if(F.col("winner") == F.col("source_name")).alias("keys_kept")))
+    return every.join(found, ["window_start", "source_name"], "left").select(
+        "window_start", "window_end", "source_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("keys_loaded", "keys_kept")])
+
+
 def retire_spend_source(spark: SparkSession, folder: str) -> DataFrame:
     """The spend target after provider 12's feed was retired from it; invoice lines rank below every feed here."""
     root = new_run_dir(spark, "retire_spend_source")
@@ -72,3 +102,18 @@ FROM s GROUP BY {", ".join(SPEND_KEY)}
 RETIRE_SPEND_SOURCE_SQL = combined_sql(
     [p for k, p in enumerate(spend_parts_sql()) if _NAMES[k] != "feed_12"]
     + [f"SELECT 0.5 AS prio, * FROM ({NORMALIZE_BILLED_SQL})"])
+
+# DuckDB text of the keys that each source supplied and kept per calendar window.
+CALENDAR_WINDOW_REFRESH_SQL = f"""
+WITH s AS ({" UNION ALL ".join([*spend_parts_sql(), f"SELECT {len(_NAMES) - 1} AS prio, * FROM ({NORMALIZE_BILLED_SQL})"])}),
+w AS (SELECT *, MAX(prio) OVER (PARTITION BY {", ".join(SPEND_KEY)}) AS best,
+             GREATEST(DATE '2023-11-15', CAST(DATE_TRUNC('month', data_date) AS DATE)) AS window_start
+      FROM s WHERE data_date >= DATE '2023-11-15'),
+windows AS (SELECT UNNEST([DATE '2023-11-15', DATE '2023-12-01', DATE '2024-01-01', DATE '2024-02-01', DATE '2024-03-01']) AS window_start),
+names AS (SELECT UNNEST(RANGE({len(_NAMES)})) AS prio)
+SELECT windows.window_start, CAST(DATE_TRUNC('month', windows.window_start) + INTERVAL 1 MONTH AS DATE) AS window_end,
+       [{", ".join(f"'{n}'" for n in _NAMES)}][names.prio + 1] AS source_name, COUNT(w.prio) AS keys_loaded,
+       COUNT(*) FILTER (WHERE w.prio = w.best) AS keys_kept
+FROM windows CROSS JOIN names LEFT JOIN w ON w.window_start = windows.window_start AND w.prio = names.prio
+GROUP BY ALL
+"""

@@ -1,17 +1,18 @@
 """The rollup of one time range, and the refresh, restatement, backfill and trial runs built on it.
 
-A refresh computes every pending chunk in one job: the range
-``[first chunk start, last chunk start + size)`` is loaded from all selected
+A refresh computes every pending window in one job: the range from the first
+window's start to the last one's end is loaded from all selected
 sources at once, each source's aggregate is staged once (one scan per
 source), the sources are combined by priority, and the target's date
 partitions in the range are replaced.  The result equals a chunk-by-chunk
-loop because every group lies inside one chunk: the target's time column is
-a date and chunks start at midnight.
+loop because every group lies inside one window: the target's time column is
+a date and windows start at midnight.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -256,60 +257,72 @@ def _day(t: dt.datetime) -> dt.date:
     return t.date()
 
 
-def shared_window(sources: Sequence[SourceSpec], start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, list[SourceSpec]]:
-    """The latest window end that an enabled source asks for on the chunk from ``start`` to ``end``, and the sources read up to it.
+def pending_windows(target: TargetSpec, sources: Sequence[SourceSpec], processed: dt.datetime,
+                    now: dt.datetime) -> tuple[list[tuple[dt.datetime, dt.datetime]], list[SourceSpec]]:
+    """The windows still to load, one after another without a gap, and the sources to read over them.
 
-    One end serves the delete, every source's load and the next step, so no source's rows are deleted without being reloaded.
+    A window is a chunk long unless enabled sources give its end as an expression of its start; the latest such end then
+    serves the delete and every source, so no source's rows are deleted without being reloaded.  The last window is the
+    one that holds ``now``.
     """
-    ends = [custom_chunk_end(start, end, s.window_end) for s in sources if s.enabled and s.window_end]
-    return max([end, *ends]), [replace(s, window_end=None) for s in sources]
+    ends = sorted({s.window_end for s in sources if s.enabled and s.window_end})
+    sources = [replace(s, window_end=None) for s in sources]
+    size = dt.timedelta(minutes=target.chunk_size)
+    starts = chunk_starts(processed, now, target.chunk_size, target.cadence)
+    if not ends or not starts:
+        return [(lo, lo + size) for lo in starts], sources
+    windows, lo, last = [], starts[0], last_allowed_start(now, target.cadence, target.chunk_size)
+    while lo <= last:
+        windows.append((lo, max(custom_chunk_end(lo, lo + size, e) for e in ends)))
+        lo = windows[-1][1]
+    return windows, sources
 
 
-def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, now: dt.datetime,
-            run_dir: str, on_error: str = "raise", hold_checkpoint: dt.datetime | None = None,
-            log_details: bool = True) -> list[tuple[str, str, str]]:
-    """Delete and reload every pending chunk of ``target``, then store the next checkpoint.
+def load_windows(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, windows: Sequence[tuple[dt.datetime, dt.datetime]],
+                 run_dir: str, on_error: str = "raise", log_details: bool = True) -> tuple[list[tuple[str, str, str]], DataFrame | None]:
+    """Delete and reload neighbouring windows of the target in one job, and log each source's rows per window.
 
-    Older rows stay.  With ``on_error="continue"`` a failing source is logged
-    as ``FAIL`` and skipped, and the checkpoint is held.  ``hold_checkpoint``
-    stores that value instead of the readiness rule (used by restatement).
+    Returns the events of :func:`load_sources` and the rows of every source as they were stored for this load.
     """
-    sources = store.in_use(target, sources)
-    processed = store.checkpoints.get(target.name)
-    starts = chunk_starts(processed, now, target.chunk_size, target.cadence)
-    if not starts:
-        return []
-    lo = starts[0]
-    hi, sources = shared_window(sources, starts[-1], starts[-1] + dt.timedelta(minutes=target.chunk_size))
+    starts = [lo for lo, _ in windows]
+    lo, hi = starts[0], windows[-1][1]
     parts, events = load_sources(target, sources, lo, hi, on_error=on_error)
     event_time = dt.datetime.now().replace(microsecond=0)
-    log_rows = []
+    log_rows, staged = [], None
     if parts:
         staged = stage(union_parts(parts), f"{run_dir}/sources")
-        tcol = target.time_column
-        per_day = staged.groupBy("_source", tcol).count().collect()
-        days = {r[1] for r in per_day}
-        rows = combine_parts(target, parts, staged)
-        store.table.replace_range(rows, _day(lo), _day(hi), None, days=days)
+        per_day = staged.groupBy("_source", target.time_column).count().collect()
+        store.table.replace_range(combine_parts(target, parts, staged), _day(lo), _day(hi), None, days={r[1] for r in per_day})
         if log_details:
             counts: dict[tuple[str, int], int] = {}
             for name, day, n in per_day:
-                i = int((dt.datetime.combine(day, dt.time()) - lo).total_seconds() // 60 // target.chunk_size)
-                i = min(i, len(starts) - 1)  # a window may end after its chunk
+                i = bisect_right(starts, dt.datetime.combine(day, dt.time())) - 1
                 counts[(name, i)] = counts.get((name, i), 0) + n
-            for name, status, _ in events:
-                if status == "PASS":
-                    for i, s in enumerate(starts):
-                        log_rows.append((event_time, target.name, name, s.date(), "PASS",
-                                         int(counts.get((name, i), 0)), f"chunk {s.date()} loaded"))
-    for name, status, msg in events:
-        if status != "PASS":
-            for s in starts:
-                log_rows.append((event_time, target.name, name, s.date(), status, 0, msg))
+            log_rows = [(event_time, target.name, name, s.date(), "PASS", counts.get((name, i), 0), f"chunk {s.date()} loaded")
+                        for name, status, _ in events if status == "PASS" for i, s in enumerate(starts)]
+    log_rows += [(event_time, target.name, name, s.date(), status, 0, msg)
+                 for name, status, msg in events if status != "PASS" for s in starts]
     if log_rows:
         store.log.append(log_rows)
-    failed = any(st == "FAIL" for _, st, _ in events)
-    if not failed:
+    return events, staged
+
+
+def refresh(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, now: dt.datetime,
+            run_dir: str, on_error: str = "raise", hold_checkpoint: dt.datetime | None = None,
+            log_details: bool = True) -> list[tuple[str, str, str]]:
+    """Delete and reload every pending window of ``target`` at once, then store the next checkpoint.
+
+    Older rows stay.  With ``on_error="continue"`` a failing source is logged
+    as ``FAIL`` and skipped, and the checkpoint is held.  ``hold_checkpoint``
+    stores that value instead of the readiness rule (used by restatement).
+    """
+    sources = store.in_use(target, sources)
+    processed = store.checkpoints.get(target.name)
+    windows, sources = pending_windows(target, sources, processed, now)
+    if not windows:
+        return []
+    events, _ = load_windows(target, sources, store, windows, run_dir, on_error, log_details)
+    if not any(status == "FAIL" for _, status, _ in events):
         if hold_checkpoint is not None:
             new = hold_checkpoint
         else:
@@ -335,30 +348,23 @@ def backfill(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetSto
     return refresh(target, sources, store, now, run_dir)
 
 
-def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore,
-                           now: dt.datetime, run_dir: str, stop_after: int | None = None) -> int:
-    """Load one chunk at a time in time order, storing the checkpoint after each.
+def refresh_chunk_by_chunk(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, now: dt.datetime, run_dir: str,
+                           stop_after: int | None = None) -> list[tuple[dt.datetime, dt.datetime, DataFrame | None]]:
+    """Load one window at a time in time order, storing the checkpoint after each.
 
-    A later call resumes from the stored checkpoint.  Returns the number of
-    chunks loaded; ``stop_after`` stops early (as a failure would).
+    A later call resumes from the stored checkpoint.  Returns the windows
+    loaded, each with its sources' stored rows; ``stop_after`` stops early (as
+    a failure would).
     """
     sources = store.in_use(target, sources)
-    done = 0
     step = dt.timedelta(minutes=first_step(target.cadence, target.chunk_size))
-    while True:
-        processed = store.checkpoints.get(target.name)
-        starts = chunk_starts(processed, now, target.chunk_size, target.cadence)
-        if not starts or (stop_after is not None and done >= stop_after):
-            return done
-        lo = starts[0]
-        hi, bound = shared_window(sources, lo, lo + dt.timedelta(minutes=target.chunk_size))
-        parts, _ = load_sources(target, bound, lo, hi)
-        if parts:
-            staged = stage(union_parts(parts), f"{run_dir}/chunk{done}/sources")
-            rows = combine_parts(target, parts, staged)
-            store.table.replace_range(rows, _day(lo), _day(hi), None)
+    windows, sources = pending_windows(target, sources, store.checkpoints.get(target.name), now)
+    done = []
+    for lo, hi in windows[:stop_after]:
+        _, staged = load_windows(target, sources, store, [(lo, hi)], f"{run_dir}/chunk{len(done)}")
         store.checkpoints.write(target.name, hi - step)
-        done += 1
+        done.append((lo, hi, staged))
+    return done
 
 
 def retire_source(target: TargetSpec, sources: Sequence[SourceSpec], store: TargetStore, name: str, run_dir: str) -> set[dt.date]:

@@ -121,5 +121,26 @@ def test_window_end_serves_every_source_and_the_delete(spark, load):
     store.checkpoints.write("t", d(2023, 12, 31))
     load(target, sources, store, d(2024, 1, 2), f"{root}/run")
     got = {(r.data_date.day, r.k, r.n) for r in store.table.read().collect()}
-    last = 3 if load is refresh else 2  # chunk by chunk, the first window already covers both days
-    assert got == {(day, k, 1) for day in range(1, last + 1) for k in (1, 2)} | {(day, 9, 9) for day in range(last + 1, 5) if day > 2}
+    assert got == {(day, k, 1) for day in (1, 2) for k in (1, 2)} | {(3, 9, 9), (4, 9, 9)}  # the first window holds both days
+    log = {(r.event_source, r.chunk_start, r.rows_loaded) for r in store.log.read().collect()}
+    assert log == {("plain", dt.date(2024, 1, 1), 2), ("ahead", dt.date(2024, 1, 1), 2)}
+
+
+def test_calendar_windows_load_alike_at_once_and_one_by_one(spark):
+    """Windows of uneven length, one of them shorter than a chunk: same rows and same log either way."""
+    schema = T.StructType([T.StructField("data_date", T.DateType()), T.StructField("n", T.LongType())])
+    target = TargetSpec("t", ("data_date",), 0, (Measure("n", "n"),), schema, chunk_size=1440 * 30)
+    rows = spark.range(100).select(F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("data_date"), F.col("id").alias("n"))
+    read = lambda lo, hi: rows.where((F.col("data_date") >= lo.date()) & (F.col("data_date") < hi.date()))
+    source = SourceSpec("s", read, window_end="trunc(add_months(:lo, 1), 'MONTH')")
+    found = []
+    for load in (refresh, refresh_chunk_by_chunk):
+        root = new_run_dir(spark, "test_calendar_windows")
+        store = TargetStore(DateTable(spark, f"{root}/t", schema), CheckpointStore(spark, f"{root}/c"),
+                            ReadinessStore(spark, f"{root}/r"), LoadLog(spark, f"{root}/l"))
+        store.checkpoints.write("t", dt.datetime(2024, 1, 14))
+        load(target, [source], store, dt.datetime(2024, 3, 2, 5), f"{root}/run")
+        found.append((sorted(map(tuple, store.table.read().collect())),
+                      sorted((r.chunk_start, r.rows_loaded) for r in store.log.read().collect())))
+    assert found[0] == found[1]
+    assert found[0][1] == [(dt.date(2024, 1, 15), 17), (dt.date(2024, 2, 1), 29), (dt.date(2024, 3, 1), 31)]

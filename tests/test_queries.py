@@ -21,6 +21,7 @@ CASES = [
     (audits.unconverted_spend_audit, audits.UNCONVERTED_SPEND_AUDIT_SQL),
     (priorities.spend_by_source_winner, priorities.SPEND_BY_SOURCE_WINNER_SQL),
     (priorities.retire_spend_source, priorities.RETIRE_SPEND_SOURCE_SQL),
+    (priorities.calendar_window_refresh, priorities.CALENDAR_WINDOW_REFRESH_SQL),
     (ledger.monthly_ledger_load, ledger.MONTHLY_LEDGER_LOAD_SQL),
     (mutations.range_delete_target, mutations.RANGE_DELETE_TARGET_SQL),
     (mutations.guarded_account_upsert, mutations.GUARDED_ACCOUNT_UPSERT_SQL),
