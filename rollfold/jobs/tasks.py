@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollfold.functions.timegrid import ntz, seconds_between, whole_seconds_between
-from rollfold.operators.hierarchy import flatten_hierarchy
+from rollfold.operators.hierarchy import blocked_by_broken, flatten_hierarchy, paths_from_roots
 from rollfold.operators.reports import last_completion as completion_of, latest_per_key, recent_rows
 from rollfold.session import read_table
 
@@ -60,6 +60,38 @@ def task_status_report(spark: SparkSession, folder: str) -> DataFrame:
         .orderBy(F.col("path").asc_nulls_last(), F.col("level"), F.col("name"))
 
 
+def failure_impact_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every suspended or failed step, how many steps it holds up, and which broken step above it to mend first."""
+    nodes = read_table(spark, folder, "task_nodes")
+    paths = paths_from_roots(nodes)
+    last = latest_runs(read_table(spark, folder, "task_runs"), STATUS_NOW).select("name", F.col("state").alias("run_state"))
+    reason = F.when(F.col("state") == "suspended", F.col("state")).when(F.col("run_state").isin("FAILED", "CANCELLED"), F.col("run_state"))
+    broken = (nodes.select("name", "state").join(last, "name", "left").join(paths, "name")
+              .select("name", F.size("names").cast("bigint").alias("level"), reason.alias("reason")).where("reason is not null"))
+    return broken.join(blocked_by_broken(paths, broken), "name").select(
+        "name", "level", "reason", "blocked_steps", "blocked_by", "root_cause")
+
+
+FAILURE_IMPACT_REPORT_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT name, [name] AS names FROM task_nodes WHERE predecessor IS NULL
+  UNION ALL SELECT n.name, list_append(t.names, n.name) FROM task_nodes n JOIN tree t ON n.predecessor = t.name
+), last AS (
+  SELECT name, state FROM task_runs WHERE scheduled_time < TIMESTAMP '2024-04-01' AND state <> 'EXECUTING'
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY scheduled_time DESC, run_id DESC) = 1
+), broken AS (
+  SELECT t.name, t.names, CASE WHEN n.state = 'suspended' THEN n.state ELSE l.state END AS reason
+  FROM tree t JOIN task_nodes n USING (name) LEFT JOIN last l USING (name)
+  WHERE n.state = 'suspended' OR l.state IN ('FAILED', 'CANCELLED')
+)
+SELECT name, CAST(len(names) AS BIGINT) AS level, reason,
+       (SELECT COUNT(*) FROM tree t WHERE list_contains(t.names, b.name)) - 1 AS blocked_steps,
+       (SELECT arg_max(o.name, len(o.names)) FROM broken o WHERE o.name <> b.name AND list_contains(b.names, o.name)) AS blocked_by,
+       (SELECT arg_min(o.name, len(o.names)) FROM broken o WHERE list_contains(b.names, o.name)) AS root_cause
+FROM broken b
+"""
+
+
 def last_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Latest completion of one step among its runs scheduled in the past day; unfinished runs last."""
     name, now = "BIX.CTRL.ALPHA_DETECT_0000", dt.datetime(2024, 3, 31, 12, 0)

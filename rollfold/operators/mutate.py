@@ -120,25 +120,6 @@ def guarded_upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str], al
     return table.unionByName(new, allowMissingColumns=True)
 
 
-def membership_flag(df: DataFrame, column: str, other: DataFrame, other_column: str, name: str) -> DataFrame:
-    """``column IN (SELECT other_column ...)`` as a three-valued column.
-
-    TRUE on a match; FALSE on a miss when the list holds no NULL; NULL on a
-    miss when it does, or when the value itself is NULL and the list is not empty.
-    """
-    values = other.select(F.col(other_column).alias("_v")).where(F.col("_v").isNotNull()).distinct() \
-        .withColumn("_in", F.lit(True))
-    has_null, n = other.agg(F.max(F.col(other_column).isNull().cast("int")), F.count(F.lit(1))).first()
-    j = df.join(values, df[column] == values["_v"], "left")
-    if not n:
-        flag = F.lit(False)
-    else:
-        flag = (F.when(F.col("_in"), F.lit(True))
-                .when(F.col(column).isNull() | F.lit(bool(has_null)), F.lit(None).cast("boolean"))
-                .otherwise(F.lit(False)))
-    return j.withColumn(name, flag).drop("_v", "_in")
-
-
 def rekey_migrate(child: DataFrame, parent: DataFrame, natural_key: Sequence[str], parent_id: str,
                   renames: dict[str, str] | None = None, defaults: dict[str, object] | None = None,
                   drop: Sequence[str] = ()) -> DataFrame:

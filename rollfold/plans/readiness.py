@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,33 @@ def latest_day(df: DataFrame, name: F.Column, now: dt.datetime, arrival: str | N
     return df.where(cond).groupBy(name.alias("source_name")).agg(F.max(F.to_date(time)).alias("latest_day"))
 
 
+def complete_days(df: DataFrame, name: str, first: dt.date, last: dt.date, now: dt.datetime, arrival: str | None = None,
+                  time: str = "data_ts", weeks: int = 4, share: float = 0.5) -> DataFrame:
+    """Per source (column ``name``) and day from ``first`` to ``last``: rows, expected_rows, complete and ready.
+
+    Rows count once they had arrived by ``now``, as in :func:`latest_day`.  A day is expected to bring the mean of the same
+    weekday in the ``weeks`` before it, is complete from ``share`` of that on, and ready while no listed day before it is
+    incomplete.  Every source with any row is listed, also without a counted one.
+    """
+    start = first - dt.timedelta(days=7 * weeks)
+    counted = (F.col(arrival) <= ntz(now)) if arrival else (F.col(time) < ntz(now))
+    inside = counted & (F.col(time) >= ntz(start)) & (F.col(time) < ntz(last + dt.timedelta(days=1)))
+    seen = df.groupBy(name, F.when(inside, F.to_date(time)).alias("data_date")).agg(F.count("*").alias("rows"))
+    days = seen.select(name).distinct().withColumn("data_date", F.explode(F.sequence(F.lit(start), F.lit(last))))
+    series = days.join(seen, [name, "data_date"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    in_order = Window.partitionBy(name).orderBy("data_date")
+    usual = sum(F.lag("rows", 7 * k).over(in_order) for k in range(1, weeks + 1)) / weeks
+    found = series.withColumn("expected_rows", usual).where(F.col("data_date") >= F.lit(first))
+    found = found.withColumn("complete", F.col("rows") >= F.col("expected_rows") * share)
+    return found.withColumn("ready", F.bool_and("complete").over(in_order))
+
+
+def latest_complete_day(df: DataFrame, name: str, first: dt.date, now: dt.datetime, **rule) -> DataFrame:
+    """``source_name, latest_day`` such that a source is ready up to its last day before ``now`` that is ready in ``complete_days``."""
+    days = complete_days(df, name, first, now.date() - dt.timedelta(days=1), now, **rule)
+    return days.where("ready").groupBy(F.col(name).alias("source_name")).agg(F.date_add(F.max("data_date"), 1).alias("latest_day"))
+
+
 def next_checkpoint(readiness: DataFrame, enabled: Sequence[str], old: dt.datetime, target: str) -> DataFrame:
     """One row ``target_name, old_checkpoint, new_checkpoint``.
 

@@ -35,6 +35,7 @@ CASES = [
     (finance.flexible_grain_revenue_rollup, finance.FLEXIBLE_GRAIN_REVENUE_ROLLUP_SQL),
     (finance.row_grain_mask, finance.ROW_GRAIN_MASK_SQL),
     (tasks.latest_run_per_task, tasks.LATEST_RUN_PER_TASK_SQL),
+    (tasks.failure_impact_report, tasks.FAILURE_IMPACT_REPORT_SQL),
     (tasks.run_duration_summary, tasks.RUN_DURATION_SUMMARY_SQL),
     (shares.share_flat_apply, shares.SHARE_FLAT_APPLY_SQL),
     (streams.stream_auction_rollup, streams.STREAM_AUCTION_ROLLUP_SQL),

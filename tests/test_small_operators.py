@@ -11,8 +11,8 @@ from rollfold.functions.mask import decode_mask_col, mask_from_names_col
 from rollfold.operators.aggregate import Measure, fill_template, grain_aggregate, staged_rollup
 from rollfold.operators.filters import conform, drop_all_zero, map_columns, quarantine_split, source_gate, update_where
 from rollfold.operators.hierarchy import flatten_hierarchy
-from rollfold.operators.joins import align_facts, lookup_default, lookup_fallback
-from rollfold.operators.mutate import append_rows, delete_using, guarded_upsert, membership_flag, update_from
+from rollfold.operators.joins import align_facts, lookup_default, lookup_fallback, membership
+from rollfold.operators.mutate import append_rows, delete_using, guarded_upsert, update_from
 from rollfold.operators.reports import latest_per_key, recent_rows
 from rollfold.plans.calendar import chunk_bounds
 from rollfold.plans.rollup import custom_chunk_end
@@ -68,13 +68,25 @@ def test_update_from_delete_using_guarded(spark):
 def test_membership_three_valued(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "v long")
     with_null = spark.createDataFrame([(1,), (None,)], "v long")
-    got = {r[0]: r[1] for r in membership_flag(df, "v", with_null, "v", "hit").collect()}
+    got = {r[0]: r[1] for r in membership(df, ["v"], with_null, "hit").collect()}
     assert got == {1: True, 2: None, None: None}
     no_null = spark.createDataFrame([(1,)], "v long")
-    got = {r[0]: r[1] for r in membership_flag(df, "v", no_null, "v", "hit").collect()}
+    got = {r[0]: r[1] for r in membership(df, ["v"], no_null, "hit").collect()}
     assert got == {1: True, 2: False, None: None}
 
 
+def test_membership_of_pairs_with_unknown_parts(spark):
+    """Every pair against every small list of pairs, by trying out all values that a null may stand for."""
+    some = [1, 2, None]
+    pairs = [(a, b) for a in some for b in some]
+    df = spark.createDataFrame([*pairs, (1, 1)], "a long, b long")
+    for members in ([], [(1, 1)], [(1, None)], [(None, 2), (2, 1)], [(None, None)]):
+        could = lambda p, q: all(x is None or y is None or x == y for x, y in zip(p, q))
+        expect = {p: True if None not in p and p in members else None if any(could(p, m) for m in members) else False for p in pairs}
+        got = membership(df, ["a", "b"], spark.createDataFrame(members, "x long, y long"), "hit").collect()
+        assert len(got) == 10 and {(r.a, r.b): r.hit for r in got} == expect, members
+
+
 def test_lookups_and_alignment(spark):
     fact = spark.createDataFrame([("a", 1), ("z", 2)], "k string, n long")
     dim = spark.createDataFrame([("a", 1, 100)], "k string, n long, id long")
