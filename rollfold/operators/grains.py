@@ -40,7 +40,7 @@ class _Parts:
         if self.distinct:
             return F.count_distinct(self.distinct).alias(self.measure.name)
         total = [F.expr(f"{'SUM' if k == 'COUNT' else k}(`{c}`)") for c, k in self.parts.items()]
-        return (total[0] if len(total) == 1 else total[0] / total[1]).alias(self.measure.name)
+        return (total[0] if len(total) == 1 else total[0].cast("double") / total[1]).alias(self.measure.name)
 
 
 def load_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], measures: Sequence[Measure], root: str) -> dict[str, DataFrame]:

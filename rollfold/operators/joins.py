@@ -58,6 +58,7 @@ def membership(df: DataFrame, columns: Sequence[str], members: DataFrame, name:
     known = lambda cols: [F.when(F.col("_value").bitwiseOR(F.col("_member")).bitwiseAND(F.lit(1 << i)) == 0, F.col(c)).alias(f"_k{i}") for i, c in zip(at, cols, strict=True)]
     keys = [f"_k{i}" for i in at]
     masks = F.explode(F.array(*map(F.lit, every)))
+    members = members.toDF(*[f"_m{i}" for i in at])
     held = members.distinct().select("*", unknown(members.columns).alias("_member")).withColumn("_value", masks)
     held = held.select("_value", "_member", *known(members.columns)).distinct()
     values = df.select(*[F.col(c).alias(f"_v{i}") for i, c in zip(at, columns, strict=True)]).distinct()

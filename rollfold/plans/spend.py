@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +92,10 @@ class SpendInputs:
         """The same tables and the invoice lines."""
         return replace(cls.from_folder(spark, folder), billed=read_table(spark, folder, "billed_spend"))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables by name; invoice lines only where they are read."""
+        return {f.name: t for f in fields(self) if (t := getattr(self, f.name)) is not None}
+
     def loaded_before(self, when: dt.datetime) -> "SpendInputs":
         """The feed as it stood when only rows loaded before ``when`` had arrived."""
         return replace(self, feed=self.feed.where(F.col("loaded_at") < ntz(when)))

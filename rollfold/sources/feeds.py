@@ -343,11 +343,12 @@ def normalize_manual(manual: DataFrame, accounts: DataFrame, rates: DataFrame, l
     return _finish(attach_rate(mapped, rates))
 
 
-def normalize_billed(billed: DataFrame, accounts: DataFrame, networks: DataFrame, rates: DataFrame, lo, hi) -> DataFrame:
+def normalize_billed(billed: DataFrame, accounts: DataFrame, networks: DataFrame, rates: DataFrame, lo, hi,
+                     with_provider: bool = False) -> DataFrame:
     """Daily spend rows of invoice lines of all providers.
 
     Lines match an account on account text and provider; others are left out.  An account without a network gets its
-    provider's smallest one.  NULL figures count as 0, and providers with equal keys are summed.
+    provider's smallest one.  NULL figures count as 0, and providers with equal keys are summed unless ``with_provider``.
     """
     rows = billed.where(in_window(F.col("data_ts"), lo, hi))
     count = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
@@ -357,10 +358,10 @@ def normalize_billed(billed: DataFrame, accounts: DataFrame, networks: DataFrame
                 F.sum("spend_rest").alias("spend_rest")))
     default = networks.groupBy("provider_id").agg(F.min("network_name_id").alias("default_network"))
     mapped = pre.join(accounts, ["account_id", "provider_id"]).join(default, "provider_id", "left").select(
-        "data_date", F.coalesce("product_line_id", F.lit(UNMAPPED)).alias("product_line_id"),
+        "provider_id", "data_date", F.coalesce("product_line_id", F.lit(UNMAPPED)).alias("product_line_id"),
         F.coalesce("bi_account_id", F.lit(UNMAPPED)).alias("bi_account_id"),
         F.coalesce("network_name_id", "default_network").alias("network_name_id"), "network_type_id", "currency_code", *SUMMED)
-    return _finish(attach_rate(mapped, rates))
+    return _finish(attach_rate(mapped, rates), ["provider_id"] if with_provider else [])
 
 
 def normalize_auctions(auctions: DataFrame, accounts: DataFrame, rates: DataFrame, lo, hi) -> DataFrame:

@@ -8,31 +8,15 @@ one late row reads no other day.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollfold.plans.rollup import combine_parts, load_sources
-from rollfold.plans.spend import SpendInputs, spend_sources, spend_target
+from rollfold.plans.changes import reload_days
+from rollfold.plans.spend import SpendInputs
 from rollfold.sinks.table import DateTable
-from rollfold.sources.feeds import in_window
-
-
-def day_spans(days: Iterable[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Runs of neighbouring days as half-open time ranges."""
-    spans, one = [], dt.timedelta(days=1)
-    for d in sorted(days):
-        lo = dt.datetime.combine(d, dt.time())
-        if spans and spans[-1][1] == lo:
-            spans[-1] = (spans[-1][0], lo + one)
-        else:
-            spans.append((lo, lo + one))
-    return spans
 
 
 def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: str):
@@ -41,7 +25,6 @@ def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: s
     The first batch also loads the days that only the stored sources have.
     """
     spark = table.spark
-    target = spend_target()
     day = F.to_date("data_ts")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
@@ -51,15 +34,8 @@ def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: s
         if batch_id == 0:
             dates = dates.union(inputs.manual.select(day)).union(inputs.auctions.select(day))
         days = {r[0] for r in dates.distinct().collect()}
-        if not days:
-            return
-        spans = day_spans(days)
-        touched = lambda t: t.where(reduce(lambda x, y: x | y, [in_window(F.col("data_ts"), *s) for s in spans]))
         landed = spark.read.schema(T.StructType([*inputs.feed.schema, T.StructField("landed_day", T.DateType())])).parquet(landing)
-        stored = replace(inputs, feed=landed.where(F.col("landed_day").isin(*days)).select(*inputs.feed.columns),
-                         manual=touched(inputs.manual), auctions=touched(inputs.auctions))
-        run = f"{work}/batch={batch_id}"
-        parts, _ = load_sources(target, spend_sources(stored, run), spans[0][0], spans[-1][1])
-        table.replace_days(combine_parts(target, parts), days, f"{run}/rows")
+        feed = landed.where(F.col("landed_day").isin(*days)).select(*inputs.feed.columns)
+        reload_days(replace(inputs, feed=feed), days, table, f"{work}/batch={batch_id}")
 
     return restate

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollfold.jobs import audits, auctions, chain, finance, ledger, mutations, priorities, quality, shares, spend_feeds, spend_loads, streams, tasks
+from rollfold.jobs import accounts, audits, auctions, chain, closing, deliveries, finance, ledger, mutations, priorities, quality, shares, spend_feeds, spend_loads, streams, tasks
 from tests.support import check_against_sql
 
 CASES = [
@@ -18,11 +18,19 @@ CASES = [
     (spend_loads.refresh_by_chunk_loop, spend_loads.REFRESH_BY_CHUNK_LOOP_SQL),
     (spend_loads.refresh_continue_on_error, spend_loads.REFRESH_CONTINUE_ON_ERROR_SQL),
     (audits.restate_drift, audits.RESTATE_DRIFT_SQL),
+    (audits.restate_late_inputs, audits.RESTATE_LATE_INPUTS_SQL),
     (audits.unconverted_spend_audit, audits.UNCONVERTED_SPEND_AUDIT_SQL),
     (priorities.spend_by_source_winner, priorities.SPEND_BY_SOURCE_WINNER_SQL),
     (priorities.retire_spend_source, priorities.RETIRE_SPEND_SOURCE_SQL),
     (priorities.calendar_window_refresh, priorities.CALENDAR_WINDOW_REFRESH_SQL),
     (ledger.monthly_ledger_load, ledger.MONTHLY_LEDGER_LOAD_SQL),
+    (deliveries.delivery_completeness, deliveries.DELIVERY_COMPLETENESS_SQL),
+    (deliveries.feed_schema_drift, deliveries.FEED_SCHEMA_DRIFT_SQL),
+    (accounts.active_accounts_trailing, accounts.ACTIVE_ACCOUNTS_TRAILING_SQL),
+    (accounts.account_mapping_health, accounts.ACCOUNT_MAPPING_HEALTH_SQL),
+    (finance.revenue_grain_targets, finance.REVENUE_GRAIN_TARGETS_SQL),
+    (closing.invoice_true_up, closing.INVOICE_TRUE_UP_SQL),
+    (closing.publish_finance_release, closing.PUBLISH_FINANCE_RELEASE_SQL),
     (mutations.range_delete_target, mutations.RANGE_DELETE_TARGET_SQL),
     (mutations.guarded_account_upsert, mutations.GUARDED_ACCOUNT_UPSERT_SQL),
     (mutations.delete_retired_accounts, mutations.DELETE_RETIRED_ACCOUNTS_SQL),
@@ -48,6 +56,24 @@ def test_query_matches_sql(spark, sf, job, sql):
     check_against_sql(job(spark, sf), sf, sql)
 
 
+def test_monthly_profit_and_loss(spark, sf):
+    """Ad spend against SQL, and every other part against the job or table that it sums up."""
+    from tests.support import duck, same_rows
+    rows = closing.monthly_profit_and_loss(spark, sf).collect()
+    spend = [(r.month_start, r.product_line_id, r.spend_usd, r.unconverted_rows) for r in rows if r.spend_usd or r.unconverted_rows]
+    ok, msg = same_rows(spend, [r for r in duck(sf, closing.MONTHLY_SPEND_SQL) if r[2] or r[3]], rel=1e-6)
+    assert ok, msg
+    partner = {}
+    for r in shares.partner_settlement_monthly(spark, sf).collect():
+        old = partner.get((r.month_start, r.product_line_id), (0, 0))
+        partner[r.month_start, r.product_line_id] = old[0] + r.revenue, old[1] + r.payout
+    assert len(rows) == len({(r.month_start, r.product_line_id) for r in rows})
+    for r in rows:
+        assert (r.revenue, r.partner_payout) == pytest.approx(partner.get((r.month_start, r.product_line_id), (0, 0)))
+        assert r.profit == pytest.approx(r.revenue - r.partner_payout - r.spend_usd - r.commission)
+    assert sum(r.commission for r in rows) == pytest.approx(duck(sf, "SELECT SUM(commission_amount) FROM commissions")[0][0])
+
+
 def test_approx_distinct_within_five_percent(spark, sf):
     from tests.support import duck
     got = {r[0]: r[1] for r in auctions.approx_distinct_auctions(spark, sf).collect()}

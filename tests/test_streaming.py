@@ -117,7 +117,7 @@ def test_stop_halfway_through_a_write_loses_nothing(spark):
 
 
 def test_late_row_reads_only_its_own_day():
-    from rollfold.streaming.restate import day_spans
+    from rollfold.plans.changes import day_spans
 
     d = dt.datetime
     assert day_spans({dt.date(2024, 1, 2), dt.date(2024, 1, 1), dt.date(2024, 3, 5)}) == [
