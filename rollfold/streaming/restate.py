@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from rollfold.plans.changes import reload_days
 from rollfold.plans.spend import SpendInputs
 from rollfold.sinks.table import DateTable
+from rollfold.streaming.parts import BatchParts
 
 
 def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: str):
@@ -24,17 +25,17 @@ def restate_batches(inputs: SpendInputs, landing: str, table: DateTable, work: s
 
     The first batch also loads the days that only the stored sources have.
     """
-    spark = table.spark
+    schema = T.StructType([*inputs.feed.schema, T.StructField("landed_day", T.DateType())])
+    parts = BatchParts(table.spark, landing, "landed_day")
     day = F.to_date("data_ts")
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        path = f"{landing}/batch={batch_id}"
-        batch.withColumn("landed_day", day).write.mode("overwrite").partitionBy("landed_day").parquet(path)
-        dates = spark.read.schema("landed_day date").parquet(path).select("landed_day")
+        parts.write(batch_id, batch.withColumn("landed_day", day))
+        dates = parts.batch(batch_id, schema).select("landed_day")
         if batch_id == 0:
             dates = dates.union(inputs.manual.select(day)).union(inputs.auctions.select(day))
         days = {r[0] for r in dates.distinct().collect()}
-        landed = spark.read.schema(T.StructType([*inputs.feed.schema, T.StructField("landed_day", T.DateType())])).parquet(landing)
+        landed = parts.read(batch_id, schema)
         feed = landed.where(F.col("landed_day").isin(*days)).select(*inputs.feed.columns)
         reload_days(replace(inputs, feed=feed), days, table, f"{work}/batch={batch_id}")
 

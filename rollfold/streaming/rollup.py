@@ -1,7 +1,7 @@
 """Continuous rollups whose late rows still count.
 
 Each micro-batch is summed on its own and its sums are stored under the batch id, by day, with overwrite: a batch
-that runs again after a stop replaces what it stored.  The days the batch touches are then added up from the stored
+that runs again after a stop replaces what it stored, and small parts are merged into larger ones.  The days the batch touches are then added up from the stored
 sums of all batches and replaced whole in the output table.  The output is never read to compute its next version,
 so a stop halfway through a write loses nothing, and the stream keeps no state besides its checkpoint.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollfold.sinks.table import DateTable
+from rollfold.streaming.parts import BatchParts
 
 
 def rollup_batches(keys: Sequence[Column], sums: Sequence[Column], output: DateTable, partials: str, finish=None):
@@ -26,14 +27,14 @@ def rollup_batches(keys: Sequence[Column], sums: Sequence[Column], output: DateT
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.groupBy(*keys).agg(*sums)
-        path = f"{partials}/batch={batch_id}"
-        rows.write.mode("overwrite").partitionBy(day).parquet(path)
-        days = [r[0] for r in spark.read.schema(rows.schema).parquet(path).select(day).distinct().collect()]
+        names = rows.columns[:len(keys)]
+        add_up = lambda t: t.groupBy(*names).agg(*[F.sum(c).alias(c) for c in rows.columns[len(keys):]])
+        parts = BatchParts(spark, partials, day, add_up)
+        parts.write(batch_id, rows)
+        days = [r[0] for r in parts.batch(batch_id, rows.schema).select(day).distinct().collect()]
         if not days:
             return
-        stored = spark.read.schema(rows.schema).parquet(partials).where(F.col(day).isin(*days))
-        names = rows.columns[:len(keys)]
-        totals = stored.groupBy(*names).agg(*[F.sum(c).alias(c) for c in rows.columns[len(keys):]])
+        totals = add_up(parts.read(batch_id, rows.schema).where(F.col(day).isin(*days)))
         output.write_days(finish(totals) if finish is not None else totals)
 
     return write

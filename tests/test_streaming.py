@@ -116,6 +116,35 @@ def test_stop_halfway_through_a_write_loses_nothing(spark):
     assert got == _batch_rollup(first + second)
 
 
+def test_stored_parts_stay_few(spark, monkeypatch):
+    """Batches merge level by level; a stop during a merge loses nothing, and batch 1,000 reads no more than a few folders."""
+    from rollfold.streaming import parts
+    from rollfold.streaming.parts import BatchParts
+
+    some = BatchParts(spark, "unused", "d")
+    assert max(len(some.holding(b)) for b in range(1100)) <= 27 and len(some.holding(999)) == 1
+    monkeypatch.setattr(parts, "FAN", 3)
+    add_up = lambda t: t.groupBy("d", "k").agg(F.sum("n").alias("n"))
+    root = new_run_dir(spark, "test_parts")
+    batch = lambda b: spark.createDataFrame([(dt.date(2024, 1, 1 + b % 2), "a", 1), (dt.date(2024, 1, 9), "b", b)], "d date, k string, n long")
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    for b in range(10):
+        if b == 8:  # completes parts of two levels
+            try:
+                BatchParts(spark, root, "d", stop).write(b, batch(b))
+            except RuntimeError:
+                pass
+        BatchParts(spark, root, "d", add_up).write(b, batch(b))
+    stored = BatchParts(spark, root, "d", add_up)
+    assert len(stored.holding(9)) == 2
+    got = {(r.d.day, r.k): r.n for r in add_up(stored.read(9, batch(0).schema)).collect()}
+    assert got == {(1, "a"): 5, (2, "a"): 5, (9, "b"): 45}
+    assert stored.read(8, batch(0).schema).count() == 3  # one merged part
+
+
 def test_late_row_reads_only_its_own_day():
     from rollfold.plans.changes import day_spans
 
