@@ -16,14 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollfold.llm.encode import slices
+from rollfold.llm.encode import Known, slices
+from rollfold.llm.pieces import LETTERS, MARKS, marks_apart, parts
 from rollfold.session import new_run_dir, stage
 
-_MAX_KNOWN, _LONGEST_KNOWN = 500_000, 64
+MAX_KNOWN = 250_000
 # Documents are gathered into blocks of about so many links between distinct ids; one task looks up one block's pairs.
 BLOCK_LINKS = 1_000_000
 
-_PARTS = re.compile(r"[ \n]+[^ \n]*")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -64,14 +64,17 @@ class Aligner:
         self.sizes = np.array([*map(len, self.bytes_a), *map(len, self.bytes_b)])
         with open(a, encoding="utf-8") as f:
             pre = json.load(f).get("pre_tokenizer") or {}
-        # A splits before white space, and no piece of B reaches over a line feed or into a space from the left.
-        self.cuts = pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not any(
-            re.search(r"[^▁]▁|.\n|\n.", model.id_to_piece(i), re.S) for i in range(model.get_piece_size()))
-        self.known: dict[str, tuple] = {}
+        plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        pieces = [model.id_to_piece(i).replace("▁", " ") for i in plain]
+        # A splits before white space, and between a letter and a mark; B must not reach over those places either.
+        self.cuts = pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and parts(pieces) is not None
+        word = rf"[ \n]*[{LETTERS}]+(?=[{MARKS}])|" if marks_apart(pieces) else ""
+        self.pattern = re.compile(rf"{word}[ \n]+[^ \n]*|[^ \n]+")
+        self.known = Known(MAX_KNOWN, work_out=lambda part: next(iter(self.align([part]))))
 
     def parts(self, text: str) -> list[str]:
         text = " " + text
-        return _PARTS.findall(text) if self.cuts and not _OTHER_SPACE.search(text) else [text]
+        return self.pattern.findall(text) if self.cuts and not _OTHER_SPACE.search(text) else [text]
 
     def _pieces(self, parts: list[str]) -> list[list[int]]:
         """B's ids. The model puts a space before every text, which a line feed keeps apart from the part."""
@@ -126,16 +129,19 @@ class Aligner:
 
     def look_up(self, texts: list[str]) -> list[list[tuple]]:
         """What ``align`` gives for the parts of each text, in order; an empty text has none."""
-        parts = [self.parts(t) if t else [] for t in texts]
-        if len(self.known) > _MAX_KNOWN:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        if new:
-            self.known.update(zip(new, self.align(new), strict=True))
-        out = [list(map(self.known.__getitem__, p)) for p in parts]
+        parts, known = [self.parts(t) if t else [] for t in texts], self.known
+        missing = set().union(*parts).difference(known)
+        found = {p: known.older.pop(p) for p in missing if p in known.older}
+        new = list(missing.difference(found))
+        found.update(zip(new, self.align(new) if new else (), strict=True))
+        if len(known) + len(found) > known.most:
+            known.older = dict(known)
+            known.clear()
+        known.update(found)
+        out = [list(map(known.__getitem__, p)) for p in parts]
         for p in new:
-            if len(p) > _LONGEST_KNOWN:
-                del self.known[p]
+            if len(p) > known.longest:
+                known.pop(p, None)
         return out
 
 

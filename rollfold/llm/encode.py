@@ -38,6 +38,31 @@ def _spaces(config: dict) -> str | None:
     return None
 
 
+class Known(dict):
+    """What ``work_out`` gives for texts, kept once asked for; when full, only texts met again since are carried on.
+
+    Longer texts than ``longest`` are worked out each time, so memory is bounded.
+    """
+
+    def __init__(self, most: int, longest: int = _LONGEST_KNOWN, work_out: Callable[[str], object] | None = None):
+        super().__init__()
+        self.most, self.longest, self.work_out, self.older = most, longest, work_out, {}
+
+    def __missing__(self, text: str):
+        found = self.older.pop(text, None)
+        if found is None:
+            found = self.work_out(text)
+        if len(text) <= self.longest:
+            self.keep(text, found)
+        return found
+
+    def keep(self, text: str, found) -> None:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[text] = found
+
+
 class PieceTable:
     """Values derived from the token ids of pieces, such as their bytes or their number.
 

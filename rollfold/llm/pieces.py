@@ -11,21 +11,36 @@ from __future__ import annotations
 import codecs
 import functools
 import re
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollfold.llm.encode import slices
+from rollfold.llm.encode import Known, slices
 
 SPACE = "▁"  # how pieces write a space
-# Distinct parts of texts kept with their ids; longer parts are encoded afresh each time.
-_MAX_KNOWN, _LONGEST_KNOWN = 700_000, 64
+MAX_KNOWN = 400_000
+# Letters, and marks that may end a word without being part of one of its pieces.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?()"
 
 
 codecs.register_error("rollfold-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+def marks_apart(pieces: Sequence[str]) -> bool:
+    """Whether no piece holds a letter and a mark right after it."""
+    return not any(re.search(f"[{LETTERS}][{MARKS}]", p) for p in pieces)
+
+
+def parts(pieces: Sequence[str]) -> re.Pattern | None:
+    """Matches parts of a text that no piece reaches over, from one space, line feed or mark to the next; None if some do."""
+    if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in pieces):
+        return None
+    word = rf" *[{LETTERS}]+(?=[{MARKS}])|" if marks_apart(pieces) else ""
+    return re.compile(rf"{word} +[^ \n]*|[^ \n]+|\n")
+
+
 class PieceCoder:
     """Encodes and decodes as the sentencepiece library does with a BPE model that leaves its texts as they are."""
 
@@ -38,24 +53,23 @@ class PieceCoder:
             raise ValueError("the model changes characters before it encodes them")
         every = range(model.get_piece_size())
         special = {i for i in every if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
-        self.ids = {model.id_to_piece(i): i for i in every if i not in special}
-        self.rank = {p: -model.get_score(i) for p, i in self.ids.items()}  # lower merges first
-        self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in every if model.is_byte(i)}
-        self.unknown, self.end = model.unk_id(), model.eos_id()
-        self.led = {i for p, i in self.ids.items() if p[0] == SPACE}
+        self.pieces = [model.id_to_piece(i).replace(SPACE, " ") for i in every]
+        plain = [i for i in every if i not in special]
+        self.rank = {self.pieces[i]: -model.get_score(i) for i in plain}  # lower merges first
+        self.bytes = {int(self.pieces[i][1:-1], 16): i for i in every if model.is_byte(i)}
+        self.unknown, self.end, self.none = model.unk_id(), model.eos_id(), len(self.pieces)
+        self.led = {i for i in plain if self.pieces[i][0] == " "}
         self.control = {i for i in every if model.is_control(i)}
         self.surface = [b"" if i in self.control else " ⁇ ".encode() if i == self.unknown else
-                        bytes([int(model.id_to_piece(i)[1:-1], 16)]) if i in special else
-                        model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
-        self.pieces = ahocorasick.Automaton()
-        for p in self.ids:
-            self.pieces.add_word(p, p)
-        self.pieces.make_automaton()
+                        bytes([int(self.pieces[i][1:-1], 16)]) if i in special else self.pieces[i].encode() for i in every]
+        self.matches = ahocorasick.Automaton()
+        for i in plain:
+            self.matches.add_word(self.pieces[i], (len(self.pieces[i]), i))
+        self.matches.make_automaton()
         # No piece reaches over these places, so what lies between them can be encoded by itself.
-        cuts = not any(re.search(rf"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.ids)
-        self.parts = re.compile(rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if cuts else r"(?s:.+)")
-        self.known: dict[str, bytes] = {}
-        self.follows = functools.lru_cache(1 << 20)(self._follows)
+        self.parts = parts([self.pieces[i] for i in plain]) or re.compile(r"(?s:.+)")
+        self.known = Known(MAX_KNOWN, work_out=lambda part: struct.pack(f"<{len(ids := self.ids(part))}i", *ids))
+        self.follows: dict[int, bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """The text's characters, with the pair of lowest rank merged until none is left, the first of equal ones first."""
@@ -67,50 +81,40 @@ class PieceCoder:
             at = ranks.index(low)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _follows(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` can come right after the token ``before``, or start a text if that is empty."""
-        return self.merge(before + piece) == ([before, piece] if before else [piece])
-
-    def tokens(self, text: str) -> list[str]:
-        """Tokens of a text whose spaces are written as in pieces; a character that no piece holds is a token itself."""
-        last = [""] * (len(text) + 1)
-        for end, piece in self.pieces.iter(text):
-            # Matches come in order of their ends, so a gap before this one holds characters without a piece.
-            start = end + 1 - len(piece)
-            if not last[end + 1] and self.follows(last[start] or text[start - 1:start], piece):
-                last[end + 1] = piece
+    def _test(self, pair: int) -> bool:
+        """Whether a piece can come right after another, or after none; the numbers of both make up ``pair``."""
+        before, piece = divmod(pair, self.none + 1)
+        both = [self.pieces[i] for i in (before, piece) if i != self.none]
+        self.follows[pair] = found = self.merge("".join(both)) == both
+        return found
+
+    def ids(self, text: str) -> list[int]:
+        """Ids of a text that begins as it stands; a character that no piece holds is written in bytes if the model has them."""
+        # The last token of each prefix; none before the text and after a character without a piece, which merges with nothing.
+        none, follows, last = self.none, self.follows, [self.none] * (len(text) + 1)
+        for end, (size, piece) in self.matches.iter(text):
+            end += 1
+            if last[end] == none:
+                pair = last[end - size] * (none + 1) + piece
+                good = follows.get(pair)
+                if self._test(pair) if good is None else good:
+                    last[end] = piece
         out, at = [], len(text)
         while at:
-            out.append(last[at] or text[at - 1])
-            at -= len(out[-1])
-        return out[::-1]
-
-    def _ids(self, part: str) -> Iterable[int]:
-        for token in self.tokens(part):
-            if token in self.ids:
-                yield self.ids[token]
-            elif self.bytes:
-                yield from map(self.bytes.__getitem__, token.encode())
+            piece = last[at]
+            if piece != none:
+                out.append(piece)
+                at -= len(self.pieces[piece])
             else:
-                yield self.unknown
+                at -= 1
+                out += [self.bytes[b] for b in reversed(text[at].encode())] if self.bytes else [self.unknown]
+        return out[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit integers, without begin and end ids; null counts as empty."""
-        import numpy as np
-
         if not text:
             return b""
-        if len(self.known) > _MAX_KNOWN:
-            self.known.clear()
-        out = []
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self.known.get(part)
-            if ids is None:
-                ids = np.fromiter(self._ids(part), "<i4").tobytes()
-                if len(part) <= _LONGEST_KNOWN:
-                    self.known[part] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.known.__getitem__, self.parts.findall(" " + text.replace(SPACE, " "))))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of any ids; bytes that are no character become one replacement mark each."""
