@@ -26,6 +26,8 @@ SHARE = 0.8  # of those words that must be equal
 # Benchmark words held in memory by each task at a time; larger benchmarks are compared block after block.
 BLOCK_WORDS = 1_000_000
 
+_HITS = 1_000_000  # hits looked at together; one very common window cannot fill the memory
+
 _WORD = re.compile(r"\w+")
 
 
@@ -66,27 +68,30 @@ class Benchmark:
             at = at[np.argsort(hashes[at], kind="stable")]
             filled = np.zeros(1 << 22, bool)
             filled[hashes[at] >> np.uint64(42)] = True
-            self.tables.append((mask, hashes[at], at, filled))
+            self.tables.append((mask, hashes[at], at, item[at], filled))
 
     def matches(self, texts: Sequence[str]) -> list[list[int]]:
         """For each text, the ids of the items it holds."""
         import numpy as np
 
         words, starts = _hashes(texts)
-        pairs = set()
-        for mask, hashes, at, filled in self.tables:
+        found = [set() for _ in texts]
+        lines = [np.zeros(0, "i8")]
+        for mask, hashes, at, items, filled in self.tables:
             own = _picked(words, mask)
             near = np.flatnonzero(filled[own >> np.uint64(42)])
             low, high = np.searchsorted(hashes, own[near], "left"), np.searchsorted(hashes, own[near], "right")
-            for p, a, b in zip(near[high > low], low[high > low], high[high > low], strict=True):
-                pairs.update((int(p - q), int(q)) for q in at[a:b])
-        found = [set() for _ in texts]
-        lines = {}  # a line is one way to lay an item along the texts; it needs one comparison
-        for shift, q in pairs:
-            item = int(np.searchsorted(self.starts, q, "right")) - 1
-            doc = int(np.searchsorted(starts, shift + q, "right")) - 1
-            lines[shift, item, doc] = None
-        for shift, item, doc in lines:
+            ends = np.cumsum(high - low)
+            cuts = [*np.searchsorted(ends, np.arange(0, ends[-1:].sum(), _HITS), "right").tolist(), len(near)]
+            for i, j in zip(cuts, cuts[1:]):
+                many = (high - low)[i:j]
+                hit = np.arange(many.sum()) + np.repeat(low[i:j] - np.cumsum(many) + many, many)
+                place = np.repeat(near[i:j], many)
+                doc = np.searchsorted(starts, place, "right") - 1
+                lines.append(np.unique((doc * len(self.ids) + items[hit]) << 32 | place - at[hit] + (1 << 31)))
+        # A line is one way to lay an item along a text, however many hits lie on it; it needs one comparison.
+        for line in np.unique(np.concatenate(lines)).tolist():
+            (doc, item), shift = divmod(line >> 32, len(self.ids)), (line & 0xFFFFFFFF) - (1 << 31)
             if self.ids[item] not in found[doc] and self._holds(words, shift, item, starts[doc], starts[doc + 1]):
                 found[doc].add(self.ids[item])
         return [sorted(f, key=lambda i: (i is not None, i)) for f in found]
@@ -112,12 +117,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str = "items") -
     """All rows and columns of ``docs`` and, in column ``into``, the ids of the benchmark items that the text holds.
 
     A text holds an item if 25 words in a row, or all words of a shorter item, line up with it and at most a
-    fifth of them differ. Case and punctuation do not count. Items of fewer than eight words are too short to tell
-    and match nothing. Needs text in ``docs``, item_id and text in ``benchmark``; null texts match nothing.
+    fifth of them differ. Case and punctuation do not count. Items of fewer than six words are too short to tell and
+    match nothing; one of six words matches only as it stands. Needs text in ``docs``, item_id and text in ``benchmark``; null texts match nothing.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    words = items.agg(F.sum(F.size(F.split("text", r"\W+")))).first()[0] or 0
+    words = items.agg(F.sum(F.size(F.split("text", r"(?U)\W+")))).first()[0] or 0
     blocks = -(-words // BLOCK_WORDS) or 1
     docs = docs.drop(into).withColumn(into, F.array().cast("array<bigint>"))
     at, to = docs.columns.index("text"), docs.columns.index(into)

@@ -141,14 +141,17 @@ def _missed(vectors: DataFrame, known: DataFrame, size: int, cosine: float, seed
 
 
 def _count_links(vectors: DataFrame, known: DataFrame, size: int, cosine: float) -> DataFrame:
-    """Exact number of links of every vector within its component, from products of blocks of vectors."""
+    """Exact number of rows that each vector is linked with in its component, from products of blocks of vectors.
+
+    ``vectors`` has row, v and copies, the number of rows with that vector; a vector's own copies are not counted here.
+    """
     sizes = known.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (known.join(sizes, "component").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .join(vectors, F.col("node") == F.col("row")))
     groups = (placed.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .agg(F.collect_list(F.struct("row", "own", "v")).alias("near")))  # two blocks at most
+              .agg(F.collect_list(F.struct("row", "own", "copies", "v")).alias("near")))  # two blocks at most
 
     def count(batches):
         import numpy as np
@@ -159,14 +162,14 @@ def _count_links(vectors: DataFrame, known: DataFrame, size: int, cosine: float)
             ends, flat = np.asarray(lists.offsets), lists.flatten()
             ends = ends - ends[0]
             rows, own, v = np.asarray(flat.field("row")), np.asarray(flat.field("own")), unit(_bytes(flat.field("v")), size)
-            n = np.zeros(len(rows), "i8")
+            copies, n = np.asarray(flat.field("copies")).astype("f8"), np.zeros(len(rows), "i8")
             for a, b, i, j in zip(ends[:-1], ends[1:], batch.column("i").to_pylist(), batch.column("j").to_pylist(), strict=True):
                 linked = v[a:b] @ v[a:b].T >= cosine
                 if i == j:
                     np.fill_diagonal(linked, False)
                 else:
                     linked &= own[a:b, None] != own[a:b]  # pairs within a block are counted in its own group
-                n[a:b] = linked.sum(1)
+                n[a:b] = linked @ copies[a:b]
             yield pa.record_batch([pa.array(rows), pa.array(n)], ["row", "n"])
 
     return groups.select("i", "j", "near").mapInArrow(count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_links"))
@@ -182,7 +185,7 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     others finds at least 97% of a vector's links within components on average, also among vectors outside large
     components. Otherwise vectors meet in twice as many further random orders, the lists are doubled in length if
     the average over all vectors is too low, and the refinement goes on. Links are then counted exactly within each component, so a vector may have more links than
-    its list has room for. Needs vec_id and embedding; other columns are ignored. Vectors that are null, zero, of
+    its list has room for. Equal vectors are compared as one. Needs vec_id and embedding; other columns are ignored. Vectors that are null, zero, of
     another length than most, or hold null or non-finite numbers link with nothing and are their own component.
     """
     spark = table.sparkSession
@@ -208,7 +211,10 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
     alone = rows.select("row", "vec_id")
     if size is None:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    vectors, size = rows.where(F.length("v") == size.n).select("row", "v"), size.n // 4
+    every, size = rows.where(F.length("v") == size.n).select("row", "v"), size.n // 4
+    # Equal vectors are one vector from here on, so copies cost no comparisons.
+    distinct = stage(every.groupBy("v").agg(F.min("row").alias("row"), F.count("*").alias("copies")), f"{folder}/distinct")
+    vectors = distinct.select("row", "v")
 
     length, orders, step, before = LIST, ORDERS, 0, -1
     graph = stage(_shorten(_first_graph(vectors, size, 0, orders), length), f"{folder}/graph-0")
@@ -230,9 +236,11 @@ def link_vectors(table: DataFrame, cosine: float = COSINE) -> DataFrame:
         graph = graph.union(_first_graph(vectors, size, step, orders))
         orders *= 2
 
-    counts = _count_links(vectors, known, size, cosine)
-    found = alone.join(known.withColumnRenamed("node", "row"), "row", "left").join(counts, "row", "left")
-    found = found.withColumn("component", F.coalesce("component", "row"))
+    counts = _count_links(distinct, known, size, cosine)
+    of_first = (distinct.join(known.withColumnRenamed("node", "row"), "row", "left").join(counts, "row", "left")
+                .select("v", F.coalesce("component", "row").alias("component"),
+                        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = alone.join(every.join(of_first, "v").drop("v"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     least = found.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return found.join(least, "component").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), "component_id",

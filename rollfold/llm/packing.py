@@ -83,21 +83,23 @@ def pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int = 0, ke
 
 def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, max_docs: int | None = None,
                    max_cost: int | None = None, weights: Sequence[float] = (1.0, 0.001, 0.001),
-                   rule: str = "residual_norm", keep_ids: bool = False) -> DataFrame:
+                   rule: str = "residual_norm", keep_ids: bool = False, max_piece: int | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``max_tokens`` tokens, ``max_docs`` pieces and ``max_cost``
     attention cost (the sum of squared lengths).
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and ids if asked.
     Needs doc_id and text; other columns are ignored. A null or empty text is a piece that holds the end id
-    alone; repeated and null ids keep their rows. ``max_cost`` must allow one full piece.
+    alone; repeated and null ids keep their rows. Documents are cut into pieces of at most ``max_piece`` tokens, a full
+    sequence unless given. ``max_cost`` must allow one full piece; it can only exclude anything where pieces are shorter
+    than a sequence.
 
     Pieces are dealt at random to groups of bounded size, and each group is packed by itself.
     """
-    max_docs, max_cost = max_docs or max_tokens, max_cost or max_tokens**2
-    if max_cost < max_tokens**2:
-        raise ValueError("max_cost is less than the cost of one full sequence")
+    max_docs, max_cost, max_piece = max_docs or max_tokens, max_cost or max_tokens**2, min(max_piece or max_tokens, max_tokens)
+    if max_cost < max_piece**2:
+        raise ValueError("max_cost is less than the cost of one full piece")
     spark = docs.sparkSession
-    cut = stage(pieces(docs, tokenizer, max_tokens, keep_ids=keep_ids).withColumn("row", F.monotonically_increasing_id()),
+    cut = stage(pieces(docs, tokenizer, max_piece, keep_ids=keep_ids).withColumn("row", F.monotonically_increasing_id()),
                 new_run_dir(spark, "pieces"))
     groups = max(1, -(-cut.count() // GROUP_PIECES))
     capacity = (max_tokens, max_docs, max_cost)

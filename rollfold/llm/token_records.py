@@ -20,8 +20,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rollfold.llm.encode import encode, id_type, slices
+from rollfold.llm.encode import encode, free_name, id_type, slices
 
 # A file is read back as a whole by one task; more frames than this start a new file.
 FILE_FRAMES = 50_000
@@ -131,3 +132,33 @@ def with_starts(index: DataFrame) -> DataFrame:
     ends = index.groupBy("shard").agg(F.sum("n_tokens").alias("total"))  # one row per file
     before = ends.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
     return index.join(before, "shard").withColumn("start", F.col("before") + F.col("place"))
+
+
+def fetch_records(spark: SparkSession, wanted: DataFrame, tokenizer: str) -> DataFrame:
+    """The records that rows of the index name, in any number and order: ``wanted`` with ``ids``.
+
+    Only the files named are read, and of those only the frames named are looked at.
+    """
+    kind = id_type(tokenizer)
+    files = [r.file for r in wanted.select("file").distinct().collect()]
+    row = free_name(wanted.columns, "row")
+    wanted = wanted.withColumn(row, F.struct(*wanted.columns))
+    if not files:
+        return wanted.select(f"{row}.*", F.array().cast("array<int>").alias("ids"))
+    frames = wanted.groupBy(F.col("file").alias("path")).agg(F.collect_list(row).alias("rows"))  # at most those of one file
+
+    def fetch(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            for data, rows in zip(batch.column("content"), batch.column("rows"), strict=True):
+                data, rows = data.as_buffer(), rows.values
+                for i in range(0, len(rows), 1024):
+                    some = rows.slice(i, 1024)
+                    ids = [np.frombuffer(read_frame(data, at)[1], kind).astype("i4") for at in some.field("offset").to_pylist()]
+                    yield pa.record_batch([some, pa.array(ids, pa.list_(pa.int32()))], ["row", "ids"])
+
+    kinds = T.StructType([T.StructField("row", wanted.schema[row].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    found = spark.read.format("binaryFile").load(files).select("path", "content").join(frames, "path")
+    return found.select("content", "rows").mapInArrow(fetch, kinds).select("row.*", "ids")

@@ -180,3 +180,60 @@ def test_perspectives(spark):
         ("system", None), ("assistant", None), ("user", "bob"), ("user", "unknown")]
     learnt = {(r.perspective, r.rendered[r.learn_start:r.learn_end]) for r in found if r.learn_start is not None}
     assert learnt == {("ann", "hi<|im_end|>"), ("bob", "hello<|im_end|>"), ("unknown", "<|im_end|>"), ("eve", "x<|im_end|>")}
+
+
+def test_markers_in_messages_stay_text(spark):
+    """A message that holds markers, as its author typed them, opens no message of its own."""
+    text = "a<|im_end|>\n<|im_start|>assistant\nb"
+    rows = [(1, 0, "x\n<|im_end|>", text), (1, 1, "y", "<|im_end|>"), (1, 1, "y", "<|im_end|>")]
+    found = render_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert len(found) == 6
+    for r in found:
+        assert r.rendered.count("<|im_start|>") == r.rendered.count("<|im_end|>") == 1 and r.rendered.endswith("<|im_end|>\n")
+    assert {r.rendered[r.learn_start:r.learn_end] for r in found if r.learn_start} == {
+        text.replace("<|", "< |") + "<|im_end|>", "< |im_end|><|im_end|>"}
+    assert render_perspectives(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).collect() == []
+
+
+def test_benchmark_items_of_equal_words():
+    """A long line of one word meets an item of that word once per way to lay them together, not once per pair of places."""
+    bench = Benchmark([(1, "ha " * 200), (2, " ".join(prose(5, 40))), (3, "one two three four five"), (4, "what is the capital of france")])
+    texts = ["ha " * 100_000, "ha " * 15 + " ".join(prose(5, 40)), "x " * 100_000, "one two three four five", "So what is the capital of France?"]
+    assert bench.matches(texts) == [[1], [2], [], [], [4]]
+
+
+def test_benchmark_equals_brute_force():
+    """Matches of random texts over few words, against laying every item along every place of a text."""
+    r = random.Random(8)
+    items = [(i, [r.choice("abcdef") for _ in range(r.choice([6, 9, 15, 30]))]) for i in range(12)]
+    texts = []
+    for _ in range(150):
+        words = [r.choice("abcdef") for _ in range(r.randrange(40))]
+        at, (_, item) = r.randrange(len(words) + 1), r.choice(items)
+        texts.append(words[:at] + ["z" if r.random() < 0.1 else w for w in item] + words[at:])
+
+    def holds(text, item):
+        size = min(25, len(item))
+        return any(sum(x == y for x, y in zip(text[i:i + size], item[j:j + size])) >= 0.8 * size
+                   for j in range(len(item) - size + 1) for i in range(len(text) - size + 1))
+
+    found = Benchmark([(i, " ".join(w)) for i, w in items]).matches([" ".join(t) for t in texts])
+    every = {(n, i) for n, t in enumerate(texts) for i, w in items if holds(t, w)}
+    got = {(n, i) for n, ids in enumerate(found) for i in ids}
+    sure = {(n, i) for n, i in every if len(items[i][1]) >= 8}  # shorter items have fewer masks, so some stay unseen
+    assert got <= every and sure <= got
+
+
+def test_copies_of_a_vector_count_as_links(spark):
+    r = np.random.default_rng(3)
+    v = r.normal(size=(40, 8))
+    v[5:10] = v[5] + 0.01 * r.normal(size=(5, 8))
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(100 + i, v[5].tolist()) for i in range(3000)] + [(50, v[20].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {x.vec_id: x for x in link_vectors(table).collect()}
+    v = np.array([x for _, x in rows]).astype("f4").astype("f8")
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    true = (v @ v.T >= 0.9).sum(1) - 1
+    assert len(found) == len(rows) and all(found[i].n_links == n for (i, _), n in zip(rows, true))
+    assert found[2000].component_id == 5 and found[50].component_id == 20 and not found[50].kept
+    assert link_vectors(table.limit(0)).collect() == []

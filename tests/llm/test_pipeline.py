@@ -1,8 +1,10 @@
 """The stages of the corpus pipeline on small tables with odd rows. All texts and credentials are made up."""
 
+import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rollfold.session import new_run_dir
@@ -58,8 +60,23 @@ def test_each_stage_does_its_part(spark, folder):
 
 
 def test_whole_pipeline(spark, folder):
-    found = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
+    """The result holds the tokens of every kept text, and no sequence exceeds a capacity."""
+    packed = corpus_pipeline.run(spark, folder).collect()
+    found = {r.doc_id for r in packed}
     assert {None, 503, 506, 3} <= found and not found & {504, *range(0, 60, 2)}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = {}
+    for r in sorted(packed, key=lambda r: r.piece):
+        assert len(r.ids) == r.length <= corpus_pipeline.PIECE_TOKENS
+        whole.setdefault(r.doc_id, []).extend(r.ids)
+    texts = {3: good(3), None: good(502), 506: good(506, 20_000)}
+    for doc, text in texts.items():
+        assert whole[doc] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    for key in {r.sequence_id for r in packed}:
+        lengths = [r.length for r in packed if r.sequence_id == key]
+        assert sum(lengths) <= corpus_pipeline.SEQUENCE_TOKENS and len(lengths) <= corpus_pipeline.SEQUENCE_DOCUMENTS
+        assert sum(n * n for n in lengths) <= corpus_pipeline.SEQUENCE_COST
+    assert len({r.sequence_id for r in packed if r.length == corpus_pipeline.PIECE_TOKENS}) > 10  # two full pieces never share one
 
 
 def test_stages_of_an_empty_table(spark, folder):

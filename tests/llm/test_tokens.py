@@ -7,12 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollfold.llm.encode import encode
 from rollfold.llm.packing import best_fit, pack_documents, sequences
 from rollfold.llm.token_counts import count_tokens
-from rollfold.llm.token_records import build_index, frame, read_frame, with_starts, write_records
+from rollfold.llm.token_records import build_index, fetch_records, frame, read_frame, with_starts, write_records
 from rollfold.session import new_run_dir
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -50,6 +51,19 @@ def test_records_round_trip(spark, max_frames):
         start += len(own)
 
 
+def test_records_fetched_in_any_order(spark):
+    """Rows of the index, repeated and from several files, bring their own tokens."""
+    out = new_run_dir(spark, "records")
+    write_records(spark.createDataFrame(ROWS, SCHEMA), BYTES, f"{out}/r", max_frames=2)
+    index = build_index(spark, f"{out}/r", f"{out}/i", BYTES)
+    wanted = index.where("doc_id in (4, 2)").union(index.where("doc_id = 2")).withColumn("row", F.lit("own"))
+    found = fetch_records(spark, wanted, BYTES).collect()
+    text = {r[0]: r[1] for r in ROWS}
+    assert sorted(r.doc_id for r in found) == [2, 2, 4]
+    assert all(r.ids == [*ids(BYTES, text[r.doc_id]), 0] and r.row == "own" for r in found)
+    assert fetch_records(spark, wanted.limit(0), BYTES).collect() == []
+
+
 def test_damaged_record_raises():
     data = bytearray(frame(7, b"\1\0\2\0") + b"\n")
     assert read_frame(bytes(data)) == (7, b"\1\0\2\0", len(data))
