@@ -20,6 +20,11 @@ from rollfold.llm.quality import fit_neighbours, score_quality
 from rollfold.llm.secrets import without_secrets
 from rollfold.session import new_run_dir, read_table, stage
 
+# Documents are cut into pieces of 2,048 tokens, and a sequence takes 4,096. It holds at most 64 pieces, and at most the
+# attention cost of a full piece and a half-full one, so that steps of training take about as long.
+PIECE_TOKENS, SEQUENCE_TOKENS, SEQUENCE_DOCUMENTS = 2048, 4096, 64
+SEQUENCE_COST = PIECE_TOKENS**2 * 5 // 4
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose nearest labelled neighbours are mostly of low quality."""
@@ -48,8 +53,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pack all documents into training sequences, and keep the token ids of each piece."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS,
+                          SEQUENCE_DOCUMENTS, SEQUENCE_COST, keep_ids=True, max_piece=PIECE_TOKENS)
 
 
 STAGES = [
