@@ -8,6 +8,8 @@ reliable each labeler is, and a classifier of span features learns from the resu
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +79,11 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
              if 7 <= sum(map(str.isdigit, m[0])) <= 15] if any(map(text.__contains__, "0123456789")) else []
     if "at)" in (low := text.lower()) or "at]" in low:
         loose += [(m.start(), 5, m.end()) for m in _SPELT.finditer(text)]
-    taken = sorted((a, b) for a, _, b in base)
     found = [(*s, bits(text, s) | STRICT) for s in base]
+    starts, reach = sorted(a for a, _, _ in base), list(accumulate((b for _, _, b in sorted(base)), max))
     for s in loose:
-        if not any(a < s[2] and s[0] < b for a, b in taken):
+        before = bisect_left(starts, s[2])  # strict spans that start before this one ends
+        if not before or reach[before - 1] <= s[0]:
             found.append((*s, bits(text, s)))
     return found
 

@@ -237,3 +237,16 @@ def test_copies_of_a_vector_count_as_links(spark):
     assert len(found) == len(rows) and all(found[i].n_links == n for (i, _), n in zip(rows, true))
     assert found[2000].component_id == 5 and found[50].component_id == 20 and not found[50].kept
     assert link_vectors(table.limit(0)).collect() == []
+
+
+def test_loose_numbers_touch_no_strict_span():
+    """The search among sorted spans keeps what comparing every pair of spans keeps."""
+    r = random.Random(4)
+    parts = ["555 123 4567", "+49 30 1234567", "10.0.0.1", "4111 1111 1111 1111", "a@b.de", " ", " ", "x", "12-34-56-78", "(030) 12345"]
+    for _ in range(3000):
+        text = "".join(r.choice(parts) for _ in range(r.randrange(12)))
+        spans = personal_data.candidates(text)
+        strict = [s for s in spans if s[3] & personal_data.STRICT]
+        numbers = {(m.start(), m.end()) for m in personal_data._NUMBER.finditer(text) if 7 <= sum(map(str.isdigit, m[0])) <= 15}
+        free = {(a, b) for a, b in numbers if not any(x < b and a < y for x, _, y, _ in strict)}
+        assert {(a, b) for a, k, b, _ in spans if k == 4} == free, text
