@@ -62,8 +62,3 @@ def unreadable_money(c: Column) -> Column:
     """True when a money value is present but is not a number after cleaning."""
     t = money_text(c)
     return t.isNotNull() & t.try_cast(MONEY).isNull()
-
-
-def round_half_away(c: Column, scale: int = 0) -> Column:
-    """Round halves away from zero (decimal HALF_UP), keeping the decimal type."""
-    return F.round(c, scale)

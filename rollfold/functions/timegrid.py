@@ -63,10 +63,6 @@ def bucket_nearest(ts: Column, minutes: int, origin: dt.datetime = MILLENNIUM) -
     return from_minutes(F.floor((m * 2 + minutes) / F.lit(2 * minutes)) * minutes, origin)
 
 
-def day_start(ts: Column) -> Column:
-    """Midnight of the day of ``ts``, as ``timestamp_ntz``."""
-    return F.to_date(ts).cast("timestamp_ntz")
-
 
 def whole_seconds_between(a: Column, b: Column) -> Column:
     """Number of whole-second boundaries from ``a`` to ``b`` (both truncated to the second)."""

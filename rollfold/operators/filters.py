@@ -8,19 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollfold.functions.timegrid import literal_for
 
 
-def window_filter(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Keep ``lo <= column < hi``; on a raw column the range reaches the Parquet scan."""
-    c = F.col(column)
-    t = df.schema[column].dataType
-    return df.where((c >= literal_for(lo, t)) & (c < literal_for(hi, t)))
-
-
-def cutover_filter(df: DataFrame, column: str, until) -> DataFrame:
-    """Stop using a feed from the day another source replaces it."""
-    return df.where(F.col(column) < literal_for(until, df.schema[column].dataType))
 
 
 def map_columns(df: DataFrame, pairs: Sequence[str]) -> DataFrame:

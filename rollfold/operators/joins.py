@@ -9,11 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_inner(fact: DataFrame, dim: DataFrame, on: Sequence[str], dim_filter: Column | None = None) -> DataFrame:
-    """Enrich from one slice of a dimension; unmapped facts drop out."""
-    d = dim.where(dim_filter) if dim_filter is not None else dim
-    return fact.join(d, list(on), "inner")
-
 
 def lookup_default(fact: DataFrame, dim: DataFrame, on: Sequence[str], defaults: Mapping[str, object]) -> DataFrame:
     """Left join on a composite key; unmapped facts take the defaults (such as id -1)."""

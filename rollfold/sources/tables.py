@@ -1,19 +1,13 @@
-"""Direct scans and SQL transformations of source tables."""
+"""SQL transformations of source tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def source_scan(spark: SparkSession, path_or_table: str) -> DataFrame:
-    """A source read as it is stored: a catalog table name or a Parquet path."""
-    if "/" in path_or_table or path_or_table.endswith(".parquet"):
-        return spark.read.parquet(path_or_table)
-    return spark.table(path_or_table)
-
 
 def transform_source(spark: SparkSession, sql: str, lo: dt.datetime, hi: dt.datetime,
                      views: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -27,8 +21,3 @@ def transform_source(spark: SparkSession, sql: str, lo: dt.datetime, hi: dt.date
     minutes = int((hi - lo).total_seconds() // 60)
     return spark.sql(sql, args={"lo": lo.isoformat(sep=" "), "hi": hi.isoformat(sep=" "), "minutes": minutes},
                      **dict(views or {}))
-
-
-def apply_transform(df: DataFrame, fn: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    """A source given as a ``DataFrame -> DataFrame`` callable, or as stored when None."""
-    return df if fn is None else df.transform(fn)
