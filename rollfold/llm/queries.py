@@ -98,9 +98,9 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Align the tokens that two tokenizers give each document, and tell how common its links are in all documents."""
     aligned = align_documents(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    found = with_link_counts(stage(aligned, new_run_dir(spark, "aligned-tokens")))
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups)
+    aligned = stage(aligned.select("*", groups).drop("groups"), new_run_dir(spark, "aligned-tokens"))  # the checksum alone is moved on
+    return with_link_counts(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
