@@ -20,7 +20,7 @@ from rollfold.session import new_run_dir, stage
 SHARDS = 8
 FILTER_BITS = 1 << 28  # 32 MB, whatever the corpus
 # Words and distinct words that a task counts at a time.
-BLOCK_WORDS, BLOCK_VOCABULARY = 4_000_000, 700_000
+BLOCK_WORDS, BLOCK_VOCABULARY = 1_500_000, 400_000
 BATCH = 1 << 15  # rows handed to Spark at once
 # Parts of a language that are ranked apart before the first of each are ranked together.
 RANK_PARTS = 64
@@ -113,33 +113,35 @@ def _shard_counts(docs: DataFrame, longest: int, pairs=None) -> DataFrame:
         shard = TaskContext.get().partitionId() % SHARDS
         for words, langs in _blocks(batches, most):
             for lang, ids in langs.items():
-                found = [np.zeros(0, "u8")]
+                found = [(pa.array([None], pa.int64()), pa.array([np.count_nonzero(ids)]))]
                 for n, hashes, whole in _windows(words, lang, ids, longest if pairs else 2):
                     if pairs and n == 2:
-                        linked = good = whole & _passes(pairs.value, hashes)
+                        linked = whole = whole & _passes(pairs.value, hashes)
                     elif pairs and n > 2:
-                        good = good[:-1] & linked[n - 2:]
-                        found.append(hashes[good])
-                    elif not pairs:
-                        found.append(hashes[whole])
-                hashes, n = np.unique(np.concatenate(found), return_counts=True)
-                parts = [(pa.array([None], pa.int64()), pa.array([np.count_nonzero(ids)]))]
-                parts += [(pa.array(hashes[i:i + BATCH].view("i8")), pa.array(n[i:i + BATCH])) for i in range(0, len(n), BATCH)]
-                for key, times in parts:
+                        whole = good[:-1] & linked[n - 2:]
+                    good = whole
+                    if bool(pairs) == (n > 2):
+                        own, times = np.unique(hashes[whole], return_counts=True)
+                        found += [(pa.array(own[i:i + BATCH].view("i8")), pa.array(times[i:i + BATCH])) for i in range(0, len(own), BATCH)]
+                for key, times in found:
                     yield pa.record_batch([pa.array([lang] * len(key)), pa.array(np.full(len(key), shard, "i4")), key, times],
                                           ["lang", "shard", "hash", "n"])
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, shard int, hash long, n long")
 
 
-def _frequent_somewhere(counts: DataFrame, min_count: int) -> DataFrame:
-    """Hashes of the phrases that reach, in some shard, the share of ``min_count`` that the shard has of its language."""
-    words = counts.where("hash is null").groupBy("lang", "shard").agg(F.sum("n").alias("part"))
-    words = words.join(words.groupBy("lang").agg(F.sum("part").alias("total")), "lang")
+def _frequent_somewhere(counts: DataFrame, min_count: int, folder: str) -> DataFrame:
+    """Hashes of the phrases that reach, in some shard, the share of ``min_count`` that the shard has of its language.
+
+    Stores them below ``folder``, after the words of each language and shard: Spark then knows how few those are, and does
+    not move the counts again to join them.
+    """
+    words = stage(counts.where("hash is null").groupBy("lang", "shard").agg(F.sum("n").alias("part")), f"{folder}-words")
+    words = stage(words.join(words.groupBy("lang").agg(F.sum("part").alias("total")), "lang"), f"{folder}-shares")
     exact = lambda c: F.col(c).cast("decimal(19,0)")
-    return (counts.where("hash is not null").groupBy("lang", "shard", "hash").agg(F.sum("n").alias("n"))
-            .join(words, ["lang", "shard"]).where(exact("n") * exact("total") >= exact("part") * F.lit(min_count))
-            .select("hash").distinct())
+    found = (counts.where("hash is not null").groupBy("lang", "shard", "hash").agg(F.sum("n").alias("n"))
+             .join(words, ["lang", "shard"]).where(exact("n") * exact("total") >= exact("part") * F.lit(min_count)))
+    return stage(found.select("hash").distinct(), folder)
 
 
 def _full_counts(docs: DataFrame, longest: int, candidates) -> DataFrame:
@@ -181,10 +183,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4) -
     """
     out = new_run_dir(docs.sparkSession, "phrases")
     counts = stage(_shard_counts(docs, max_words), f"{out}/short-counts")
-    candidates = stage(_frequent_somewhere(counts, min_count), f"{out}/short")
+    candidates = _frequent_somewhere(counts, min_count, f"{out}/short")
     if max_words > 2:
         longer = stage(_shard_counts(docs, max_words, _filter(candidates)), f"{out}/long-counts")
-        candidates = candidates.union(stage(_frequent_somewhere(longer, min_count), f"{out}/long"))
+        candidates = candidates.union(_frequent_somewhere(longer, min_count, f"{out}/long"))
     found = _full_counts(docs, max_words, _filter(candidates)).where(F.col("n") >= min_count)
     totals = counts.where("hash is null").groupBy("lang").agg(F.sum("n").alias("total"))
     return stage(found, f"{out}/frequent"), stage(totals, f"{out}/totals")
