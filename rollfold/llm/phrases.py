@@ -133,15 +133,17 @@ def _shard_counts(docs: DataFrame, longest: int, pairs=None) -> DataFrame:
 def _frequent_somewhere(counts: DataFrame, min_count: int, folder: str) -> DataFrame:
     """Hashes of the phrases that reach, in some shard, the share of ``min_count`` that the shard has of its language.
 
-    Stores them below ``folder``, after the words of each language and shard: Spark then knows how few those are, and does
-    not move the counts again to join them.
+    Those that all shards together have too seldom are left out again. Stores the hashes at ``folder``, after the words of
+    each language and shard: Spark then knows how few those are, and does not move the counts again to join them.
     """
-    words = stage(counts.where("hash is null").groupBy("lang", "shard").agg(F.sum("n").alias("part")), f"{folder}-words")
-    words = stage(words.join(words.groupBy("lang").agg(F.sum("part").alias("total")), "lang"), f"{folder}-shares")
-    exact = lambda c: F.col(c).cast("decimal(19,0)")
-    found = (counts.where("hash is not null").groupBy("lang", "shard", "hash").agg(F.sum("n").alias("n"))
-             .join(words, ["lang", "shard"]).where(exact("n") * exact("total") >= exact("part") * F.lit(min_count)))
-    return stage(found.select("hash").distinct(), folder)
+    words = stage(counts.where("hash is null").groupBy("lang", "shard").agg(F.sum("n").cast("decimal(19,0)").alias("part")), f"{folder}-words")
+    shares = words.join(words.groupBy("lang").agg(F.sum("part").cast("decimal(19,0)").alias("total")), "lang")
+    least = F.expr(f"(part * {min_count} + total - 1) div total").alias("least")
+    shares = stage(shares.where("total > 0").select("lang", "shard", least), f"{folder}-shares")
+    # Dealt by hash alone, the counts are in place for both sums.
+    found = (counts.where("hash is not null").repartition("hash").groupBy("lang", "shard", "hash").agg(F.sum("n").alias("n"))
+             .join(shares, ["lang", "shard"]).groupBy("hash").agg(F.max(F.col("n") >= F.col("least")).alias("somewhere"), F.sum("n").alias("n")))
+    return stage(found.where(F.col("somewhere") & (F.col("n") >= min_count)).select("hash"), folder)
 
 
 def _full_counts(docs: DataFrame, longest: int, candidates) -> DataFrame:
