@@ -30,10 +30,14 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """A stored table read as a stream, in stored order, ``max_files`` files per micro-batch."""
+def read_stream(spark: SparkSession, folder: str, name: str, max_bytes: int = 1 << 30) -> DataFrame:
+    """A stored table read as a stream, in stored order, up to ``max_bytes`` of files per micro-batch.
+
+    Each batch has fixed costs and may bring late rows for any earlier day, so a backlog of many files must not become
+    as many batches.
+    """
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes) \
         .parquet(stream_path(f"{folder.rstrip('/')}/{name}.parquet"))
 
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rollfold.jobs.streams import auction_daily_stream, five_minute_stream
+from rollfold.jobs.streams import auction_daily_stream, five_minute_stream, read_stream
 from rollfold.session import new_run_dir
 
 SCHEMA = "data_ts timestamp_ntz, advertiser_id string, auction_id string, clicks long, win_cost_micros_usd long"
@@ -60,6 +60,28 @@ def test_five_minute_windows_floor(spark):
                    (dt.datetime(2024, 1, 1, 0, 5), dt.datetime(2024, 1, 1, 0, 10), 1, 0, 2.0)]
 
 
+def _backlog(spark, files):
+    """A folder with won auctions in ``files`` files, and their rows."""
+    src, day = tempfile.mkdtemp(prefix="rollfold-stream-src-"), dt.datetime(2024, 1, 10)
+    rows = [(day + dt.timedelta(minutes=5 * n), "adv1", f"a{n}", 1, 1_000_000 * n) for n in range(files)]
+    for r in rows:
+        spark.createDataFrame([r], SCHEMA).coalesce(1).write.mode("append").parquet(f"{src}/auction_events.parquet")
+    return src, rows
+
+
+def _batches(root):
+    return len([f for f in os.listdir(f"{root.removeprefix('file:')}/checkpoint/commits") if f.isdigit()])
+
+
+def test_many_small_files_are_one_batch(spark):
+    src, rows = _backlog(spark, 4)
+    for max_bytes, batches in (({}, 1), ({"max_bytes": 1}, 4)):
+        root = new_run_dir(spark, "test_backlog")
+        out = auction_daily_stream(read_stream(spark, src, "auction_events", **max_bytes), root)
+        assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in out.read().collect()} == _batch_rollup(rows)
+        assert _batches(root) == batches
+
+
 def test_restating_stream_equals_batch_refresh(spark, data_dir):
     from rollfold.jobs.spend_loads import run_refresh
     from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
