@@ -82,6 +82,14 @@ def test_many_small_files_are_one_batch(spark):
         assert _batches(root) == batches
 
 
+def test_many_small_files_are_one_batch_of_windows(spark):
+    src, rows = _backlog(spark, 4)
+    root = new_run_dir(spark, "test_backlog")
+    out = five_minute_stream(read_stream(spark, src, "auction_events"), root).read()
+    assert sorted((r.window_start, r.auctions, r.cost_usd) for r in out.collect()) == [(r[0], 1, r[4] / 1_000_000) for r in rows]
+    assert _batches(root) == 1
+
+
 def test_restating_stream_equals_batch_refresh(spark, data_dir):
     from rollfold.jobs.spend_loads import run_refresh
     from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
