@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -90,6 +91,27 @@ def test_many_small_files_are_one_batch_of_windows(spark):
     assert _batches(root) == 1
 
 
+def test_restating_stream_takes_many_small_files_at_once(spark, data_dir):
+    """Three files that each touch the same day restate it once."""
+    from rollfold.jobs.streams import stream_spend_restate
+    from rollfold.session import read_table, shared_dir
+
+    src, day = tempfile.mkdtemp(prefix="rollfold-stream-src-"), dt.datetime(2024, 1, 10)
+    schema = lambda name: read_table(spark, os.path.join(data_dir, "sf0.001"), name).schema
+    rows = {"ad_accounts": [("A1", 14, 2, 77, 33, 1, "USD")]}
+    for name in ("manual_spend", "auction_events", "ad_accounts", "provider_networks", "fx_rates"):
+        spark.createDataFrame(rows.get(name, []), schema(name)).write.parquet(f"{src}/{name}.parquet")
+    for n in range(3):
+        row = (day, 14, "A1", None, '{"impressions": "10", "clicks": "1", "spent": 2.5}', "USD", None, day + dt.timedelta(days=n))
+        spark.createDataFrame([row], schema("spend_feed")).coalesce(1).write.mode("append").parquet(f"{src}/spend_feed.parquet")
+    runs = lambda: {str(p) for p in pathlib.Path(shared_dir(spark).removeprefix("file:"), "rollfold").glob("stream_spend_restate-*")}
+    before = runs()
+    found = stream_spend_restate(spark, src).select("data_date", "bi_account_id", "impressions", "clicks", "spend").collect()
+    assert [tuple(r) for r in found] == [(day.date(), 77, 30, 3, 7.5)]
+    [root] = runs() - before
+    assert _batches(root) == 1
+
+
 def test_restating_stream_equals_batch_refresh(spark, data_dir):
     from rollfold.jobs.spend_loads import run_refresh
     from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
