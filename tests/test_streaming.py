@@ -112,6 +112,33 @@ def test_restating_stream_takes_many_small_files_at_once(spark, data_dir):
     assert _batches(root) == 1
 
 
+def test_rows_of_a_busy_account_are_screened_by_several_tasks(spark, monkeypatch):
+    from rollfold.streaming import quarantine
+
+    monkeypatch.setattr(quarantine, "_TOGETHER", 50, raising=False)
+    day = dt.datetime(2024, 1, 10)
+    row = lambda n, account: (day + dt.timedelta(minutes=n), 13, account, None, '{"impressions": 1}', None, None, day)
+    feed = spark.createDataFrame(
+        [row(n, a) for a in ("busy", "unknown", None) for n in range(1000)] + [row(0, "calm")] * 2,
+        "data_ts timestamp_ntz, provider_id long, account_id string, grain string, metrics string, currency string, "
+        "attributes string, loaded_at timestamp_ntz")
+    accounts = spark.createDataFrame([("busy", 13), ("busy", 13), ("calm", 13)], "account_id string, provider_id long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = quarantine.screen_feed(feed, accounts).groupBy("account_id", "reason", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    total = {}
+    for r in found:
+        total[r.account_id, r.reason] = total.get((r.account_id, r.reason), 0) + r["count"]
+    assert total == {("busy", None): 1000, ("calm", None): 2, ("unknown", "no_account"): 1000, (None, "no_account"): 1000}
+    assert max(r["count"] for r in found) < 500
+
+
 def test_restating_stream_equals_batch_refresh(spark, data_dir):
     from rollfold.jobs.spend_loads import run_refresh
     from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
