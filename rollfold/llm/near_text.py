@@ -239,8 +239,8 @@ def near_duplicates(rows: DataFrame) -> DataFrame:
              .rowsBetween(1, 2 * NEIGHBOURS))
     ahead = (placed.join(apart.select("key"), "key", "left_semi").withColumn("part", part)
              .withColumn("after", F.collect_list(F.struct("row", "component")).over(after))
-             .select("row", "component", F.explode("after").alias("next")))
-    near = ahead.where("next.component != component").select(*pair("row", "next.row")).distinct().join(led, ["a", "b"], "left_anti")
+             .select("row", F.explode(F.filter("after", lambda x: x["component"] != F.col("component"))).alias("next")))
+    near = ahead.select(*pair("row", "next.row")).distinct().join(led, ["a", "b"], "left_anti")
     more = stage(_verify(near, texts), f"{folder}/more-links")
     if more.take(1):
         known = components(more, known)
