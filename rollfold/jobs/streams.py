@@ -30,14 +30,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, max_bytes: int = 1 << 30) -> DataFrame:
-    """A stored table read as a stream, in stored order, up to ``max_bytes`` of files per micro-batch.
+def read_stream(spark: SparkSession, folder: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """A stored table read as a stream, in stored order, up to ``max_bytes`` of files per micro-batch, or all there are.
 
-    Each batch has fixed costs and may bring late rows for any earlier day, so a backlog of many files must not become
-    as many batches.
+    Each batch may bring late rows for any earlier day, which is then worked out anew from all rows so far. A backlog
+    taken as one batch does that once, so its cost grows with its rows and not with their square.
     """
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes) \
+    stream = spark.readStream.schema(schema)
+    return (stream if max_bytes is None else stream.option("maxBytesPerTrigger", max_bytes)) \
         .parquet(stream_path(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
@@ -102,7 +103,8 @@ def stream_auction_five_minute(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed screened as it streams in; returns every quarantined row with its reason."""
     root = new_run_dir(spark, "stream_feed_quarantine")
-    stream = read_stream(spark, folder, "spend_feed")
+    # Each batch stands alone and is kept at hand while its two outputs are written, so its size is bounded.
+    stream = read_stream(spark, folder, "spend_feed", max_bytes=1 << 30)
     accounts = read_table(spark, folder, "ad_accounts")
     q = (stream.writeStream.foreachBatch(quarantine_batches(accounts, f"{root}/quarantine", f"{root}/loading"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

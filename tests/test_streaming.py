@@ -112,6 +112,39 @@ def test_restating_stream_takes_many_small_files_at_once(spark, data_dir):
     assert _batches(root) == 1
 
 
+def test_restating_stream_reads_each_feed_row_once(spark, monkeypatch):
+    """A late batch adds its sums to those stored for the day; rows of earlier batches are not cleaned again."""
+    from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
+    from rollfold.sinks.table import DateTable
+    from rollfold.sources import feeds
+    from rollfold.streaming.restate import restate_batches
+
+    day, cleaned, clean = dt.datetime(2024, 1, 10), [], feeds.clean_feed_rows
+    monkeypatch.setattr(feeds, "clean_feed_rows", lambda rows, *a, **k: cleaned.append(rows.count()) or clean(rows, *a, **k))
+    # The text that is not JSON is made up for the test; provider 47 is not loaded, so it harms nothing.
+    row = lambda n, provider=14, metrics='{"impressions": "10", "clicks": "1", "spent": 2.5}': (
+        day + dt.timedelta(hours=n), provider, "A1", None, metrics, "USD", None, day)
+    feed = lambda *rows: spark.createDataFrame(
+        list(rows), "data_ts timestamp_ntz, provider_id long, account_id string, grain string, metrics string, currency string, "
+        "attributes string, loaded_at timestamp_ntz")
+    inputs = SpendInputs(
+        feed(), spark.createDataFrame([], "data_ts timestamp_ntz, account_id string, network_name_id long, impressions long, "
+                                          "clicks long, native_spend double"),
+        spark.createDataFrame([], SCHEMA),
+        spark.createDataFrame([("A1", 14, 2, 77, 33, 1, "USD")], "account_id string, provider_id long, product_line_id long, "
+                              "bi_account_id long, network_name_id long, network_type_id long, currency_code string"),
+        spark.createDataFrame([], "provider_id long, network_name_id long"),
+        spark.createDataFrame([], "data_ts timestamp_ntz, currency string, rate double"))
+    root = new_run_dir(spark, "test_restate_sums")
+    table = DateTable(spark, f"{root}/spend_daily", SPEND_SCHEMA)
+    restate = restate_batches(inputs, f"{root}/landing", table, f"{root}/work")
+    restate(feed(row(0), row(1), row(2, 47, "{broken")), 0)
+    restate(feed(row(3)), 1)
+    found = table.read().select("data_date", "bi_account_id", "impressions", "clicks", "spend").collect()
+    assert [tuple(r) for r in found] == [(day.date(), 77, 30, 3, 7.5)]
+    assert cleaned == [3, 1]
+
+
 def test_rows_of_a_busy_account_are_screened_by_several_tasks(spark, monkeypatch):
     from rollfold.streaming import quarantine
 
