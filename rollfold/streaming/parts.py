@@ -38,13 +38,15 @@ class BatchParts:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, in place of what an earlier run of it stored, and merge the parts that it completes."""
-        save = lambda t, path: t.write.mode("overwrite").partitionBy(self.partition).parquet(path)
+        # Rows are dealt by day first, or every task would write a file for every day.
+        save = lambda t, path: (t.hint("rebalance", self.partition).write.mode("overwrite")
+                                .partitionBy(self.partition).parquet(path))
         save(rows, self._part(0, batch_id))
         level, done = 0, batch_id + 1
         while done % FAN == 0:
             parts = [self._part(level, n) for n in range(done - FAN, done)]
             level, done = level + 1, done // FAN
-            save(self.merge(self._read(parts, rows.schema)).hint("rebalance", self.partition), self._part(level, done - 1))
+            save(self.merge(self._read(parts, rows.schema)), self._part(level, done - 1))
 
     def batch(self, batch_id: int, schema: T.StructType) -> DataFrame:
         """The rows of one batch as they were stored."""

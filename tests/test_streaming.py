@@ -257,6 +257,17 @@ def test_stored_parts_stay_few(spark, monkeypatch):
     assert stored.read(8, batch(0).schema).count() == 3  # one merged part
 
 
+def test_stored_batch_has_one_file_per_day(spark):
+    """However many tasks hold rows of a day."""
+    from rollfold.streaming.parts import BatchParts
+
+    root = new_run_dir(spark, "test_part_files")
+    rows = spark.range(0, 400, 1, 8).select(F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 5).cast("int")).alias("d"), "id")
+    BatchParts(spark, root, "d").write(0, rows)
+    files = [p.parent.name for p in pathlib.Path(root.removeprefix("file:")).rglob("*.parquet")]
+    assert sorted(files) == [f"d=2024-01-0{n}" for n in range(1, 6)]
+
+
 def test_late_row_reads_only_its_own_day():
     from rollfold.plans.changes import day_spans
 
