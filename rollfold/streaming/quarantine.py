@@ -20,9 +20,10 @@ def screen_feed(batch: DataFrame, accounts: DataFrame) -> DataFrame:
     """Feed rows with ``reason``: ``no_account``, ``bad_metric`` or NULL for rows that can be loaded."""
     rules = list(feeds.FEED_RULES.values())
     # Rows of a very busy account, or of none, are dealt over several pieces, so that no task joins them all. At most one
-    # account per _TOGETHER rows is busy, so these are few.
-    busy = F.broadcast(batch.groupBy(feeds.feed_account().alias("_busy"), F.col("provider_id").alias("_from"))
-                       .agg(F.ceil(F.count("*") / _TOGETHER).alias("_pieces")).where("_pieces > 1"))
+    # account per _TOGETHER rows is busy, so these are few; they are looked for once, though both sides of the join need them.
+    busy = (batch.groupBy(feeds.feed_account().alias("_busy"), F.col("provider_id").alias("_from"))
+            .agg(F.ceil(F.count("*") / _TOGETHER).alias("_pieces")).where("_pieces > 1"))
+    busy = F.broadcast(batch.sparkSession.createDataFrame(busy.collect(), busy.schema))
     known = (accounts.select(F.col("account_id").alias("_acc"), F.col("provider_id").alias("_prov")).distinct()
              .join(busy, (F.col("_acc") == F.col("_busy")) & (F.col("_prov") == F.col("_from")), "left")
              .select("_acc", "_prov", F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)).alias("_at"),

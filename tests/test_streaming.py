@@ -172,6 +172,16 @@ def test_rows_of_a_busy_account_are_screened_by_several_tasks(spark, monkeypatch
     assert max(r["count"] for r in found) < 500
 
 
+def test_screening_reads_the_batch_once(spark, sf):
+    from rollfold.session import read_table
+    from rollfold.streaming.quarantine import screen_feed
+
+    screened = screen_feed(read_table(spark, sf, "spend_feed"), read_table(spark, sf, "ad_accounts"))
+    plan = screened._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2  # the batch and the accounts
+    assert plan.count("trim(_spd") == 1  # each figure's text is cleaned once per row
+
+
 def test_restating_stream_equals_batch_refresh(spark, data_dir):
     from rollfold.jobs.spend_loads import run_refresh
     from rollfold.plans.spend import SPEND_SCHEMA, SpendInputs
