@@ -7,10 +7,10 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollfold.llm.encode import PieceTable, slices
+from rollfold.llm.encode import WHOLE, PieceTable, slices
 
 
-def whole_tokens(tokenizer: str) -> dict[str, int]:
+def whole_tokens(tokenizer: str) -> dict[bytes, int]:
     """Pieces proven to be a single token: every vocabulary string that the tokenizer encodes alone as one id.
 
     Keys are those of ``PieceTable``. The size is bounded by the vocabulary.
@@ -23,7 +23,7 @@ def whole_tokens(tokenizer: str) -> dict[str, int]:
     found = table.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     whole = [t for t, e in zip(texts, found, strict=True) if len(e.ids) == 1]
     led = [t.removeprefix(table.lead) for t in whole if t.startswith(table.lead)]
-    return {" " + t: 1 for t in whole} | {t: 1 for t in led if t and " " not in t}
+    return {WHOLE + t.encode(): 1 for t in whole} | {t.encode(): 1 for t in led if t and " " not in t}
 
 
 @functools.lru_cache(maxsize=1)
@@ -41,14 +41,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     whole = frozenset(whole_tokens(tokenizer))
 
     def count(batches):
+        import numpy as np
         import pyarrow as pa
 
         table = _count_table(tokenizer, whole)
         for batch in batches:
             for part in slices(batch):
                 texts = [t or "" for t in part.column("text").to_pylist()]
+                values, which, ends = table.look_up(texts)
+                before = np.append(0, np.array(values, "i8")[which].cumsum())[ends]  # tokens before each text
                 yield pa.record_batch([part.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()),
-                                       pa.array(map(sum, table.look_up(texts)), pa.int64())],
+                                       pa.array(np.diff(before))],
                                       ["doc_id", "n_bytes", "n_tokens"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

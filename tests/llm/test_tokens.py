@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollfold.llm.encode import encode
+from rollfold.llm import encode as pieces
+from rollfold.llm.encode import PieceTable, encode
 from rollfold.llm.packing import best_fit, pack_documents, sequences
 from rollfold.llm.token_counts import count_tokens
 from rollfold.llm.token_records import build_index, fetch_records, frame, read_frame, with_starts, write_records
@@ -37,6 +38,32 @@ def test_pieces_give_the_tokenizers_own_ids(path):
         assert np.frombuffer(found, "<u2").tolist() == t.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_new_words_are_encoded_together_and_kept(path, monkeypatch):
+    """Words still in use outlast the emptying of the table; letters that become two do not shift other words' ids."""
+    monkeypatch.setattr(pieces, "MAX_KNOWN", 100)
+    table, asked = PieceTable(path, tuple), []
+    own = table.tokenizer
+
+    class Asked:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    table.tokenizer = Asked()
+    random.seed(4)
+    words = ["".join(random.choices("abcdeéß", k=7)) for _ in range(60)]
+    for i in range(8):
+        new = ["".join(random.choices("xyzİǅ" if i % 2 else "xyz", k=9)) for _ in range(30)]
+        text = " ".join(["first", *words, *new])
+        values, which, _ = table.look_up([text])
+        assert [t for k in which for t in values[k]] == own.encode(text, add_special_tokens=False).ids
+        if i % 2 == 0:
+            assert len(asked) <= 2  # the first word of the text, and all others as one text
+        assert i == 0 or not any(w in t for t in asked for w in words)
+        asked.clear()
+
+
 @pytest.mark.parametrize("max_frames", [2, 50_000])
 def test_records_round_trip(spark, max_frames):
     out = new_run_dir(spark, "records")
