@@ -47,17 +47,22 @@ class _Vocabulary(dict):
 def _blocks(batches, most: int):
     """Word numbers of each language, about ``most`` at a time, with their vocabulary."""
     import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
     words, held, size = _Vocabulary(), defaultdict(list), 0
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, 512):
             texts = defaultdict(list)
             for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
                 texts["und" if lang is None else lang].append((text or "").encode())
             for lang, found in texts.items():
                 found.append(b"")
-                pieces = b"\n".join(found).translate(_FOLD).replace(b"\n", b" . ").split()
-                held[lang].append(np.fromiter(map(words.__getitem__, pieces), "u4", len(pieces)))
+                line = b"\n".join(found).translate(_FOLD).replace(b"\n", b" . ")
+                pieces = pc.split_pattern(pa.array([line], pa.large_binary()), b" ").flatten()
+                pieces = pieces.filter(pc.not_equal(pc.binary_length(pieces), 0)).dictionary_encode()
+                own = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # each distinct word is looked up once
+                held[lang].append(np.fromiter(map(words.__getitem__, own), "u4", len(own))[pieces.indices.to_numpy()])
                 size += len(pieces)
             if size > most or len(words) > BLOCK_VOCABULARY:
                 yield words, {lang: np.concatenate(h) for lang, h in held.items()}
@@ -124,7 +129,7 @@ def _shard_counts(docs: DataFrame, longest: int, pairs=None) -> DataFrame:
                         own, times = np.unique(hashes[whole], return_counts=True)
                         found += [(pa.array(own[i:i + BATCH].view("i8")), pa.array(times[i:i + BATCH])) for i in range(0, len(own), BATCH)]
                 for key, times in found:
-                    yield pa.record_batch([pa.array([lang] * len(key)), pa.array(np.full(len(key), shard, "i4")), key, times],
+                    yield pa.record_batch([pa.repeat(lang, len(key)), pa.array(np.full(len(key), shard, "i4")), key, times],
                                           ["lang", "shard", "hash", "n"])
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, shard int, hash long, n long")
@@ -153,22 +158,25 @@ def _full_counts(docs: DataFrame, longest: int, candidates) -> DataFrame:
     def count(batches):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         for words, langs in _blocks(batches, most):
-            text = list(words)
+            text = pa.array(words, pa.large_binary()).cast(pa.large_string())
             for lang, ids in langs.items():
                 for n, hashes, whole in _windows(words, lang, ids, longest):
                     at = np.flatnonzero(whole)
                     at = at[_passes(candidates.value, hashes[at])]
                     while len(at):
-                        _, first, group = np.unique(hashes[at], return_index=True, return_inverse=True)
+                        own, group = np.unique(hashes[at], return_inverse=True)
+                        one = np.empty(len(own), at.dtype)  # a place of each
+                        one[group] = at
                         # Different phrases with one hash are told apart by their words, in another turn.
-                        same = np.all([ids[at + k] == ids[at[first][group] + k] for k in range(n)], axis=0)
-                        times = np.bincount(group[same], minlength=len(first))
-                        phrases = [b" ".join(map(text.__getitem__, ids[i:i + n])) for i in at[first]]
-                        for i in range(0, len(phrases), BATCH):
-                            part = pa.array(phrases[i:i + BATCH], pa.binary()).cast(pa.string())
-                            yield pa.record_batch([pa.array([lang] * len(part)), part, pa.array(np.full(len(part), n, "i4")),
+                        same = np.all([ids[at + k] == ids[one[group] + k] for k in range(n)], axis=0)
+                        times = np.bincount(group[same], minlength=len(own))
+                        for i in range(0, len(one), BATCH):
+                            parts = [text.take(pa.array(ids[one[i:i + BATCH] + k])) for k in range(n)]
+                            part = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+                            yield pa.record_batch([pa.repeat(lang, len(part)), part, pa.array(np.full(len(part), n, "i4")),
                                                    pa.array(times[i:i + BATCH])], ["lang", "phrase", "words", "n"])
                         at = at[~same]
 

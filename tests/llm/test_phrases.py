@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from rollfold.llm import phrases
@@ -56,5 +57,21 @@ def test_equals_brute_force(spark, monkeypatch, block, bits):
     assert found == brute_force(rows, 12, 4, 25)
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    asked = []
+
+    class Vocabulary(phrases._Vocabulary):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    monkeypatch.setattr(phrases, "_Vocabulary", Vocabulary)
+    batch = pa.record_batch([["en"] * 100, ["To be  or not to be"] * 100], ["lang", "text"])
+    [(words, langs)] = phrases._blocks([batch], 10_000)
+    text = list(words)
+    assert b" ".join(text[i] for i in langs["en"]) == b" . ".join([b"to be or not to be"] * 100) + b" ."
+    assert sorted(asked) == [b".", b"be", b"not", b"or", b"to"]
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
