@@ -27,7 +27,7 @@ _LETTERS = frozenset(string.ascii_letters.encode())
 _CUT, WHOLE = b"\xff", b"\xfe"
 # Longer pieces are encoded afresh each time, so the memory of the table of known pieces is bounded.
 _LONGEST_KNOWN = 64
-MAX_KNOWN = 700_000
+MAX_KNOWN = 1_000_000
 # New words given to the tokenizer as one text.
 _JOINED_WORDS = 1000
 
